@@ -11,8 +11,9 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from hirelake.operators import quality, reports, silver
+from hirelake.operators import approx, identity, quality, reports, silver, timeseries
 from hirelake.plans.silver import SilverBase
+from hirelake.session import state_root
 
 AsOf = _dt.date | str | Column | None
 
@@ -141,3 +142,42 @@ def open_roles_aging(spark: SparkSession, base_dir: str, as_of: AsOf = None) ->
 def open_date_backfill_sources(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
     base = SilverBase.read(spark, base_dir)
     return reports.open_date_backfill_sources(base.clean, as_of, siblings=base.normalized)
+
+
+def feed_history_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    base = SilverBase.read(spark, base_dir)
+    return identity.feed_history_diff(base.history, base.current)
+
+
+def job_id_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.job_id_conflicts(SilverBase.read(spark, base_dir).clean)
+
+
+def frequently_reopened_jobs(spark: SparkSession, base_dir: str, min_openings: int = 3) -> DataFrame:
+    return identity.frequently_reopened_jobs(SilverBase.read(spark, base_dir).clean, min_openings)
+
+
+def job_identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    state_root(spark)
+    return identity.job_identity_components(SilverBase.read(spark, base_dir).clean)
+
+
+def repost_candidates(spark: SparkSession, base_dir: str, window_days: int = 30) -> DataFrame:
+    return identity.repost_candidates(SilverBase.read(spark, base_dir).clean, window_days)
+
+
+def monthly_activity_approx(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    return approx.monthly_activity_approx(SilverBase.read(spark, base_dir).filled(as_of))
+
+
+def openings_by_group_approx(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    return approx.openings_by_group_approx(SilverBase.read(spark, base_dir).filled(as_of))
+
+
+def time_to_fill_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.time_to_fill_quantiles_approx(silver.filling_time_detail(SilverBase.read(spark, base_dir).clean))
+
+
+def open_roles_daily_series(spark: SparkSession, base_dir: str, start_date=None, end_date=None) -> DataFrame:
+    base = SilverBase.read(spark, base_dir)
+    return timeseries.open_roles_daily_series(base.clean, start_date, end_date, siblings=base.normalized)
