@@ -13,29 +13,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import as_of_column
-from hirelake.functions.text import blank_to_null, canonical_department, canonical_location
+from hirelake.functions.text import ascii_lower, blank_to_null, rule_based_department, rule_based_location
 from hirelake.schema import DEPARTMENT_RULES, LOCATION_RULES, POSTING_COLUMNS, TEXT_COLUMNS
 
 
-def normalized_columns(
-    department_rules=DEPARTMENT_RULES, location_rules=LOCATION_RULES, repair_dates: bool = True
-) -> list[Column]:
+def normalize_rows(
+    rows: DataFrame,
+    department_rules=DEPARTMENT_RULES,
+    location_rules=LOCATION_RULES,
+    repair_dates: bool = True,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """The nine posting columns, cleaned: blanks to NULL, canonical department
-    and location, and (when `repair_dates`) a close date before the open date dropped."""
-    cols: dict[str, Column] = {
-        "job_id": F.col("job_id").cast("long"),
-        "internal_job_id": F.col("internal_job_id").cast("long"),
-    }
-    for name in TEXT_COLUMNS:
-        cols[name] = blank_to_null(F.col(name))
-    cols["department"] = canonical_department(cols["department"], department_rules)
-    cols["location"] = canonical_location(cols["location"], location_rules)
-    cols["open_date"] = F.col("open_date")
+    and location, and (when `repair_dates`) a close date before the open date
+    dropped.  Columns named in `keep` are carried through unchanged.
+
+    Built as three projections (trim, then case-fold, then map) so each
+    trimmed and folded value is computed once per row even though the
+    ordered rules test it several times; Catalyst keeps the stages apart
+    because the shared values are not trivially cheap.
+    """
+    trimmed = rows.select(
+        F.col("job_id").cast("long").alias("job_id"),
+        F.col("internal_job_id").cast("long").alias("internal_job_id"),
+        *[blank_to_null(F.col(c)).alias(c) for c in TEXT_COLUMNS],
+        "open_date",
+        "close_date",
+        *keep,
+    )
+    folded = trimmed.select(
+        "*",
+        ascii_lower(F.col("department")).alias("_department_folded"),
+        ascii_lower(F.col("location")).alias("_location_folded"),
+    )
     close = F.col("close_date")
     if repair_dates:
         close = F.when(close < F.col("open_date"), F.lit(None).cast("date")).otherwise(close)
-    cols["close_date"] = close
-    return [cols[name].alias(name) for name in POSTING_COLUMNS]
+    return folded.select(
+        "job_id",
+        "internal_job_id",
+        "absolute_url",
+        "title",
+        rule_based_department(F.col("department"), F.col("_department_folded"), department_rules).alias("department"),
+        rule_based_location(F.col("location"), F.col("_location_folded"), location_rules).alias("location"),
+        "company_name",
+        "open_date",
+        close.alias("close_date"),
+        *keep,
+    )
 
 
 def union_landing(history: DataFrame, current: DataFrame) -> DataFrame:
@@ -53,9 +78,9 @@ def normalize_postings(
 
     Text is trimmed of spaces and blanks become NULL; departments and
     locations are mapped to canonical names by ordered rules; a close date
-    earlier than the open date becomes NULL.  A narrow projection: no shuffle.
+    earlier than the open date becomes NULL.  Narrow projections: no shuffle.
     """
-    return union_landing(history, current).select(*normalized_columns(department_rules, location_rules))
+    return normalize_rows(union_landing(history, current), department_rules, location_rules)
 
 
 def clean_postings(normalized: DataFrame) -> DataFrame:

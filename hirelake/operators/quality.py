@@ -13,7 +13,7 @@ from hirelake.operators.cleaning import (
     normalized_select_sql,
     _sql_department,
     _sql_location,
-    normalized_columns,
+    normalize_rows,
     union_landing,
 )
 from hirelake.schema import (
@@ -38,7 +38,7 @@ def with_quality_flags(rows: DataFrame) -> DataFrame:
 def quality_flags_bronze(history: DataFrame, current: DataFrame) -> DataFrame:
     """Flag every landing row (repeats kept) on its normalised values with the
     original close date, before repair and de-duplication."""
-    rows = union_landing(history, current).select(*normalized_columns(repair_dates=False))
+    rows = normalize_rows(union_landing(history, current), repair_dates=False)
     return with_quality_flags(rows)
 
 
@@ -148,7 +148,7 @@ def posting_duplicate_groups(history: DataFrame, current: DataFrame) -> DataFram
         .withColumn("from_history_table", F.lit(True))
         .unionByName(current.select(*POSTING_COLUMNS).withColumn("from_history_table", F.lit(False)))
     )
-    normalized = tagged.select(*normalized_columns(), "from_history_table")
+    normalized = normalize_rows(tagged, keep=("from_history_table",))
     grouped = normalized.groupBy(*POSTING_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if(F.col("from_history_table")).alias("from_history"),
