@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.sources import csv_exports, feeds
+from hirelake.session import state_root
+from hirelake.sources import csv_exports, feeds, fetch
 from hirelake.sources.landing import read_table
 
 
@@ -54,3 +55,13 @@ def feed_job_lifespans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_shape_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.feed_shape_profile(read_table(spark, base_dir, "feed_responses"))
+
+
+def board_feed_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetch every active board in `job_boards` and land the raw responses once,
+    in a fresh folder under the session's state folder; returns the landed rows."""
+    import uuid
+
+    boards = read_table(spark, base_dir, "job_boards")
+    folder = f"{state_root(spark)}/feed-landing-{uuid.uuid4().hex[:12]}"
+    return fetch.land_board_feeds(boards, folder, parallelism=spark.sparkContext.defaultParallelism)

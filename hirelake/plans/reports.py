@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from hirelake.operators import approx, identity, quality, reports, silver, timeseries
+from hirelake.operators import approx, identity, models, quality, reports, silver, similarity, timeseries
 from hirelake.plans.silver import SilverBase
 from hirelake.session import state_root
 
@@ -181,3 +181,16 @@ def time_to_fill_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFra
 def open_roles_daily_series(spark: SparkSession, base_dir: str, start_date=None, end_date=None) -> DataFrame:
     base = SilverBase.read(spark, base_dir)
     return timeseries.open_roles_daily_series(base.clean, start_date, end_date, siblings=base.normalized)
+
+
+def title_near_duplicates(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    return similarity.title_near_duplicates(SilverBase.read(spark, base_dir).clean, threshold)
+
+
+def department_from_title_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.department_from_title(SilverBase.read(spark, base_dir).clean)
+
+
+def time_to_fill_model(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    base = SilverBase.read(spark, base_dir)
+    return models.time_to_fill_forecast(base.clean, as_of, base.normalized)
