@@ -98,28 +98,49 @@ def csv_file_audit(records: DataFrame) -> DataFrame:
     )
 
 
-def bound_records(records: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Data records of accepted files with each posting column's raw cell.
+def bind_cells(fields: Column, header: Column) -> list[Column]:
+    """Each posting column's raw cell from a record's fields and its file's header.
 
     A cell is NULL when its column is absent from the header, '' when the
-    record ends before it, else the unquoted text.  Adds `<column>__present`
-    flags that tell whether the record carries the column at all.
+    record ends before it, else the unquoted text.  Also gives
+    `<column>__present` flags telling whether the record carries the column.
     """
-    headers = file_headers(records) if headers is None else headers
-    data = records.where(F.col("line_no") > 0).select("file_id", "line_no", split_record(F.col("record")).alias("fields"))
-    accepted = headers.where(~F.col("rejected")).select("file_id", "header")
-    joined = data.join(accepted, "file_id")
     cells = []
     for c in POSTING_COLUMNS:
-        pos = F.array_position(F.col("header"), F.lit(c))
+        pos = F.array_position(header, F.lit(c))
         cell = (
             F.when(pos == 0, F.lit(None).cast("string"))
-            .when(pos > F.size("fields"), F.lit(""))
-            .otherwise(F.element_at(F.col("fields"), pos.cast("int")))
+            .when(pos > F.size(fields), F.lit(""))
+            .otherwise(F.element_at(fields, pos.cast("int")))
         )
         cells.append(cell.alias(c))
-        cells.append(((pos > 0) & (pos <= F.size("fields"))).alias(f"{c}__present"))
-    return joined.select("file_id", "line_no", *cells)
+        cells.append(((pos > 0) & (pos <= F.size(fields))).alias(f"{c}__present"))
+    return cells
+
+
+def bound_records(records: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Data records of accepted files with each posting column's raw cell
+    (see `bind_cells`)."""
+    headers = file_headers(records) if headers is None else headers
+    data = records.where(F.col("line_no") > 0).select("file_id", "line_no", split_record(F.col("record")).alias("fields"))
+    accepted = headers.where(~F.col("rejected")).select("file_id", "header")
+    joined = data.join(accepted, "file_id")
+    return joined.select("file_id", "line_no", *bind_cells(F.col("fields"), F.col("header")))
+
+
+def rejected_cells(bound: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
+    """(file_id, line_no, column_name, raw_value) of present id and date cells that
+    are not missing-value tokens and still coerce to NULL."""
+    checks = []
+    for c in ID_COLUMNS + DATE_COLUMNS:
+        coerced = lenient_long(F.col(c)) if c in ID_COLUMNS else lenient_date(F.col(c))
+        bad = F.col(f"{c}__present") & ~is_missing_token(F.col(c), tokens) & coerced.isNull()
+        checks.append(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), bad.alias("bad")))
+    return (
+        bound.select("file_id", "line_no", F.inline(F.array(*checks)))
+        .where(F.col("bad"))
+        .select("file_id", "line_no", "column_name", "raw_value")
+    )
 
 
 def typed_posting_columns(tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> list[Column]:
@@ -149,14 +170,4 @@ def history_rows(records: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TOKEN
 def rejected_values(records: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
     """Id and date cells of accepted files that are present, not a missing-value
     token, and still coerce to NULL: the values a load would silently lose."""
-    bound = bound_records(records)
-    checks = []
-    for c in ID_COLUMNS + DATE_COLUMNS:
-        coerced = lenient_long(F.col(c)) if c in ID_COLUMNS else lenient_date(F.col(c))
-        bad = F.col(f"{c}__present") & ~is_missing_token(F.col(c), tokens) & coerced.isNull()
-        checks.append(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), bad.alias("bad")))
-    return (
-        bound.select("file_id", "line_no", F.inline(F.array(*checks)))
-        .where(F.col("bad"))
-        .select("file_id", "line_no", "column_name", "raw_value")
-    )
+    return rejected_cells(bound_records(records), tokens)
