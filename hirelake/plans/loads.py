@@ -101,10 +101,10 @@ def _view_builders():
         ("silver", "clean_postings", lambda b, a: b.clean),
         ("silver", "open_postings", lambda b, a: silver.open_postings(b.filled(a), a)),
         ("silver", "filling_time_detail", lambda b, a: silver.filling_time_detail(b.clean)),
-        ("silver", "monthly_openings_by_group", lambda b, a: silver.monthly_openings_by_group(b.filled(a))),
+        ("silver", "monthly_openings_by_group", lambda b, a: silver.monthly_openings_by_group(b.filled_rows(a))),
         ("silver", "quality_anomalies", lambda b, a: quality.quality_anomalies(b.filled(a))),
         ("gold", "roles_overview", lambda b, a: reports.roles_overview(b.clean)),
-        ("gold", "monthly_activity", lambda b, a: reports.monthly_activity(b.filled(a))),
+        ("gold", "monthly_activity", lambda b, a: reports.monthly_activity(b.filled_rows(a))),
         ("gold", "time_to_fill_by_department", lambda b, a: reports.time_to_fill_by_department(b.clean)),
         ("gold", "open_roles_detail", lambda b, a: reports.open_roles_detail(b.clean, a, b.normalized)),
     ]
@@ -192,7 +192,7 @@ def refresh_validation_report(
         counted("clean_postings", base.clean),
         counted("quality_anomalies", quality.quality_anomalies(filled)),
         counted("roles_overview", reports.roles_overview(base.clean, sort=False)),
-        counted("monthly_activity", reports.monthly_activity(filled, sort=False)),
+        counted("monthly_activity", reports.monthly_activity(base.filled_rows(as_of), sort=False)),
         counted("time_to_fill_by_department", reports.time_to_fill_by_department(base.clean, sort=False)),
         counted("open_roles_detail", reports.open_roles_detail(base.clean, as_of, base.normalized, sort=False)),
     ]
@@ -211,11 +211,10 @@ def report_consistency_checks(
     unioned as named metrics and folded into one row, so the whole gate is one
     Spark job.
     """
-    filled = base.filled(as_of)
     overview = reports.roles_overview(base.clean, sort=False)
     detail = silver.filling_time_detail(base.clean)
     fill_time = reports.time_to_fill_by_department(base.clean, sort=False)
-    activity = reports.monthly_activity(filled, sort=False)
+    activity = reports.monthly_activity(base.filled_rows(as_of), sort=False)
     open_roles = reports.open_roles_detail(base.clean, as_of, base.normalized, sort=False)
 
     def metric(name: str, df: DataFrame, value: Column) -> DataFrame:

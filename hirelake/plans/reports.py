@@ -39,7 +39,7 @@ def filling_time_detail(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_openings_by_group(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
-    return silver.monthly_openings_by_group(SilverBase.read(spark, base_dir).filled(as_of))
+    return silver.monthly_openings_by_group(SilverBase.read(spark, base_dir).filled_rows(as_of))
 
 
 def quality_flags_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,15 +92,15 @@ def roles_overview_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_activity(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.monthly_activity(SilverBase.read(spark, base_dir).filled(as_of))
+    return reports.monthly_activity(SilverBase.read(spark, base_dir).filled_rows(as_of))
 
 
 def monthly_activity_by_department(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.monthly_activity_by_department(SilverBase.read(spark, base_dir).filled(as_of))
+    return reports.monthly_activity_by_department(SilverBase.read(spark, base_dir).filled_rows(as_of))
 
 
 def company_monthly_activity(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
-    return reports.company_monthly_activity(SilverBase.read(spark, base_dir).filled(as_of))
+    return reports.company_monthly_activity(SilverBase.read(spark, base_dir).filled_rows(as_of))
 
 
 def monthly_closures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,19 +159,21 @@ def frequently_reopened_jobs(spark: SparkSession, base_dir: str, min_openings: i
 
 def job_identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     state_root(spark)
-    return identity.job_identity_components(SilverBase.read(spark, base_dir).clean)
+    # distinct (job_id, internal_job_id) links: repeated rows change nothing
+    return identity.job_identity_components(SilverBase.read(spark, base_dir).normalized)
 
 
 def repost_candidates(spark: SparkSession, base_dir: str, window_days: int = 30) -> DataFrame:
-    return identity.repost_candidates(SilverBase.read(spark, base_dir).clean, window_days)
+    # built from distinct (company, title, location, job, date) tuples
+    return identity.repost_candidates(SilverBase.read(spark, base_dir).normalized, window_days)
 
 
 def monthly_activity_approx(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
-    return approx.monthly_activity_approx(SilverBase.read(spark, base_dir).filled(as_of))
+    return approx.monthly_activity_approx(SilverBase.read(spark, base_dir).filled_rows(as_of))
 
 
 def openings_by_group_approx(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
-    return approx.openings_by_group_approx(SilverBase.read(spark, base_dir).filled(as_of))
+    return approx.openings_by_group_approx(SilverBase.read(spark, base_dir).filled_rows(as_of))
 
 
 def time_to_fill_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,7 +186,8 @@ def open_roles_daily_series(spark: SparkSession, base_dir: str, start_date=None,
 
 
 def title_near_duplicates(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
-    return similarity.title_near_duplicates(SilverBase.read(spark, base_dir).clean, threshold)
+    # built from distinct (company, title) pairs
+    return similarity.title_near_duplicates(SilverBase.read(spark, base_dir).normalized, threshold)
 
 
 def department_from_title_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,6 +30,16 @@ class SilverBase:
         history, current = read_landing(spark, base_dir)
         return cls.from_frames(history, current)
 
+    def filled_rows(self, as_of: _dt.date | str | Column | None = None) -> DataFrame:
+        """Normalised rows (repeats kept) with `open_date_filled`.
+
+        For reports whose result cannot change with repeated rows (distinct
+        counts, any/all flags, minimum and maximum, distinct pairs): they skip
+        the whole-row de-duplication, a shuffle of every column of every row,
+        and aggregate the raw rows directly with map-side combining.
+        """
+        return backfill_open_date(self.normalized, as_of, siblings=self.normalized)
+
     def filled(self, as_of: _dt.date | str | Column | None = None, source_column: str | None = None) -> DataFrame:
         """Clean rows with `open_date_filled`; sibling dates come from the
         normalised rows, which carry the same (job_id, open_date) pairs and
