@@ -1,20 +1,21 @@
 """Learned fill-ins: department from title, and expected days to fill.
 
-Both are Spark ML pipelines trained and applied on the cluster.  Training
-statistics are aggregated by Spark (the department model's per-class word
-counts, the regression's summary statistics); only the fitted coefficients
-come back to the driver, and their size is fixed by the feature width, not
-by the data.
+The department model is a Spark ML naive Bayes pipeline: Spark aggregates the
+per-class word counts, and only the fitted table (classes x hashed words, a
+fixed size) reaches the driver.  The fill-time model is an additive model of
+shrunken group means fitted with plain aggregations and joins, a handful of
+passes over the data however large it is.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,41 +70,72 @@ def department_from_title(clean: DataFrame, departments=CANONICAL_DEPARTMENTS) -
     )
 
 
-# Category used for a missing department, location or company.
+# Category used for a missing department, location, company or title.
 MISSING_CATEGORY = "(missing)"
+# Factors of the fill-time model, fitted in this order.
+FILL_TIME_FACTORS = ["department", "location", "company_name", "title_key"]
+# Prior strength: a level seen n times keeps n / (n + PRIOR_ROWS) of its raw effect.
+PRIOR_ROWS = 20.0
 
 
-def _fill_features(frame: DataFrame) -> DataFrame:
+def _factor_columns(frame: DataFrame) -> DataFrame:
     missing = F.lit(MISSING_CATEGORY)
     return frame.select(
         "*",
         F.coalesce(F.col("department"), missing).alias("f_department"),
         F.coalesce(F.col("location"), missing).alias("f_location"),
-        F.coalesce(F.col("company_name"), missing).alias("f_company"),
-        F.coalesce(F.col("title"), F.lit("")).alias("f_title"),
+        F.coalesce(F.col("company_name"), missing).alias("f_company_name"),
+        F.coalesce(F.lower(F.col("title")), missing).alias("f_title_key"),
     )
 
 
-def fit_time_to_fill(detail: DataFrame, reg_param: float = 0.1):
-    """Fit a regularised linear model of days to fill on department, location,
-    company (one-hot, unseen values allowed) and hashed title words."""
-    categorical = ["f_department", "f_location", "f_company"]
-    stages = [
-        StringIndexer(inputCols=categorical, outputCols=[f"{c}_i" for c in categorical], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical], handleInvalid="keep"),
-        _title_tokens("f_title", "title_words"),
-        HashingTF(inputCol="title_words", outputCol="title_v", numFeatures=1 << 12),
-        VectorAssembler(inputCols=[f"{c}_v" for c in categorical] + ["title_v"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0, maxIter=50),
-    ]
-    training = _fill_features(detail).select("*", F.col("days_to_fill").cast("double").alias("label"))
-    return Pipeline(stages=stages).fit(training)
+@dataclass
+class FillTimeModel:
+    """Additive model of days to fill: overall mean plus one shrunken effect
+    per level of each factor (department, location, company, title)."""
+
+    mean: float
+    effects: dict[str, DataFrame]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """`rows` plus `predicted_days_to_fill` (never below 0); unseen levels add 0."""
+        out = _factor_columns(rows).withColumn("_pred", F.lit(self.mean))
+        for factor in FILL_TIME_FACTORS:
+            key = f"f_{factor}"
+            effect = self.effects[factor].withColumnRenamed("effect", "_effect")
+            out = out.join(effect, key, "left").withColumn(
+                "_pred", F.col("_pred") + F.coalesce(F.col("_effect"), F.lit(0.0))
+            ).drop("_effect")
+        return out.select(*rows.columns, F.greatest(F.col("_pred"), F.lit(0.0)).alias("predicted_days_to_fill"))
 
 
-def predict_days_to_fill(model, rows: DataFrame) -> DataFrame:
+def fit_time_to_fill(closed: DataFrame, prior_rows: float = PRIOR_ROWS) -> FillTimeModel:
+    """Fit the additive model by one backfitting pass: each factor's levels take
+    the shrunken mean of what the earlier factors left unexplained.
+
+    One aggregation and one join per factor; the effect tables have one row
+    per level and the overall mean is a single number, so nothing grows on the
+    driver with the data.
+    """
+    rows = _factor_columns(closed).select(
+        *[f"f_{f}" for f in FILL_TIME_FACTORS], F.col("days_to_fill").cast("double").alias("y")
+    )
+    mean = rows.agg(F.avg("y")).first()[0] or 0.0
+    residual = rows.withColumn("r", F.col("y") - F.lit(mean))
+    effects: dict[str, DataFrame] = {}
+    for factor in FILL_TIME_FACTORS:
+        key = f"f_{factor}"
+        effect = residual.groupBy(key).agg(
+            (F.sum("r") / (F.count(F.lit(1)) + F.lit(prior_rows))).alias("effect")
+        ).checkpoint()
+        effects[factor] = effect
+        residual = residual.join(effect, key).withColumn("r", F.col("r") - F.col("effect")).drop("effect")
+    return FillTimeModel(float(mean), effects)
+
+
+def predict_days_to_fill(model: FillTimeModel, rows: DataFrame) -> DataFrame:
     """`rows` plus `predicted_days_to_fill` (never below 0)."""
-    scored = model.transform(_fill_features(rows))
-    return scored.select(*rows.columns, F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days_to_fill"))
+    return model.predict(rows)
 
 
 def closed_postings(clean: DataFrame) -> DataFrame:

@@ -195,5 +195,6 @@ def department_from_title_model(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def time_to_fill_model(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    state_root(spark)
     base = SilverBase.read(spark, base_dir)
     return models.time_to_fill_forecast(base.clean, as_of, base.normalized)
