@@ -172,7 +172,10 @@ def open_roles_detail(
         "company_name",
         F.col("open_date_filled").alias("open_date"),
     )
-    return out.orderBy(F.desc("open_date")) if sort else out
+    # ties in any order; the extra keys let the range-partitioned sort split a
+    # date shared by many rows (such as the as-of fallback) across tasks
+    tie_breakers = ["job_id", "company_name", "title", "department", "location"]
+    return out.orderBy(F.desc("open_date"), *tie_breakers) if sort else out
 
 
 def open_roles_by_company(open_roles: DataFrame) -> DataFrame:

@@ -84,7 +84,9 @@ def load_current(
     such board at all, nothing is written and the old snapshot stays.
     """
     board_count = boards.count()
-    audit = feeds.feed_response_audit(responses)
+    # one small row per response; checkpointed so the bodies are parsed once
+    state_root(spark)
+    audit = feeds.feed_response_audit(responses).checkpoint()
     chosen = feeds.chosen_responses(audit, boards)
     chosen_boards = chosen.count()
     previous = store.read("posting_current", POSTING_SCHEMA)
@@ -279,8 +281,10 @@ def run_view_publication(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_refresh_validation_report(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return refresh_validation_report(SilverBase.read(spark, base_dir), as_of)
+    state_root(spark)
+    return refresh_validation_report(SilverBase.read(spark, base_dir).materialized(), as_of)
 
 
 def run_report_consistency_checks(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    return report_consistency_checks(SilverBase.read(spark, base_dir), as_of)
+    state_root(spark)
+    return report_consistency_checks(SilverBase.read(spark, base_dir).materialized(), as_of)

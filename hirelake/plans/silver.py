@@ -30,6 +30,12 @@ class SilverBase:
         history, current = read_landing(spark, base_dir)
         return cls.from_frames(history, current)
 
+    def materialized(self) -> "SilverBase":
+        """The same frames with the clean postings checkpointed to the shared
+        checkpoint folder, for jobs that read them several times: the
+        de-duplication shuffle then runs once instead of once per report."""
+        return SilverBase(self.history, self.current, self.normalized, self.clean.checkpoint())
+
     def filled_rows(self, as_of: _dt.date | str | Column | None = None) -> DataFrame:
         """Normalised rows (repeats kept) with `open_date_filled`.
 
