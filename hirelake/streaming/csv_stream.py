@@ -14,7 +14,7 @@ adding to it; together with the checkpoint, every record is loaded once.
 
 from __future__ import annotations
 
-import json
+import io
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,38 +34,43 @@ _STATE_SCHEMA = "header string, rejected boolean, reason string, waiting string"
 
 
 def _route(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass a file's records on once its header is known; hold them until then."""
+    """Pass a file's records on once its header is known; hold them until then.
+
+    Works on whole pandas frames (one file's records of one micro-batch), so
+    routing costs no per-record Python.
+    """
     (file_id,) = key
-    header, rejected, reason, waiting = None, False, None, []
+    header, rejected, reason, waiting_json = (None, False, None, None)
     if state.exists:
         header, rejected, reason, waiting_json = state.get
-        waiting = json.loads(waiting_json) if waiting_json else []
-    out = []
-    for pdf in batches:
-        for line_no, record, landed_at, header_fields, unknown in zip(
-            pdf["line_no"], pdf["record"], pdf["landed_at"], pdf["header_fields"], pdf["unknown_columns"]
-        ):
-            if int(line_no) == 0:
-                header = header_fields
-                rejected = bool(unknown)
-                reason = f"unknown columns: {unknown}" if rejected else None
-                out.append((int(line_no), record, landed_at))
-            elif header is None:
-                waiting.append([int(line_no), record, None if pd.isna(landed_at) else pd.Timestamp(landed_at).isoformat()])
-            else:
-                out.append((int(line_no), record, landed_at))
-    if header is not None and waiting:
-        out.extend((ln, rec, pd.Timestamp(ts) if ts else None) for ln, rec, ts in waiting)
-        waiting = []
-    state.update((header, rejected, reason, json.dumps(waiting) if waiting else None))
-    if header is None or not out:
+    frames = [pdf[["line_no", "record", "landed_at", "header_fields", "unknown_columns"]] for pdf in batches]
+    arrived = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+    if not arrived.empty:
+        header_rows = arrived[arrived["line_no"] == 0]
+        if not header_rows.empty:
+            header = header_rows["header_fields"].iloc[0]
+            unknown = header_rows["unknown_columns"].iloc[0]
+            rejected = bool(unknown)
+            reason = f"unknown columns: {unknown}" if rejected else None
+    pending = arrived[["line_no", "record", "landed_at"]] if not arrived.empty else None
+    if waiting_json:
+        held = pd.read_json(io.StringIO(waiting_json), orient="split", convert_dates=["landed_at"])
+        pending = held if pending is None else pd.concat([held, pending], ignore_index=True)
+    if header is None:
+        # still no header: keep everything until it arrives
+        held_json = None if pending is None or pending.empty else pending.to_json(orient="split", date_format="iso")
+        state.update((None, False, None, held_json))
+        return iter([])
+    state.update((header, rejected, reason, None))
+    if pending is None or pending.empty:
         return iter([])
-    frame = pd.DataFrame(out, columns=["line_no", "record", "landed_at"])
-    frame.insert(0, "file_id", int(file_id))
-    frame["header"] = header
-    frame["rejected"] = rejected
-    frame["reason"] = reason
-    return iter([frame])
+    out = pending.reset_index(drop=True)
+    out.insert(0, "file_id", int(file_id))
+    out["line_no"] = out["line_no"].astype("int32")
+    out["header"] = header
+    out["rejected"] = rejected
+    out["reason"] = reason
+    return iter([out[["file_id", "line_no", "record", "landed_at", "header", "rejected", "reason"]]])
 
 
 def routed_records(records: DataFrame) -> DataFrame:
