@@ -65,3 +65,8 @@ def board_feed_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     boards = read_table(spark, base_dir, "job_boards")
     folder = f"{state_root(spark)}/feed-landing-{uuid.uuid4().hex[:12]}"
     return fetch.land_board_feeds(boards, folder, parallelism=spark.sparkContext.defaultParallelism)
+
+
+def feed_fetch_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    audit = feeds.feed_response_audit(read_table(spark, base_dir, "feed_responses"))
+    return feeds.feed_fetch_health(audit, read_table(spark, base_dir, "job_boards"))

@@ -436,3 +436,27 @@ def feed_shape_profile(responses: DataFrame) -> DataFrame:
         .groupBy("board_id", "field", "shape")
         .agg(F.count(F.lit(1)).alias("jobs"))
     )
+
+
+def feed_fetch_health(audit: DataFrame, boards: DataFrame) -> DataFrame:
+    """Per board and calendar month of fetching: how many distinct responses
+    landed, how many of each outcome, and the share that carried jobs — the
+    figures to alert on when a board keeps failing or returns nothing."""
+    per_month = audit.groupBy("board_id", F.trunc(F.to_date("fetched_at"), "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(F.col("outcome") == OUTCOME_HTTP_ERROR).alias("http_errors"),
+        F.count_if(F.col("outcome") == OUTCOME_MALFORMED).alias("malformed"),
+        F.count_if(F.col("outcome") == OUTCOME_EMPTY).alias("empty"),
+        F.count_if(F.col("outcome") == OUTCOME_JOBS).alias("with_jobs"),
+    )
+    return per_month.join(boards.select("board_id", "company_name"), "board_id", "left").select(
+        "board_id",
+        "company_name",
+        "month_start",
+        "fetches",
+        "http_errors",
+        "malformed",
+        "empty",
+        "with_jobs",
+        F.round(F.col("with_jobs") / F.col("fetches"), 4).alias("jobs_share"),
+    )

@@ -134,3 +134,32 @@ def test_flatten_matches_python_reader(spark, data_root, folder):
     expected = feed_reference.flatten(raw, companies)
     got = feeds.feed_job_flatten(read_table(spark, base, "feed_responses"), read_table(spark, base, "job_boards"))
     assert multiset(rows_of(got)) == multiset(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_audit_and_fetch_health_match_python_reader(spark, data_root, folder):
+    from collections import Counter
+
+    base = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    raw = con.execute(
+        f"SELECT response_id, board_id, fetched_at::TIMESTAMP, status_code, body FROM read_parquet('{base}/feed_responses.parquet')"
+    ).fetchall()
+    expected, seen = {}, set()
+    health = Counter()
+    for rid, board, fetched, status, body in raw:
+        if rid in seen:
+            continue
+        seen.add(rid)
+        outcome, jobs = feed_reference.outcome(status, body)
+        expected[rid] = (outcome, len(jobs) if jobs else 0)
+        health[(board, fetched.date().replace(day=1), outcome)] += 1
+    audit = feeds.feed_response_audit(read_table(spark, base, "feed_responses"))
+    assert {r.response_id: (r.outcome, r.job_count) for r in audit.collect()} == expected
+    got = feeds.feed_fetch_health(audit, read_table(spark, base, "job_boards")).collect()
+    for r in got:
+        assert r.fetches == sum(v for (b, m, _), v in health.items() if (b, m) == (r.board_id, r.month_start))
+        assert r.with_jobs == health[(r.board_id, r.month_start, "jobs")]
+        assert r.http_errors == health[(r.board_id, r.month_start, "http_error")]
+    assert sum(r.fetches for r in got) == len(expected)
