@@ -40,3 +40,8 @@ def days_between(later: Column, earlier: Column) -> Column:
 def round_half_away(x: Column) -> Column:
     """Round to the nearest integer, halves away from zero (2.5 gives 3)."""
     return F.round(x, 0).cast("int")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_add(F.lit(_dt.date(1970, 1, 1)), F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.coerce import iso_calendar_date, lenient_long
+from hirelake.functions.dates import utc_date
 from hirelake.operators.sizing import broadcast_if_bounded
 from hirelake.schema import POSTING_COLUMNS
 
@@ -442,7 +443,7 @@ def feed_fetch_health(audit: DataFrame, boards: DataFrame) -> DataFrame:
     """Per board and calendar month of fetching: how many distinct responses
     landed, how many of each outcome, and the share that carried jobs — the
     figures to alert on when a board keeps failing or returns nothing."""
-    per_month = audit.groupBy("board_id", F.trunc(F.to_date("fetched_at"), "month").alias("month_start")).agg(
+    per_month = audit.groupBy("board_id", F.trunc(utc_date(F.col("fetched_at")), "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(F.col("outcome") == OUTCOME_HTTP_ERROR).alias("http_errors"),
         F.count_if(F.col("outcome") == OUTCOME_MALFORMED).alias("malformed"),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from hirelake.functions.dates import utc_date
 from hirelake.plans.storage import SnapshotStore
 from hirelake.schema import POSTING_COLUMNS
 from hirelake.sources import csv_exports
@@ -147,7 +148,7 @@ def landing_quality_stream(records: DataFrame, store: SnapshotStore, name: str =
         if previous is not None and previous.where(F.col("last_batch") >= batch_id).limit(1).count() > 0:
             return
         batch.persist()
-        day = F.to_date(F.col("landed_at"))
+        day = utc_date(F.col("landed_at"))
         headers = batch.where(F.col("line_no") == 0).select(
             day.alias("landed_day"),
             F.lit(1).alias("files"),
