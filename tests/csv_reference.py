@@ -86,3 +86,19 @@ def load(records):
                         bad.append((fid, line, c, v))
             rows.append(tuple(row))
     return rows, bad
+
+
+def audit(records):
+    """records: (file_id, line_no, record) -> {file_id: (data_records, missing, unknown, status)}."""
+    files = {}
+    for fid, line, rec in records:
+        files.setdefault(fid, {})[line] = rec
+    out = {}
+    for fid, lines in files.items():
+        header = split(lines[0]) if 0 in lines else []
+        data = sum(1 for k in lines if k > 0)
+        missing = ", ".join(c for c in POSTING_COLUMNS if c not in header)
+        unknown = ", ".join(h for h in header if h not in POSTING_COLUMNS)
+        status = "rejected" if unknown else ("empty" if data == 0 else "loaded")
+        out[fid] = (data, missing, unknown, status)
+    return out

@@ -80,3 +80,14 @@ def test_load_matches_python_reader(spark, data_root, folder):
     expected_rows, expected_bad = csv_reference.load(raw)
     assert multiset(rows_of(csv_exports.history_rows(df))) == multiset(expected_rows)
     assert multiset(rows_of(csv_exports.rejected_values(df))) == multiset(expected_bad)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_file_audit_matches_python_reader(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    raw = duckdb.sql(
+        f"SELECT file_id, line_no, record FROM read_parquet('{base}/history_csv_records.parquet')"
+    ).fetchall()
+    expected = csv_reference.audit(raw)
+    got = csv_exports.csv_file_audit(read_table(spark, base, "history_csv_records")).collect()
+    assert {r.file_id: (r.data_records, r.missing_columns, r.unknown_columns, r.status) for r in got} == expected
