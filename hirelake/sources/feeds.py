@@ -12,6 +12,7 @@ report needs first, and the copies are dropped on (response_id, position).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -367,7 +368,8 @@ def feed_snapshot(
     Boards with a chosen response get that response's jobs; every other
     current row (by company) is kept unchanged, however stale.
     """
-    audit = feed_response_audit(responses) if audit is None else audit
+    # one small row per response, used twice below: kept so bodies parse once
+    audit = feed_response_audit(responses).persist(StorageLevel.MEMORY_AND_DISK) if audit is None else audit
     bound = _board_bound(boards, board_count)
     chosen = chosen_responses(audit, boards)
     fresh = snapshot_rows(responses, boards, chosen, bound)
@@ -379,7 +381,8 @@ def feed_snapshot(
 def feed_board_status(responses: DataFrame, boards: DataFrame, audit: DataFrame | None = None) -> DataFrame:
     """Per board: 'loaded' from its chosen response (with the jobs it carries) or
     'skipped', how many responses it has and when it was last fetched."""
-    audit = feed_response_audit(responses) if audit is None else audit
+    # one small row per response, used three times below: kept so bodies parse once
+    audit = feed_response_audit(responses).persist(StorageLevel.MEMORY_AND_DISK) if audit is None else audit
     chosen = chosen_responses(audit, boards).select("board_id", "chosen_response_id")
     per_board = audit.groupBy("board_id").agg(
         F.count(F.lit(1)).alias("responses"), F.max("fetched_at").alias("last_fetched_at")
