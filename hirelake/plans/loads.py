@@ -39,6 +39,11 @@ class LoadReport:
     detail: str = ""
 
 
+def missing_layers(spark: SparkSession) -> list[str]:
+    """Layers (namespaces) not yet in the catalog."""
+    return [layer for layer in LAYERS if not spark.catalog.databaseExists(layer)]
+
+
 def ensure_layers(spark: SparkSession) -> None:
     """Create the bronze, silver and gold namespaces when absent."""
     for layer in LAYERS:

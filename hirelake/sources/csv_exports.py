@@ -171,3 +171,31 @@ def rejected_values(records: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TO
     """Id and date cells of accepted files that are present, not a missing-value
     token, and still coerce to NULL: the values a load would silently lose."""
     return rejected_cells(bound_records(records), tokens)
+
+
+# one CSV record: quoted runs (which may hold newlines) and other characters up
+# to the end of the line; blank lines hold no record
+_RECORD = r'(?:"(?:[^"]|"")*"|[^"\r\n])+'
+
+
+def records_from_files(spark, path: str) -> DataFrame:
+    """Read CSV export files into the landed-record layout (file_id, file_name,
+    landed_at, line_no, record), ready for the history load.
+
+    Each file is read whole and cut into records where a line break falls
+    outside quotes; line 0 is the header.  file_id is a stable hash of the
+    file's path and landed_at its modification time.  A file is one task, so
+    very large single exports should be split before landing.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        "value",
+    )
+    return files.select(
+        F.abs(F.xxhash64("file_path") % F.lit(0x7FFFFFFFFFFFFFFF)).alias("file_id"),
+        "file_name",
+        "landed_at",
+        F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)).alias("line_no", "record"),
+    ).select("file_id", "file_name", "landed_at", F.col("line_no").cast("int"), "record")

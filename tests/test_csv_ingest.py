@@ -91,3 +91,21 @@ def test_file_audit_matches_python_reader(spark, data_root, folder):
     expected = csv_reference.audit(raw)
     got = csv_exports.csv_file_audit(read_table(spark, base, "history_csv_records")).collect()
     assert {r.file_id: (r.data_records, r.missing_columns, r.unknown_columns, r.status) for r in got} == expected
+
+
+def test_records_from_files(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="hirelake-test-csv-")
+    # made-up export file with a quoted newline, a blank line and CRLF endings
+    with open(os.path.join(folder, "export_1.csv"), "w", newline="") as f:
+        f.write(HEADER + "\r\n" + '1,2,u,"multi\nline, title",d,l,c,2024-01-05,\r\n' + "\r\n" + "3,4,u,t,d,l,c,,\r\n")
+    records = csv_exports.records_from_files(spark, folder)
+    got = sorted((r.line_no, r.record) for r in records.collect())
+    assert got == [
+        (0, HEADER),
+        (1, '1,2,u,"multi\nline, title",d,l,c,2024-01-05,'),
+        (2, "3,4,u,t,d,l,c,,"),
+    ]
+    rows = sorted(rows_of(csv_exports.history_rows(records)), key=str)
+    assert [r[:4] for r in rows] == [(1, 2, "u", "multi\nline, title"), (3, 4, "u", "t")]

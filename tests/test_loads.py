@@ -93,7 +93,7 @@ def test_full_refresh_and_views(spark, small_dir):
     )
     assert report["posting_history"] == (expected_history, "loaded")
     assert report["posting_current"] == (expected_current.count(), "loaded")
-    assert spark.catalog.databaseExists("bronze") and spark.catalog.databaseExists("gold")
+    assert loads.missing_layers(spark) == []
     assert spark.table("gold_roles_overview").count() > 0
     assert spark.table("bronze.posting_history").count() == expected_history
 
