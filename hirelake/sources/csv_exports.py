@@ -128,14 +128,21 @@ def bound_records(records: DataFrame, headers: DataFrame | None = None) -> DataF
     return joined.select("file_id", "line_no", *bind_cells(F.col("fields"), F.col("header")))
 
 
+def _bad_cell_flags(tokens: Sequence[str]) -> dict[str, Column]:
+    flags = {}
+    for c in ID_COLUMNS + DATE_COLUMNS:
+        coerced = lenient_long(F.col(c)) if c in ID_COLUMNS else lenient_date(F.col(c))
+        flags[c] = F.col(f"{c}__present") & ~is_missing_token(F.col(c), tokens) & coerced.isNull()
+    return flags
+
+
 def rejected_cells(bound: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
     """(file_id, line_no, column_name, raw_value) of present id and date cells that
     are not missing-value tokens and still coerce to NULL."""
-    checks = []
-    for c in ID_COLUMNS + DATE_COLUMNS:
-        coerced = lenient_long(F.col(c)) if c in ID_COLUMNS else lenient_date(F.col(c))
-        bad = F.col(f"{c}__present") & ~is_missing_token(F.col(c), tokens) & coerced.isNull()
-        checks.append(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), bad.alias("bad")))
+    checks = [
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), bad.alias("bad"))
+        for c, bad in _bad_cell_flags(tokens).items()
+    ]
     return (
         bound.select("file_id", "line_no", F.inline(F.array(*checks)))
         .where(F.col("bad"))
@@ -143,6 +150,14 @@ def rejected_cells(bound: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TOKEN
     )
 
 
+def rejected_cell_count(tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> Column:
+    """Number of rejected id and date cells in a bound record (0 to 4)."""
+    out = F.lit(0)
+    for bad in _bad_cell_flags(tokens).values():
+        out = out + bad.cast("int")
+    return out
+
+
 def typed_posting_columns(tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> list[Column]:
     """Coerce raw cells to the posting record: missing-value tokens become '' in
     text columns, ids and dates are parsed leniently; absent columns stay NULL."""

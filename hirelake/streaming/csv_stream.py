@@ -1,96 +1,70 @@
 """CSV export records as a stream: typed history rows and landing-quality totals.
 
-Records of one file may arrive before their header.  A small stateful step
-keyed by file_id (`applyInPandasWithState`) holds a file's header once it has
-arrived, and holds back the file's records only until then; after that every
-record passes straight through.  The header is split into fields by Spark
-before the stateful step, and records are split and typed by Spark after it,
-with the same expressions as the batch load, so both give the same rows.
-
-Each micro-batch's output is written under its batch id with overwrite, so a
-micro-batch replayed after a failure rewrites its own output instead of
-adding to it; together with the checkpoint, every record is loaded once.
+Records of one file may arrive before their header.  Each micro-batch is
+routed with plain joins against two small tables kept in the store: the
+headers seen so far (one row per file, appended per batch) and the records
+still waiting for their header (appended per batch).  A record whose header
+is known passes straight through; a waiting record is released in the one
+micro-batch that brings its file's header.  Nothing is grouped by file, so a
+file holding a large share of all records is spread over many tasks like any
+other rows.  Headers are split into fields, and records split and typed, with
+the same expressions as the batch load, so both give the same rows.
+
+Every table a micro-batch writes sits under its batch id and is written with
+overwrite, so a micro-batch replayed after a failure rewrites its own output
+instead of adding to it; with the checkpoint, every record is loaded once.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hirelake.functions.dates import utc_date
 from hirelake.plans.storage import SnapshotStore
 from hirelake.schema import POSTING_COLUMNS
 from hirelake.sources import csv_exports
-from hirelake.streaming.common import read_stream_table, run_available, use_rocksdb_state
+from hirelake.streaming.common import run_available
 
-ROUTED_SCHEMA = (
-    "file_id long, line_no int, record string, landed_at timestamp, header string, rejected boolean, reason string"
-)
-_STATE_SCHEMA = "header string, rejected boolean, reason string, waiting string"
+_HEADER_SCHEMA = "file_id long, header string, rejected boolean, reason string"
+_WAITING_SCHEMA = "file_id long, line_no int, record string, landed_at timestamp"
 
 
-def _route(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass a file's records on once its header is known; hold them until then.
+class CsvRouter:
+    """Routes micro-batches of CSV records to the header of their file."""
 
-    Works on whole pandas frames (one file's records of one micro-batch), so
-    routing costs no per-record Python.
-    """
-    (file_id,) = key
-    header, rejected, reason, waiting_json = (None, False, None, None)
-    if state.exists:
-        header, rejected, reason, waiting_json = state.get
-    frames = [pdf[["line_no", "record", "landed_at", "header_fields", "unknown_columns"]] for pdf in batches]
-    arrived = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-    if not arrived.empty:
-        header_rows = arrived[arrived["line_no"] == 0]
-        if not header_rows.empty:
-            header = header_rows["header_fields"].iloc[0]
-            unknown = header_rows["unknown_columns"].iloc[0]
-            rejected = bool(unknown)
-            reason = f"unknown columns: {unknown}" if rejected else None
-    pending = arrived[["line_no", "record", "landed_at"]] if not arrived.empty else None
-    if waiting_json:
-        held = pd.read_json(io.StringIO(waiting_json), orient="split", convert_dates=["landed_at"])
-        pending = held if pending is None else pd.concat([held, pending], ignore_index=True)
-    if header is None:
-        # still no header: keep everything until it arrives
-        held_json = None if pending is None or pending.empty else pending.to_json(orient="split", date_format="iso")
-        state.update((None, False, None, held_json))
-        return iter([])
-    state.update((header, rejected, reason, None))
-    if pending is None or pending.empty:
-        return iter([])
-    out = pending.reset_index(drop=True)
-    out.insert(0, "file_id", int(file_id))
-    out["line_no"] = out["line_no"].astype("int32")
-    out["header"] = header
-    out["rejected"] = rejected
-    out["reason"] = reason
-    return iter([out[["file_id", "line_no", "record", "landed_at", "header", "rejected", "reason"]]])
-
-
-def routed_records(records: DataFrame) -> DataFrame:
-    """Stream of records whose file header is known, with that header (JSON
-    array of fields) and the file's rejected flag and reason."""
-    header = csv_exports.split_record(F.col("record"))
-    prepared = records.select(
-        "file_id",
-        "line_no",
-        "record",
-        "landed_at",
-        F.when(F.col("line_no") == 0, F.to_json(header)).alias("header_fields"),
-        F.when(F.col("line_no") == 0, F.array_join(csv_exports.unknown_header_columns(header), ", ")).alias(
-            "unknown_columns"
-        ),
-    )
-    return prepared.groupBy("file_id").applyInPandasWithState(
-        _route, ROUTED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    def __init__(self, store: SnapshotStore, name: str):
+        self.store = store
+        self.headers_folder = store.append_folder(f"{name}/headers")
+        self.waiting_folder = store.append_folder(f"{name}/waiting")
+
+    def _read(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
+        if not self.store._exists(folder):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", folder).parquet(folder).select(
+            *[f.split(" ")[0] for f in schema.split(", ")]
+        )
+
+    def route(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Records of this micro-batch and released waiting records, each with
+        its file's header (JSON array of fields), rejected flag and reason."""
+        spark = batch.sparkSession
+        fields = csv_exports.split_record(F.col("record"))
+        unknown = F.array_join(csv_exports.unknown_header_columns(fields), ", ")
+        new_headers = batch.where(F.col("line_no") == 0).select(
+            "file_id",
+            F.to_json(fields).alias("header"),
+            (unknown != "").alias("rejected"),
+            F.when(unknown != "", F.concat(F.lit("unknown columns: "), unknown)).alias("reason"),
+        )
+        new_headers.write.mode("overwrite").parquet(f"{self.headers_folder}/batch_id={batch_id}")
+        known = self._read(spark, self.headers_folder, _HEADER_SCHEMA).dropDuplicates(["file_id"])
+        records = batch.select("file_id", "line_no", "record", "landed_at")
+        waiting = records.where(F.col("line_no") > 0).join(known, "file_id", "left_anti")
+        waiting.write.mode("overwrite").parquet(f"{self.waiting_folder}/batch_id={batch_id}")
+        arrived = self._read(spark, self.headers_folder + f"/batch_id={batch_id}", _HEADER_SCHEMA).select("file_id")
+        released = self._read(spark, self.waiting_folder, _WAITING_SCHEMA).join(arrived, "file_id", "left_semi")
+        return records.unionByName(released).join(known, "file_id")
 
 
 def bound_routed(routed: DataFrame) -> DataFrame:
@@ -109,20 +83,18 @@ def ingest_history_stream(records: DataFrame, store: SnapshotStore, name: str =
     """Run the CSV stream to the end of the available input; returns the folder
     of typed history rows.  Rejected files' records go to a quarantine folder
     with their reason as soon as their header arrives."""
-    spark = records.sparkSession
-    use_rocksdb_state(spark)
     rows_folder = store.append_folder(f"{name}/rows")
     quarantine_folder = store.append_folder(f"{name}/quarantine")
+    router = CsvRouter(store, name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        typed = bound_routed(batch).select(*csv_exports.typed_posting_columns())
+        routed = router.route(batch, batch_id)
+        typed = bound_routed(routed).select(*csv_exports.typed_posting_columns())
         _write_batch(typed, rows_folder, batch_id)
-        quarantine = batch.where(F.col("rejected")).select("file_id", "line_no", "record", "landed_at", "reason")
+        quarantine = routed.where(F.col("rejected")).select("file_id", "line_no", "record", "landed_at", "reason")
         _write_batch(quarantine, quarantine_folder, batch_id)
-        batch.unpersist()
 
-    run_available(routed_records(records).writeStream.foreachBatch(write), store.append_folder(f"{name}/checkpoint"))
+    run_available(records.writeStream.foreachBatch(write), store.append_folder(f"{name}/checkpoint"))
     return rows_folder
 
 
@@ -139,15 +111,14 @@ def landing_quality_stream(records: DataFrame, store: SnapshotStore, name: str =
     one row per day) and records the batch id with them, so a replayed batch
     is recognised and not counted twice.  A late file adds to its own day.
     """
-    spark = records.sparkSession
-    use_rocksdb_state(spark)
     table = f"{name}_totals"
+    router = CsvRouter(store, name)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(raw: DataFrame, batch_id: int) -> None:
         previous = store.read(table) if store.has(table) else None
         if previous is not None and previous.where(F.col("last_batch") >= batch_id).limit(1).count() > 0:
             return
-        batch.persist()
+        batch = router.route(raw, batch_id).persist()
         day = utc_date(F.col("landed_at"))
         headers = batch.where(F.col("line_no") == 0).select(
             day.alias("landed_day"),
@@ -163,20 +134,12 @@ def landing_quality_stream(records: DataFrame, store: SnapshotStore, name: str =
             F.lit(0).alias("rejected_files"),
             F.lit(0).alias("rejected_values"),
         )
-        bad = csv_exports.rejected_cells(bound_routed(batch)).groupBy("file_id", "line_no").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        bad_by_day = (
-            bound_routed(batch)
-            .select("file_id", "line_no", "landed_at")
-            .join(bad, ["file_id", "line_no"])
-            .select(
-                day.alias("landed_day"),
-                F.lit(0).alias("files"),
-                F.lit(0).alias("data_records"),
-                F.lit(0).alias("rejected_files"),
-                F.col("n").cast("int").alias("rejected_values"),
-            )
+        bad_by_day = bound_routed(batch).select(
+            day.alias("landed_day"),
+            F.lit(0).alias("files"),
+            F.lit(0).alias("data_records"),
+            F.lit(0).alias("rejected_files"),
+            csv_exports.rejected_cell_count().alias("rejected_values"),
         )
         parts = headers.unionByName(data).unionByName(bad_by_day)
         if previous is not None:
@@ -187,7 +150,7 @@ def landing_quality_stream(records: DataFrame, store: SnapshotStore, name: str =
         store.replace(table, totals.withColumn("last_batch", F.lit(batch_id).cast("long")))
         batch.unpersist()
 
-    run_available(routed_records(records).writeStream.foreachBatch(write), store.append_folder(f"{name}/checkpoint"))
+    run_available(records.writeStream.foreachBatch(write), store.append_folder(f"{name}/checkpoint"))
 
 
 def read_quality_totals(store: SnapshotStore, name: str = "landing_quality") -> DataFrame:
