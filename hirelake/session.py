@@ -32,17 +32,22 @@ def build_session(master: str | None = None, app_name: str = "hirelake", **conf:
 def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stream progress.
 
-    Uses `spark.checkpoint.dir` as the cluster names it.  Only a local
-    session without that setting gets a fresh temporary folder of its own;
-    on a cluster the setting is required, since executors must share it.
+    Uses `spark.checkpoint.dir` as the cluster names it (and makes sure the
+    SparkContext checkpoints there).  Only a local session without that
+    setting gets a fresh temporary folder of its own; on a cluster the setting
+    is required, since every executor must reach the folder.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="hirelake-state-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
