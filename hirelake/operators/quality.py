@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.flags import any_flag, issues_column, quality_flag_columns
-from hirelake.functions.text import canonical_department, canonical_location, is_blank, trim_spaces
+from hirelake.functions.text import canonical_department, canonical_location, trim_spaces
 from hirelake.operators.cleaning import (
     LANDING_UNION_SQL,
     SILVER_CTES_SQL,
@@ -17,9 +17,7 @@ from hirelake.operators.cleaning import (
     union_landing,
 )
 from hirelake.schema import (
-    DATE_COLUMNS,
     FLAG_NAMES,
-    ID_COLUMNS,
     POSTING_COLUMNS,
     QUALITY_FLAGS,
     TEXT_COLUMNS,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.coerce import is_missing_token, lenient_date, lenient_long, missing_to_empty
-from hirelake.schema import DATE_COLUMNS, ID_COLUMNS, MISSING_VALUE_TOKENS, POSTING_COLUMNS, TEXT_COLUMNS
+from hirelake.schema import DATE_COLUMNS, ID_COLUMNS, MISSING_VALUE_TOKENS, POSTING_COLUMNS
 
 # one field, starting at the record start or right after a comma: a
 # double-quoted run ("" escapes a quote) or any run without commas

@@ -65,47 +65,6 @@ def scalar_text(v: Column) -> Column:
     return F.when(kind == "string", _as_string(v)).when(kind == "number", F.to_json(v))
 
 
-def string_or_empty(v: Column) -> Column:
-    """The string value, or '' for any other kind (absent included)."""
-    return F.when(variant_kind(v) == "string", _as_string(v)).otherwise(F.lit(""))
-
-
-def first_department(job: Column) -> Column:
-    """Department from 'departments': for a non-empty array, the first element's
-    'name' when it is an object, the element itself when a string, its JSON
-    text when a number; for a bare string, itself; otherwise NULL."""
-    field = variant_at(job, "$.departments")
-    first = variant_at(job, "$.departments[0]")
-    first_kind = variant_kind(first)
-    from_array = (
-        F.when(first_kind == "object", scalar_text(variant_at(first, "$.name")))
-        .when(first_kind == "string", _as_string(first))
-        .when(first_kind == "number", F.to_json(first))
-    )
-    kind = variant_kind(field)
-    return F.when(kind == "array", from_array).when(kind == "string", _as_string(field))
-
-
-def first_location(job: Column) -> Column:
-    """Location from 'offices': as for departments, except that an object element
-    gives its 'location' when a string, or that location's 'name' when an object."""
-    field = variant_at(job, "$.offices")
-    first = variant_at(job, "$.offices[0]")
-    first_kind = variant_kind(first)
-    loc = variant_at(first, "$.location")
-    loc_kind = variant_kind(loc)
-    from_object = F.when(loc_kind == "string", _as_string(loc)).when(
-        loc_kind == "object", scalar_text(variant_at(loc, "$.name"))
-    )
-    from_array = (
-        F.when(first_kind == "object", from_object)
-        .when(first_kind == "string", _as_string(first))
-        .when(first_kind == "number", F.to_json(first))
-    )
-    kind = variant_kind(field)
-    return F.when(kind == "array", from_array).when(kind == "string", _as_string(field))
-
-
 def field_shape(job: Column, field: str) -> Column:
     """Shape of a job field: its kind, 'empty_array', or 'array_of_<first element kind>'."""
     value = variant_at(job, f"$.{field}")

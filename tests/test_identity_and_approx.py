@@ -8,7 +8,6 @@ import os
 
 import pytest
 
-from helpers import rows_of
 from hirelake.operators import approx, identity, reports, silver
 from hirelake.plans.silver import SilverBase
 from hirelake.schema import POSTING_SCHEMA
