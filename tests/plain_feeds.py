@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import re
 
-from csv_reference import parse_long
+from plain_csv import parse_long
 
 _ISO = re.compile(
     r"(\d{4})-(\d{2})-(\d{2})(?:[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?\s?(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?)?"

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-import csv_reference
+import plain_csv
 from helpers import multiset, rows_of
 from hirelake.schema import CSV_RECORD_SCHEMA
 from hirelake.sources import csv_exports
@@ -77,7 +77,7 @@ def test_load_matches_python_reader(spark, data_root, folder):
     raw = duckdb.sql(
         f"SELECT file_id, line_no, record FROM read_parquet('{base}/history_csv_records.parquet')"
     ).fetchall()
-    expected_rows, expected_bad = csv_reference.load(raw)
+    expected_rows, expected_bad = plain_csv.load(raw)
     assert multiset(rows_of(csv_exports.history_rows(df))) == multiset(expected_rows)
     assert multiset(rows_of(csv_exports.rejected_values(df))) == multiset(expected_bad)
 
@@ -88,7 +88,7 @@ def test_file_audit_matches_python_reader(spark, data_root, folder):
     raw = duckdb.sql(
         f"SELECT file_id, line_no, record FROM read_parquet('{base}/history_csv_records.parquet')"
     ).fetchall()
-    expected = csv_reference.audit(raw)
+    expected = plain_csv.audit(raw)
     got = csv_exports.csv_file_audit(read_table(spark, base, "history_csv_records")).collect()
     assert {r.file_id: (r.data_records, r.missing_columns, r.unknown_columns, r.status) for r in got} == expected
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-import feed_reference
+import plain_feeds
 from helpers import multiset, rows_of
 from hirelake.schema import FEED_RESPONSE_SCHEMA, JOB_BOARD_SCHEMA, POSTING_SCHEMA
 from hirelake.sources import feeds
@@ -131,7 +131,7 @@ def test_flatten_matches_python_reader(spark, data_root, folder):
         f"SELECT response_id, board_id, fetched_at::TIMESTAMP, status_code, body FROM read_parquet('{base}/feed_responses.parquet')"
     ).fetchall()
     companies = dict(con.execute(f"SELECT board_id, company_name FROM read_parquet('{base}/job_boards.parquet')").fetchall())
-    expected = feed_reference.flatten(raw, companies)
+    expected = plain_feeds.flatten(raw, companies)
     got = feeds.feed_job_flatten(read_table(spark, base, "feed_responses"), read_table(spark, base, "job_boards"))
     assert multiset(rows_of(got)) == multiset(expected)
 
@@ -152,7 +152,7 @@ def test_audit_and_fetch_health_match_python_reader(spark, data_root, folder):
         if rid in seen:
             continue
         seen.add(rid)
-        outcome, jobs = feed_reference.outcome(status, body)
+        outcome, jobs = plain_feeds.outcome(status, body)
         expected[rid] = (outcome, len(jobs) if jobs else 0)
         health[(board, fetched.date().replace(day=1), outcome)] += 1
     audit = feeds.feed_response_audit(read_table(spark, base, "feed_responses"))
