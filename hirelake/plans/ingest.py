@@ -7,15 +7,28 @@ and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.plans import loads
+from hirelake.schema import POSTING_SCHEMA
 from hirelake.session import state_root
 from hirelake.sources import csv_exports, feeds, fetch
 from hirelake.sources.landing import read_table
 
 
 def history_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed history rows the CSV load writes (see plans.loads.load_history)."""
+    """Run the history load from the CSV records in `base_dir` into a fresh
+    store under the session's state folder (rejected files quarantined, the
+    table replaced as one snapshot) and return the table as written."""
+    store = loads.new_store(spark, "history-load")
+    loads.load_history(spark, read_table(spark, base_dir, "history_csv_records"), store)
+    return store.read("posting_history", POSTING_SCHEMA)
+
+
+def history_csv_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed history rows the load writes, as a lazy frame (nothing written)."""
     return csv_exports.history_rows(read_table(spark, base_dir, "history_csv_records"))
 
 
@@ -36,7 +49,19 @@ def feed_job_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the rebuilt current landing table (see plans.loads.load_current)."""
+    """Run the current-table load: seed a fresh store with `posting_current`
+    from `base_dir`, replace each board that has a readable response with jobs,
+    and return the table as written (the seed when no board had one)."""
+    store = loads.new_store(spark, "feed-load")
+    store.replace("posting_current", read_table(spark, base_dir, "posting_current"))
+    loads.load_current(
+        spark, read_table(spark, base_dir, "feed_responses"), read_table(spark, base_dir, "job_boards"), store
+    )
+    return store.read("posting_current", POSTING_SCHEMA)
+
+
+def feed_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the rebuilt current landing table, as a lazy frame (nothing written)."""
     rows, _ = feeds.feed_snapshot(
         read_table(spark, base_dir, "feed_responses"),
         read_table(spark, base_dir, "job_boards"),
@@ -60,8 +85,6 @@ def feed_shape_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def board_feed_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fetch every active board in `job_boards` and land the raw responses once,
     in a fresh folder under the session's state folder; returns the landed rows."""
-    import uuid
-
     boards = read_table(spark, base_dir, "job_boards")
     folder = f"{state_root(spark)}/feed-landing-{uuid.uuid4().hex[:12]}"
     return fetch.land_board_feeds(boards, folder, parallelism=spark.sparkContext.defaultParallelism)
