@@ -174,3 +174,26 @@ def test_inverted_dates_flagged_before_repair(spark):
     flagged = quality.quality_flags_bronze(history, history.limit(0))
     inverted = [r for r in flagged.collect() if r.is_close_before_open]
     assert [(r.job_id, r.issues) for r in inverted] == [(3, "close before open")]
+
+
+def test_daily_series_with_explicit_range_matches_day_by_day_count(base):
+    from hirelake.operators.timeseries import open_roles_daily_series
+
+    rows = base.clean.collect()
+    earliest = {}
+    for r in rows:
+        if r.open_date is not None:
+            earliest[r.job_id] = min(earliest.get(r.job_id, r.open_date), r.open_date)
+    start, end = dt.date(2023, 11, 28), dt.date(2024, 7, 3)
+    got = {r.day: (r.open_rows, r.open_jobs) for r in open_roles_daily_series(base.clean, start, end, base.normalized).collect()}
+    assert len(got) == (end - start).days + 1
+    day = start
+    while day <= end:
+        open_rows = [
+            r
+            for r in rows
+            if (r.open_date or earliest.get(r.job_id) or day) <= day and (r.close_date is None or r.close_date >= day)
+        ]
+        jobs = {r.job_id for r in open_rows if r.job_id is not None}
+        assert got[day] == (len(open_rows), len(jobs)), day
+        day += dt.timedelta(days=1)
