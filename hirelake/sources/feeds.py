@@ -1,9 +1,10 @@
 """Job-board feed responses: classify, flatten and pick the snapshot per board.
 
-Bodies are parsed once into Spark's VARIANT type and read with variant path
-functions, so a field that changes shape between jobs (array of objects,
-array of strings, bare string, ...) is handled by branching on the shape of
-that one small field, never by re-parsing the document.
+Each body is parsed once with `from_json`, keeping only its 'jobs' array as
+Spark VARIANT values; job fields are read with variant path functions, so a
+field that changes shape between jobs (array of objects, array of strings,
+bare string, ...) is handled by branching on the shape of that one small
+field, never by re-parsing the document.
 
 A response can be landed twice as identical rows.  Rather than shuffling
 whole bodies to drop the copies, each copy is reduced to the few columns a
@@ -43,28 +44,13 @@ def variant_at(v: Column, path: str) -> Column:
 def variant_kind(v: Column) -> Column:
     """JSON kind of a variant value: 'absent' (SQL NULL), 'null', 'string',
     'number', 'boolean', 'object' or 'array'."""
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("absent"))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("number"))
-    )
+    return _kind_from(v, F.schema_of_variant(v))
 
 
 def _as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def scalar_text(v: Column) -> Column:
-    """A string as itself, a number as its JSON text; anything else NULL."""
-    kind = variant_kind(v)
-    return F.when(kind == "string", _as_string(v)).when(kind == "number", F.to_json(v))
-
-
 def field_shape(job: Column, field: str) -> Column:
     """Shape of a job field: its kind, 'empty_array', or 'array_of_<first element kind>'."""
     value = variant_at(job, f"$.{field}")
