@@ -65,7 +65,7 @@ def load_history(spark: SparkSession, records: DataFrame, store: SnapshotStore)
     """Replace the history landing table from CSV export records.
 
     Rejected files (a header naming an unknown column) are written with their
-    reason and raw records to the store's quarantine folder first; then the
+    reason and raw records to a quarantine folder of this run first; then the
     typed rows of all other files become the new snapshot.
     """
     headers = csv_exports.file_headers(records)
@@ -73,7 +73,8 @@ def load_history(spark: SparkSession, records: DataFrame, store: SnapshotStore)
         "file_id", F.concat(F.lit("unknown columns: "), F.array_join("unknown_columns", ", ")).alias("reason")
     )
     quarantine = records.join(rejected, "file_id").select("file_id", "file_name", "landed_at", "line_no", "record", "reason")
-    quarantine.write.mode("append").parquet(store.append_folder("quarantine/history_csv_records"))
+    run = store.append_folder(f"quarantine/history_csv_records/run={SnapshotStore.run_id()}")
+    quarantine.write.mode("errorifexists").parquet(run)
     rows = csv_exports.bound_records(records, headers).select(*csv_exports.typed_posting_columns())
     result = store.replace("posting_history", rows)
     return LoadReport("posting_history", result.rows, "loaded")

@@ -83,8 +83,19 @@ class SnapshotStore:
         path = f"{self.root}/{table}/{name}"
         observation = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
         df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        # the write has committed; mark it complete even where the cluster's
+        # committer is configured not to write the marker itself
+        marker = f"{path}/_SUCCESS"
+        if not self._exists(marker):
+            fs, p = self._fs_and_path(marker)
+            fs.create(p, False).close()
         return WriteResult(table, path, int(observation.get["rows"]))
 
+    @staticmethod
+    def run_id() -> str:
+        """A sortable, unique name for one run's output folder."""
+        return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
     def append_folder(self, name: str) -> str:
         """A fresh folder for append-only outputs (quarantine, stream sinks)."""
         return f"{self.root}/{name}"
