@@ -197,3 +197,30 @@ REPOST_CANDIDATES_SQL = SILVER_CTES_SQL.rstrip() + (
     "ON a.company_name = b.company_name AND a.title_key = b.title_key AND a.location IS NOT DISTINCT FROM b.location "
     "AND a.job_id < b.job_id AND abs(a.open_date - b.open_date) <= 30 GROUP BY 1, 2, 3, 4, 5"
 )
+
+
+def requisition_time_to_fill(clean: DataFrame, components: DataFrame) -> DataFrame:
+    """Days to fill per role identity rather than per posting row.
+
+    Over clean postings with a job_id and both dates (closed on or after
+    opening), grouped by the requisition-linked component of their job_id:
+    how many job ids and posting rows it has, its first opening, its last
+    closing, and the days between them — reposts of one role count once.
+    """
+    closed = clean.where(
+        F.col("job_id").isNotNull()
+        & F.col("open_date").isNotNull()
+        & F.col("close_date").isNotNull()
+        & (F.col("close_date") >= F.col("open_date"))
+    ).select("job_id", "open_date", "close_date")
+    per_component = (
+        closed.join(components.select("job_id", "component_id"), "job_id")
+        .groupBy("component_id")
+        .agg(
+            F.count_distinct("job_id").alias("jobs"),
+            F.count(F.lit(1)).alias("postings"),
+            F.min("open_date").alias("first_open"),
+            F.max("close_date").alias("last_close"),
+        )
+    )
+    return per_component.withColumn("days_to_fill", F.datediff("last_close", "first_open"))

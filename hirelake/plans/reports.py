@@ -198,3 +198,10 @@ def time_to_fill_model(spark: SparkSession, base_dir: str, as_of: AsOf = None) -
     state_root(spark)
     base = SilverBase.read(spark, base_dir)
     return models.time_to_fill_forecast(base.clean, as_of, base.normalized)
+
+
+def requisition_time_to_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    state_root(spark)
+    base = SilverBase.read(spark, base_dir)
+    components = identity.job_identity_components(base.normalized)
+    return identity.requisition_time_to_fill(base.clean, components)

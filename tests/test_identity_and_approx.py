@@ -114,3 +114,23 @@ def test_quantiles_rank_within_tolerance(spark, small_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert any(abs(k - target) <= tol for k in ranks)
+
+
+def test_requisition_time_to_fill_matches_brute_force(spark, small_dir):
+    base = SilverBase.read(spark, small_dir)
+    rows = base.clean.collect()
+    jobs = {r.job_id for r in rows if r.job_id is not None}
+    pairs = {(r.job_id, r.internal_job_id) for r in rows if r.job_id is not None and r.internal_job_id is not None}
+    component = {j: c for j, (c, _) in components_brute_force(sorted(pairs), jobs).items()}
+    expected = {}
+    for r in rows:
+        if r.job_id is None or r.open_date is None or r.close_date is None or r.close_date < r.open_date:
+            continue
+        e = expected.setdefault(component[r.job_id], [set(), 0, r.open_date, r.close_date])
+        e[0].add(r.job_id)
+        e[1] += 1
+        e[2], e[3] = min(e[2], r.open_date), max(e[3], r.close_date)
+    got = identity.requisition_time_to_fill(base.clean, identity.job_identity_components(base.normalized)).collect()
+    assert {r.component_id: (r.jobs, r.postings, r.first_open, r.last_close, r.days_to_fill) for r in got} == {
+        c: (len(e[0]), e[1], e[2], e[3], (e[3] - e[2]).days) for c, e in expected.items()
+    }
