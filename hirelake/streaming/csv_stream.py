@@ -88,11 +88,13 @@ def ingest_history_stream(records: DataFrame, store: SnapshotStore, name: str =
     router = CsvRouter(store, name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        routed = router.route(batch, batch_id)
+        # feeds two writes; kept for the batch so routing runs once
+        routed = router.route(batch, batch_id).persist()
         typed = bound_routed(routed).select(*csv_exports.typed_posting_columns())
         _write_batch(typed, rows_folder, batch_id)
         quarantine = routed.where(F.col("rejected")).select("file_id", "line_no", "record", "landed_at", "reason")
         _write_batch(quarantine, quarantine_folder, batch_id)
+        routed.unpersist()
 
     run_available(records.writeStream.foreachBatch(write), store.append_folder(f"{name}/checkpoint"))
     return rows_folder
