@@ -17,15 +17,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hirelake.operators import quality, reports, silver
+from hirelake.plans import views
 from hirelake.plans.silver import SilverBase
 from hirelake.plans.storage import SnapshotStore
 from hirelake.schema import POSTING_SCHEMA
 from hirelake.session import state_root
 from hirelake.sources import csv_exports, feeds
-from hirelake.sources.landing import read_table
+from hirelake.sources.landing import read_table, table_path
 
 LAYERS = ["bronze", "silver", "gold"]
 LANDING_TABLES = ["posting_history", "posting_current"]
@@ -103,38 +104,21 @@ def load_current(
     return LoadReport("posting_current", result.rows, "loaded", f"{board_count - chosen_boards} boards skipped")
 
 
-# The published views: (layer, view name, builder over the silver base and as_of).
-def _view_builders():
-    return [
-        ("silver", "clean_postings", lambda b, a: b.clean),
-        ("silver", "open_postings", lambda b, a: silver.open_postings(b.filled(a), a)),
-        ("silver", "filling_time_detail", lambda b, a: silver.filling_time_detail(b.clean)),
-        ("silver", "monthly_openings_by_group", lambda b, a: silver.monthly_openings_by_group(b.filled_rows(a))),
-        ("silver", "quality_anomalies", lambda b, a: quality.quality_anomalies(b.filled(a))),
-        ("gold", "roles_overview", lambda b, a: reports.roles_overview(b.clean)),
-        ("gold", "monthly_activity", lambda b, a: reports.monthly_activity(b.filled_rows(a))),
-        ("gold", "time_to_fill_by_department", lambda b, a: reports.time_to_fill_by_department(b.clean)),
-        ("gold", "open_roles_detail", lambda b, a: reports.open_roles_detail(b.clean, a, b.normalized)),
-    ]
-
+def publish_views(spark: SparkSession) -> DataFrame:
+    """Create or replace the five silver and four gold views over the bronze
+    landing tables (see plans.views); one row per view."""
+    return views.publish_sql_views(spark)
 
-def publish_views(spark: SparkSession, history: DataFrame, current: DataFrame) -> DataFrame:
-    """Register the five silver and four gold views as `<layer>_<name>` temporary
-    views over the given landing tables, replacing older definitions.
 
-    `as_of` is left to the reading day (Spark fixes current_date() per query).
-    Returns one row per view: layer, view_name, column_count.
-    """
-    base = SilverBase.from_frames(history, current)
-    published = []
-    for layer, name, build in _view_builders():
-        df = build(base, None)
-        df.createOrReplaceTempView(f"{layer}_{name}")
-        published.append((layer, name, len(df.columns)))
-    schema = StructType(
-        [StructField("layer", StringType()), StructField("view_name", StringType()), StructField("column_count", IntegerType())]
-    )
-    return spark.createDataFrame(published, schema)
+def register_input_tables(spark: SparkSession, base_dir: str) -> None:
+    """Point bronze.posting_history / bronze.posting_current at the landing
+    tables stored in `base_dir`."""
+    ensure_layers(spark)
+    for table in LANDING_TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS bronze.{table}")
+        spark.catalog.createTable(
+            f"bronze.{table}", path=table_path(base_dir, table), source="parquet", schema=POSTING_SCHEMA
+        )
 
 
 def full_refresh(
@@ -159,7 +143,7 @@ def full_refresh(
     history_report = load_history(spark, records, store)
     current_report = load_current(spark, responses, boards, store)
     register_landing(spark, store)
-    publish_views(spark, store.read("posting_history", POSTING_SCHEMA), store.read("posting_current", POSTING_SCHEMA))
+    publish_views(spark)
     return [history_report, current_report]
 
 
@@ -281,9 +265,9 @@ def run_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_view_publication(spark: SparkSession, base_dir: str) -> DataFrame:
-    history = read_table(spark, base_dir, "posting_history")
-    current = read_table(spark, base_dir, "posting_current")
-    return publish_views(spark, history, current)
+    """Point the bronze tables at `base_dir` and publish the nine views."""
+    register_input_tables(spark, base_dir)
+    return publish_views(spark)
 
 
 def run_refresh_validation_report(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
