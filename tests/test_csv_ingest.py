@@ -28,6 +28,7 @@ def records(spark, files):
 
 
 def test_quoting_and_binding(spark):
+    # made-up export files covering quoting, binding and coercion cases
     files = {
         1: [
             HEADER,

@@ -20,6 +20,7 @@ T0 = dt.datetime(2026, 1, 1)
 
 
 def boards(spark):
+    # made-up boards; the feed bodies in these tests are made up as well
     return spark.createDataFrame(
         [(1, "a", "Acme", "file:///nowhere/a", True, T0), (2, "b", "Beta", "file:///nowhere/b", True, T0)],
         JOB_BOARD_SCHEMA,
