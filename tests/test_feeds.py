@@ -164,3 +164,49 @@ def test_audit_and_fetch_health_match_python_reader(spark, data_root, folder):
         assert r.with_jobs == health[(r.board_id, r.month_start, "jobs")]
         assert r.http_errors == health[(r.board_id, r.month_start, "http_error")]
     assert sum(r.fetches for r in got) == len(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_board_status_and_snapshot_match_python_reader(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    raw = con.execute(
+        f"SELECT response_id, board_id, fetched_at::TIMESTAMP, status_code, body FROM read_parquet('{base}/feed_responses.parquet')"
+    ).fetchall()
+    boards_raw = con.execute(f"SELECT board_id, company_name FROM read_parquet('{base}/job_boards.parquet')").fetchall()
+    companies = dict(boards_raw)
+    current_raw = con.execute(f"SELECT * FROM read_parquet('{base}/posting_current.parquet')").fetchall()
+
+    seen, per_board, chosen = set(), {}, {}
+    for rid, board, fetched, status, body in raw:
+        if rid in seen:
+            continue
+        seen.add(rid)
+        per_board.setdefault(board, []).append(fetched)
+        outcome, _ = plain_feeds.outcome(status, body)
+        if outcome == "jobs" and board in companies and (board not in chosen or (fetched, rid) > chosen[board]):
+            chosen[board] = (fetched, rid)
+    flat = plain_feeds.flatten(raw, companies)
+    chosen_ids = {rid for _, rid in chosen.values()}
+    jobs_loaded = {}
+    for row in flat:
+        if row[0] in chosen_ids:
+            jobs_loaded[row[0]] = jobs_loaded.get(row[0], 0) + 1
+
+    status = feeds.feed_board_status(read_table(spark, base, "feed_responses"), read_table(spark, base, "job_boards"))
+    for r in status.collect():
+        pick = chosen.get(r.board_id)
+        assert r.status == ("loaded" if pick else "skipped")
+        assert r.chosen_response_id == (pick[1] if pick else None)
+        assert r.jobs_loaded == (jobs_loaded.get(pick[1], 0) if pick else 0)
+        assert r.responses == len(per_board.get(r.board_id, []))
+
+    replaced = {companies[b] for b in chosen}
+    # posting columns of the chosen responses' jobs, close_date NULL
+    expected = [row[3:11] + (None,) for row in flat if row[0] in chosen_ids]
+    expected += [tuple(r) for r in current_raw if r[6] not in replaced]
+    snapshot, _ = feeds.feed_snapshot(
+        read_table(spark, base, "feed_responses"), read_table(spark, base, "job_boards"), read_table(spark, base, "posting_current")
+    )
+    assert multiset(rows_of(snapshot)) == multiset(expected)
