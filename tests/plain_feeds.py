@@ -138,3 +138,29 @@ def flatten(responses, companies):
                 )
             )
     return rows
+
+
+def shape(job, field):
+    v = job.get(field, _ABSENT)
+    k = kind(v)
+    if k != "array":
+        return k
+    return "empty_array" if not v else "array_of_" + kind(v[0])
+
+
+def shape_profile(responses):
+    """{(board_id, field, shape): jobs} over job objects of readable responses."""
+    seen, out = set(), {}
+    for rid, board, _fetched, status, body in responses:
+        if rid in seen:
+            continue
+        seen.add(rid)
+        result, jobs = outcome(status, body)
+        if result != "jobs":
+            continue
+        for job in jobs:
+            if isinstance(job, dict):
+                for field in ("departments", "offices"):
+                    key = (board, field, shape(job, field))
+                    out[key] = out.get(key, 0) + 1
+    return out

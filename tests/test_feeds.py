@@ -210,3 +210,27 @@ def test_board_status_and_snapshot_match_python_reader(spark, data_root, folder)
         read_table(spark, base, "feed_responses"), read_table(spark, base, "job_boards"), read_table(spark, base, "posting_current")
     )
     assert multiset(rows_of(snapshot)) == multiset(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lifespans_and_shapes_match_python_reader(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    raw = con.execute(
+        f"SELECT response_id, board_id, fetched_at::TIMESTAMP, status_code, body FROM read_parquet('{base}/feed_responses.parquet')"
+    ).fetchall()
+    companies = dict(con.execute(f"SELECT board_id, company_name FROM read_parquet('{base}/job_boards.parquet')").fetchall())
+    spans = {}
+    for row in plain_feeds.flatten(raw, companies):
+        rid, board, fetched, job_id = row[0], row[1], row[2], row[3]
+        if job_id is None:
+            continue
+        first, last, ids = spans.get((board, job_id), (fetched, fetched, set()))
+        spans[(board, job_id)] = (min(first, fetched), max(last, fetched), ids | {rid})
+    responses = read_table(spark, base, "feed_responses")
+    jobs = feeds.feed_job_flatten(responses, read_table(spark, base, "job_boards"))
+    got = {(r.board_id, r.job_id): (r.first_seen, r.last_seen, r.listings) for r in feeds.feed_job_lifespans(jobs).collect()}
+    assert got == {k: (f, l, len(ids)) for k, (f, l, ids) in spans.items()}
+    shapes = {(r.board_id, r.field, r.shape): r.jobs for r in feeds.feed_shape_profile(responses).collect()}
+    assert shapes == plain_feeds.shape_profile(raw)
