@@ -96,6 +96,47 @@ class SnapshotStore:
         """A sortable, unique name for one run's output folder."""
         return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
+    def write_batch(self, name: str, batch_id: int, df: DataFrame) -> str:
+        """Write one micro-batch's output as a new attempt folder of `name`.
+
+        A replayed micro-batch writes a second attempt instead of replacing the
+        first; `read_batches` reads only the newest committed attempt of each
+        batch, so the output counts every batch once and nothing is deleted.
+        """
+        path = f"{self.root}/{name}/batch_id={batch_id}/attempt={self.run_id()}"
+        df.write.mode("errorifexists").parquet(path)
+        marker = f"{path}/_SUCCESS"
+        if not self._exists(marker):
+            fs, p = self._fs_and_path(marker)
+            fs.create(p, False).close()
+        return path
+
+    def batch_paths(self, name: str) -> list[str]:
+        """The newest committed attempt folder of every batch written under `name`."""
+        base = f"{self.root}/{name}"
+        fs, p = self._fs_and_path(base)
+        if not fs.exists(p):
+            return []
+        paths = []
+        for batch in fs.listStatus(p):
+            if not (batch.isDirectory() and batch.getPath().getName().startswith("batch_id=")):
+                continue
+            attempts = sorted(
+                a.getPath().getName()
+                for a in fs.listStatus(batch.getPath())
+                if a.isDirectory() and self._exists(f"{a.getPath().toString()}/_SUCCESS")
+            )
+            if attempts:
+                paths.append(f"{batch.getPath().toString()}/{attempts[-1]}")
+        return paths
+
+    def read_batches(self, name: str, schema: StructType | str) -> DataFrame:
+        """All batches written under `name` (see `write_batch`), each once."""
+        paths = self.batch_paths(name)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def append_folder(self, name: str) -> str:
         """A fresh folder for append-only outputs (quarantine, stream sinks)."""
         return f"{self.root}/{name}"

@@ -10,24 +10,26 @@ file holding a large share of all records is spread over many tasks like any
 other rows.  Headers are split into fields, and records split and typed, with
 the same expressions as the batch load, so both give the same rows.
 
-Every table a micro-batch writes sits under its batch id and is written with
-overwrite, so a micro-batch replayed after a failure rewrites its own output
-instead of adding to it; with the checkpoint, every record is loaded once.
+Every table a micro-batch writes sits under its batch id as a new attempt
+folder; readers take the newest committed attempt of each batch, so a
+micro-batch replayed after a failure counts once and nothing is deleted;
+with the checkpoint, every record is loaded once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import utc_date
 from hirelake.plans.storage import SnapshotStore
-from hirelake.schema import POSTING_COLUMNS
+from hirelake.schema import POSTING_COLUMNS, POSTING_SCHEMA
 from hirelake.sources import csv_exports
 from hirelake.streaming.common import run_available
 
 _HEADER_SCHEMA = "file_id long, header string, rejected boolean, reason string"
 _WAITING_SCHEMA = "file_id long, line_no int, record string, landed_at timestamp"
+_QUARANTINE_SCHEMA = "file_id long, line_no int, record string, landed_at timestamp, reason string"
 
 
 class CsvRouter:
@@ -35,20 +37,12 @@ class CsvRouter:
 
     def __init__(self, store: SnapshotStore, name: str):
         self.store = store
-        self.headers_folder = store.append_folder(f"{name}/headers")
-        self.waiting_folder = store.append_folder(f"{name}/waiting")
-
-    def _read(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
-        if not self.store._exists(folder):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", folder).parquet(folder).select(
-            *[f.split(" ")[0] for f in schema.split(", ")]
-        )
+        self.headers = f"{name}/headers"
+        self.waiting = f"{name}/waiting"
 
     def route(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Records of this micro-batch and released waiting records, each with
         its file's header (JSON array of fields), rejected flag and reason."""
-        spark = batch.sparkSession
         fields = csv_exports.split_record(F.col("record"))
         unknown = F.array_join(csv_exports.unknown_header_columns(fields), ", ")
         new_headers = batch.where(F.col("line_no") == 0).select(
@@ -57,13 +51,13 @@ class CsvRouter:
             (unknown != "").alias("rejected"),
             F.when(unknown != "", F.concat(F.lit("unknown columns: "), unknown)).alias("reason"),
         )
-        new_headers.write.mode("overwrite").parquet(f"{self.headers_folder}/batch_id={batch_id}")
-        known = self._read(spark, self.headers_folder, _HEADER_SCHEMA).dropDuplicates(["file_id"])
+        arrived_path = self.store.write_batch(self.headers, batch_id, new_headers)
+        known = self.store.read_batches(self.headers, _HEADER_SCHEMA).dropDuplicates(["file_id"])
         records = batch.select("file_id", "line_no", "record", "landed_at")
         waiting = records.where(F.col("line_no") > 0).join(known, "file_id", "left_anti")
-        waiting.write.mode("overwrite").parquet(f"{self.waiting_folder}/batch_id={batch_id}")
-        arrived = self._read(spark, self.headers_folder + f"/batch_id={batch_id}", _HEADER_SCHEMA).select("file_id")
-        released = self._read(spark, self.waiting_folder, _WAITING_SCHEMA).join(arrived, "file_id", "left_semi")
+        self.store.write_batch(self.waiting, batch_id, waiting)
+        arrived = batch.sparkSession.read.schema(_HEADER_SCHEMA).parquet(arrived_path).select("file_id")
+        released = self.store.read_batches(self.waiting, _WAITING_SCHEMA).join(arrived, "file_id", "left_semi")
         return records.unionByName(released).join(known, "file_id")
 
 
@@ -75,34 +69,33 @@ def bound_routed(routed: DataFrame) -> DataFrame:
     return data.select("file_id", "line_no", "landed_at", *csv_exports.bind_cells(fields, header))
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-
-
 def ingest_history_stream(records: DataFrame, store: SnapshotStore, name: str = "history_stream") -> str:
-    """Run the CSV stream to the end of the available input; returns the folder
-    of typed history rows.  Rejected files' records go to a quarantine folder
+    """Run the CSV stream to the end of the available input; returns the name
+    under which the typed history rows are stored (see `read_stream_output`).  Rejected files' records go to a quarantine folder
     with their reason as soon as their header arrives."""
-    rows_folder = store.append_folder(f"{name}/rows")
-    quarantine_folder = store.append_folder(f"{name}/quarantine")
     router = CsvRouter(store, name)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # feeds two writes; kept for the batch so routing runs once
         routed = router.route(batch, batch_id).persist()
         typed = bound_routed(routed).select(*csv_exports.typed_posting_columns())
-        _write_batch(typed, rows_folder, batch_id)
+        store.write_batch(f"{name}/rows", batch_id, typed)
         quarantine = routed.where(F.col("rejected")).select("file_id", "line_no", "record", "landed_at", "reason")
-        _write_batch(quarantine, quarantine_folder, batch_id)
+        store.write_batch(f"{name}/quarantine", batch_id, quarantine)
         routed.unpersist()
 
     run_available(records.writeStream.foreachBatch(write), store.append_folder(f"{name}/checkpoint"))
-    return rows_folder
+    return f"{name}/rows"
+
+
+def read_stream_output(store: SnapshotStore, name: str) -> DataFrame:
+    """Typed history rows of every micro-batch written under `name`, each batch once."""
+    return store.read_batches(name, POSTING_SCHEMA).select(*POSTING_COLUMNS)
 
 
-def read_stream_output(spark: SparkSession, folder: str, columns: list[str] = POSTING_COLUMNS) -> DataFrame:
-    """All micro-batch outputs written under `folder`."""
-    return spark.read.parquet(folder).select(*columns)
+def read_quarantine(store: SnapshotStore, name: str = "history_stream") -> DataFrame:
+    """Records of rejected files with their reason, each batch once."""
+    return store.read_batches(f"{name}/quarantine", _QUARANTINE_SCHEMA)
 
 
 def landing_quality_stream(records: DataFrame, store: SnapshotStore, name: str = "landing_quality") -> None:

@@ -43,11 +43,11 @@ def test_history_stream_equals_batch_load_with_headers_arriving_late(spark, smal
         os.path.join(landing, "history_csv_records.parquet")
     )
     stream = read_stream_table(spark, landing, "history_csv_records", max_files_per_trigger=1)
-    folder = csv_stream.ingest_history_stream(stream, store)
-    got = csv_stream.read_stream_output(spark, folder)
+    name = csv_stream.ingest_history_stream(stream, store)
+    got = csv_stream.read_stream_output(store, name)
     assert multiset(rows_of(got)) == multiset(rows_of(csv_exports.history_rows(records)))
     rejected_files = {r.file_id for r in csv_exports.csv_file_audit(records).collect() if r.status == "rejected"}
-    quarantined = {r.file_id for r in spark.read.parquet(store.append_folder("history_stream/quarantine")).collect()}
+    quarantined = {r.file_id for r in csv_stream.read_quarantine(store).collect()}
     assert quarantined == rejected_files
 
 
@@ -56,10 +56,10 @@ def test_history_stream_restart_loads_each_record_once(spark, small_dir, store):
     landing = tempfile.mkdtemp(prefix="hirelake-test-landing-")
     target = os.path.join(landing, "history_csv_records.parquet")
     records.where(F.col("file_id") % 2 == 0).coalesce(1).write.parquet(target)
-    folder = csv_stream.ingest_history_stream(read_stream_table(spark, landing, "history_csv_records"), store)
+    name = csv_stream.ingest_history_stream(read_stream_table(spark, landing, "history_csv_records"), store)
     records.where(F.col("file_id") % 2 == 1).coalesce(1).write.mode("append").parquet(target)
-    folder = csv_stream.ingest_history_stream(read_stream_table(spark, landing, "history_csv_records"), store)
-    got = csv_stream.read_stream_output(spark, folder)
+    name = csv_stream.ingest_history_stream(read_stream_table(spark, landing, "history_csv_records"), store)
+    got = csv_stream.read_stream_output(store, name)
     assert multiset(rows_of(got)) == multiset(rows_of(csv_exports.history_rows(records)))
 
 
