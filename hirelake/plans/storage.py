@@ -1,11 +1,11 @@
 """Landing tables kept as immutable snapshots, so a load never leaves a table
 empty or half-written.
 
-Each load writes a new snapshot folder under `<root>/<table>/`.  Spark's file
-committer writes `_SUCCESS` only once every task has committed, so a reader
+Each load writes a new snapshot folder under `<root>/<table>/`.  The
+`_SUCCESS` marker appears only once every task has committed, so a reader
 takes the newest snapshot that has it; a load that fails part-way leaves no
-`_SUCCESS` and readers keep seeing the previous snapshot.  Snapshot names sort
-by creation time.  Old snapshots are kept; retention is left to the operator.
+marker and readers keep seeing the previous snapshot.  Snapshot names sort
+by creation time (nanoseconds).  Old snapshots are kept; retention is left to the operator.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ class SnapshotStore:
 
         The count is observed during the write itself (no second pass).
         """
-        name = f"{_PREFIX}{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{int(time.time() * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
+        name = f"{_PREFIX}{self.run_id()}"
         path = f"{self.root}/{table}/{name}"
         observation = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
         df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
@@ -93,8 +93,9 @@ class SnapshotStore:
 
     @staticmethod
     def run_id() -> str:
-        """A sortable, unique name for one run's output folder."""
-        return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        """A unique folder name that sorts by creation time (nanoseconds since
+        the epoch, zero-padded), so the newest snapshot or attempt sorts last."""
+        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def write_batch(self, name: str, batch_id: int, df: DataFrame) -> str:
         """Write one micro-batch's output as a new attempt folder of `name`.

@@ -111,3 +111,19 @@ def test_validation_and_consistency(spark, small_dir):
     assert len(counts) == 8
     checks = {r.check_name: r.passed for r in loads.run_report_consistency_checks(spark, small_dir, "2026-03-15").collect()}
     assert len(checks) == 6 and all(checks.values())
+
+
+def test_newest_snapshot_wins_even_back_to_back(spark):
+    store = fresh_store(spark)
+    for value in range(5):
+        store.replace("t", spark.createDataFrame([(value,)], "v int"))
+    assert store.read("t").first().v == 4
+    assert len(store.snapshots("t")) == 5
+
+
+def test_replayed_batch_is_read_once(spark):
+    store = fresh_store(spark)
+    store.write_batch("out", 0, spark.createDataFrame([(1,)], "v int"))
+    store.write_batch("out", 0, spark.createDataFrame([(2,)], "v int"))  # a replay of batch 0
+    store.write_batch("out", 1, spark.createDataFrame([(3,)], "v int"))
+    assert sorted(r.v for r in store.read_batches("out", "v int").collect()) == [2, 3]
