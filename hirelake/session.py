@@ -8,9 +8,14 @@ from pyspark.sql import SparkSession
 
 # Settings the library's jobs are tuned for.  Adaptive execution coalesces
 # small shuffle partitions, splits skewed join partitions and turns joins
-# into broadcasts only when the measured side is small.
+# into broadcasts only when the side measured at run time is small; the
+# planner's own size estimates (which can be far off after filters and
+# aggregations) never trigger a broadcast.  Sides with a proven bound are
+# broadcast explicitly by the jobs themselves.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
