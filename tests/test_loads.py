@@ -127,3 +127,25 @@ def test_replayed_batch_is_read_once(spark):
     store.write_batch("out", 0, spark.createDataFrame([(2,)], "v int"))  # a replay of batch 0
     store.write_batch("out", 1, spark.createDataFrame([(3,)], "v int"))
     assert sorted(r.v for r in store.read_batches("out", "v int").collect()) == [2, 3]
+
+
+def test_refresh_stops_at_a_failing_history_load(spark, small_dir):
+    store = fresh_store(spark)
+    records = read_table(spark, small_dir, "history_csv_records")
+
+    def explode(x):
+        raise RuntimeError("made-up failure inside a task")
+
+    failing = records.withColumn("record", F.udf(explode, "string")("record"))
+    with pytest.raises(Exception):
+        loads.full_refresh(
+            spark,
+            failing,
+            read_table(spark, small_dir, "feed_responses"),
+            read_table(spark, small_dir, "job_boards"),
+            store,
+            initial_current=read_table(spark, small_dir, "posting_current"),
+        )
+    assert store.snapshots("posting_history") == []
+    assert len(store.snapshots("posting_current")) == 1  # only the seed
+    assert store.read("posting_current").count() == read_table(spark, small_dir, "posting_current").count()
