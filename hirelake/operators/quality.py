@@ -80,8 +80,11 @@ def dq_issue_counts_by_company(anomalies: DataFrame) -> DataFrame:
 def bronze_column_profile(history: DataFrame, current: DataFrame) -> DataFrame:
     """NULL, blank and exact distinct counts for each column of both landing tables.
 
-    Each table is profiled with one aggregation (the distinct counts share a
-    single expand-and-shuffle); nothing is collected to the driver.
+    Row, NULL and blank counts come from one pass per table.  Each column's
+    distinct count is its own single-column aggregation (reading only that
+    column), rather than one aggregation over all nine, which Spark would plan
+    by copying every row once per column before aggregating.  Nothing is
+    collected to the driver.
     """
 
     def profile(df: DataFrame, table: str) -> DataFrame:
@@ -92,15 +95,24 @@ def bronze_column_profile(history: DataFrame, current: DataFrame) -> DataFrame:
                 aggs.append(F.count_if(F.col(c).isNotNull() & (trim_spaces(F.col(c)) == "")).alias(f"{c}__blanks"))
             else:
                 aggs.append(F.lit(0).cast("long").alias(f"{c}__blanks"))
-            aggs.append(F.count_distinct(F.col(c)).alias(f"{c}__distinct"))
-        wide = df.agg(*aggs)
-        stack = ", ".join(f"'{c}', `{c}__nulls`, `{c}__blanks`, `{c}__distinct`" for c in POSTING_COLUMNS)
-        return wide.selectExpr(
-            f"'{table}' AS table_name",
-            f"stack({len(POSTING_COLUMNS)}, {stack}) AS (column_name, nulls, blanks, distinct_values)",
-            "rows",
-        ).select(
-            "table_name",
+        stack = ", ".join(f"'{c}', `{c}__nulls`, `{c}__blanks`" for c in POSTING_COLUMNS)
+        counts = df.agg(*aggs).selectExpr(
+            "rows", f"stack({len(POSTING_COLUMNS)}, {stack}) AS (column_name, nulls, blanks)"
+        )
+        distinct = None
+        for c in POSTING_COLUMNS:
+            one = (
+                df.where(F.col(c).isNotNull())
+                .select(c)
+                .distinct()
+                .agg(F.count(F.lit(1)).alias("distinct_values"))
+                .select(F.lit(c).alias("column_name"), "distinct_values")
+            )
+            distinct = one if distinct is None else distinct.unionByName(one)
+        # both sides hold exactly one row per posting column
+        joined = counts.join(F.broadcast(distinct), "column_name")
+        return joined.select(
+            F.lit(table).alias("table_name"),
             "column_name",
             F.col("rows").cast("long"),
             F.col("nulls").cast("long"),
