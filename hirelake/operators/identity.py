@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.cleaning import SILVER_CTES_SQL
 from hirelake.schema import POSTING_COLUMNS
+from hirelake.session import state_root
 
 
 def feed_history_diff(history: DataFrame, current: DataFrame) -> DataFrame:
@@ -66,6 +67,7 @@ def job_identity_components(clean: DataFrame, max_iterations: int = 64) -> DataF
     lineage stays short and a lost executor recomputes one round only.  The
     loop ends when a round changes no label.
     """
+    state_root(clean.sparkSession)
     jobs = clean.where(F.col("job_id").isNotNull()).select("job_id").distinct()
     edges = (
         clean.where(F.col("job_id").isNotNull() & F.col("internal_job_id").isNotNull())

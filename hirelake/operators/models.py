@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.cleaning import backfill_open_date
 from hirelake.schema import CANONICAL_DEPARTMENTS
+from hirelake.session import state_root
 
 # Width of the hashed word features of titles.
 TITLE_FEATURES = 1 << 14
@@ -117,6 +118,7 @@ def fit_time_to_fill(closed: DataFrame, prior_rows: float = PRIOR_ROWS) -> FillT
     per level and the overall mean is a single number, so nothing grows on the
     driver with the data.
     """
+    state_root(closed.sparkSession)
     rows = _factor_columns(closed).select(
         *[f"f_{f}" for f in FILL_TIME_FACTORS], F.col("days_to_fill").cast("double").alias("y")
     )

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hirelake.operators.cleaning import backfill_open_date, clean_postings, normalize_postings
+from hirelake.session import state_root
 from hirelake.sources.landing import read_landing
 
 
@@ -34,6 +35,7 @@ class SilverBase:
         """The same frames with the clean postings checkpointed to the shared
         checkpoint folder, for jobs that read them several times: the
         de-duplication shuffle then runs once instead of once per report."""
+        state_root(self.clean.sparkSession)
         return SilverBase(self.history, self.current, self.normalized, self.clean.checkpoint())
 
     def filled_rows(self, as_of: _dt.date | str | Column | None = None) -> DataFrame:
