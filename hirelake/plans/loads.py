@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from hirelake.operators import quality, reports, silver
+from hirelake.operators import cleaning, quality, reports, silver
 from hirelake.plans import views
 from hirelake.plans.silver import SilverBase
 from hirelake.plans.storage import SnapshotStore
@@ -278,3 +278,23 @@ def run_refresh_validation_report(spark: SparkSession, base_dir: str, as_of=None
 def run_report_consistency_checks(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     state_root(spark)
     return report_consistency_checks(SilverBase.read(spark, base_dir).materialized(), as_of)
+
+
+# Reference SQL (DuckDB): the validation report's counts, from the reports' own SQL.
+def _refresh_validation_sql() -> str:
+    parts = [
+        ("posting_history", "SELECT * FROM posting_history"),
+        ("posting_current", "SELECT * FROM posting_current"),
+        ("clean_postings", cleaning.CLEAN_POSTINGS_SQL),
+        ("quality_anomalies", quality.QUALITY_ANOMALIES_SQL),
+        ("roles_overview", reports.ROLES_OVERVIEW_SQL),
+        ("monthly_activity", reports.MONTHLY_ACTIVITY_SQL),
+        ("time_to_fill_by_department", reports.TIME_TO_FILL_BY_DEPARTMENT_SQL),
+        ("open_roles_detail", reports.OPEN_ROLES_DETAIL_SQL),
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS relation, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql}) r" for name, sql in parts
+    )
+
+
+REFRESH_VALIDATION_REPORT_SQL = _refresh_validation_sql()

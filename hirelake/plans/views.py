@@ -163,3 +163,21 @@ def publish_sql_views(
         [StructField("layer", StringType()), StructField("view_name", StringType()), StructField("column_count", IntegerType())]
     )
     return spark.createDataFrame(published, schema)
+
+
+# Reference SQL (DuckDB): the published views and their column counts.
+VIEW_COLUMN_COUNTS = {
+    ("silver", "clean_postings"): 9,
+    ("silver", "open_postings"): 9,
+    ("silver", "filling_time_detail"): 7,
+    ("silver", "monthly_openings_by_group"): 4,
+    ("silver", "quality_anomalies"): 23,
+    ("gold", "roles_overview"): 5,
+    ("gold", "monthly_activity"): 3,
+    ("gold", "time_to_fill_by_department"): 3,
+    ("gold", "open_roles_detail"): 6,
+}
+VIEW_PUBLICATION_SQL = " UNION ALL ".join(
+    f"SELECT '{layer}' AS layer, '{name}' AS view_name, CAST({n} AS INTEGER) AS column_count"
+    for (layer, name), n in VIEW_COLUMN_COUNTS.items()
+)

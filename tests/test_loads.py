@@ -4,6 +4,7 @@ snapshot, and the full refresh reports what it loaded."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import json
 import tempfile
 
@@ -149,3 +150,14 @@ def test_refresh_stops_at_a_failing_history_load(spark, small_dir):
     assert store.snapshots("posting_history") == []
     assert len(store.snapshots("posting_current")) == 1  # only the seed
     assert store.read("posting_current").count() == read_table(spark, small_dir, "posting_current").count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_validation_report_matches_reference_sql(spark, data_root, folder):
+    from helpers import duck_rows, pin_as_of
+
+    base = os.path.join(data_root, folder)
+    got = loads.run_refresh_validation_report(spark, base, "2026-03-15")
+    columns, expected = duck_rows(base, pin_as_of(loads.REFRESH_VALIDATION_REPORT_SQL, "2026-03-15"))
+    assert got.columns == columns
+    assert multiset(rows_of(got)) == multiset(expected)

@@ -56,3 +56,13 @@ def test_views_follow_the_landing_tables(spark, small_dir):
         spark.table("bronze.posting_history"), spark.table("bronze.posting_current")
     ).clean.count()
     assert after == history_only < before
+
+
+def test_publication_matches_reference_sql(spark, small_dir):
+    from helpers import duck_rows
+    from hirelake.plans.views import VIEW_PUBLICATION_SQL
+
+    got = loads.run_view_publication(spark, small_dir)
+    columns, expected = duck_rows(small_dir, VIEW_PUBLICATION_SQL)
+    assert got.columns == columns
+    assert multiset(rows_of(got)) == multiset(expected)
