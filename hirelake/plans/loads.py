@@ -298,3 +298,20 @@ def _refresh_validation_sql() -> str:
 
 
 REFRESH_VALIDATION_REPORT_SQL = _refresh_validation_sql()
+
+
+def _consistency_sql() -> str:
+    ro = f"({reports.ROLES_OVERVIEW_SQL})"
+    checks = {
+        "overview_totals": f"(SELECT COALESCE(bool_and(total_roles = currently_open + closed_roles), TRUE) FROM {ro} a)",
+        "overview_sum": f"(SELECT COALESCE(SUM(total_roles), 0) FROM {ro} a) = (SELECT COUNT(*) FROM ({cleaning.CLEAN_POSTINGS_SQL}) b)",
+        "open_roles_sum": f"(SELECT COUNT(*) FROM ({reports.OPEN_ROLES_DETAIL_SQL}) a) = (SELECT COALESCE(SUM(currently_open), 0) FROM {ro} b)",
+        "fill_time_sum": f"(SELECT COALESCE(SUM(roles_closed), 0) FROM ({reports.TIME_TO_FILL_BY_DEPARTMENT_SQL}) a) "
+        f"= (SELECT COUNT(*) FROM ({silver.FILLING_TIME_DETAIL_SQL}) b)",
+        "closed_within_opened": f"(SELECT COUNT(*) FROM ({reports.MONTHLY_ACTIVITY_SQL}) a WHERE roles_closed > roles_opened) = 0",
+        "no_inverted_dates": f"(SELECT COUNT(*) FROM ({cleaning.CLEAN_POSTINGS_SQL}) a WHERE close_date < open_date) = 0",
+    }
+    return " UNION ALL ".join(f"SELECT '{name}' AS check_name, {expr} AS passed" for name, expr in checks.items())
+
+
+REPORT_CONSISTENCY_CHECKS_SQL = _consistency_sql()

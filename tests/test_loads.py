@@ -161,3 +161,12 @@ def test_validation_report_matches_reference_sql(spark, data_root, folder):
     columns, expected = duck_rows(base, pin_as_of(loads.REFRESH_VALIDATION_REPORT_SQL, "2026-03-15"))
     assert got.columns == columns
     assert multiset(rows_of(got)) == multiset(expected)
+
+
+def test_consistency_checks_match_reference_sql(spark, odd_dir):
+    from helpers import duck_rows, pin_as_of
+
+    got = loads.run_report_consistency_checks(spark, odd_dir, "2026-03-15")
+    columns, expected = duck_rows(odd_dir, pin_as_of(loads.REPORT_CONSISTENCY_CHECKS_SQL, "2026-03-15"))
+    assert got.columns == columns
+    assert multiset(rows_of(got)) == multiset(expected)
