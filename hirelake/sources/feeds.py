@@ -30,6 +30,9 @@ OUTCOME_JOBS = "jobs"
 SHAPE_FIELDS = ["departments", "offices"]
 
 _JSON_OBJECT_START = r"^[ \t\n\r]*\{"
+# a JSON object text also ends with its closing brace (Spark's parsers stop at
+# the end of the first value and would accept trailing text)
+_JSON_OBJECT_END = r"\}[ \t\n\r]*$"
 
 
 # ---------------------------------------------------------------------------
@@ -94,11 +97,11 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
         "fetched_at",
         "status_code",
         "body",
-        F.col("body").rlike(_JSON_OBJECT_START).alias("starts_object"),
+        (F.col("body").rlike(_JSON_OBJECT_START) & F.col("body").rlike(_JSON_OBJECT_END)).alias("object_shaped"),
         doc.alias("doc"),
     )
     flagged = F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull()
-    readable = F.col("starts_object") & F.when(flagged, F.try_parse_json(F.col("body")).isNotNull()).otherwise(
+    readable = F.col("object_shaped") & F.when(flagged, F.try_parse_json(F.col("body")).isNotNull()).otherwise(
         F.lit(True)
     )
     with_jobs = parsed.select(

@@ -90,6 +90,7 @@ def test_outcomes_and_snapshot(spark):
         (6, 2, T0, 200, "{}"),
         (7, 2, T0, 200, '{"jobs": null}'),
         (8, 2, T0, 200, "[1, 2]"),
+        (9, 2, T0, 200, '{"jobs": [{"id": 3}]} trailing text'),
     ]
     resp = responses(spark, rows)
     audit = {r.response_id: (r.outcome, r.job_count) for r in feeds.feed_response_audit(resp).collect()}
@@ -102,6 +103,7 @@ def test_outcomes_and_snapshot(spark):
         6: ("empty", 0),
         7: ("empty", 0),
         8: ("malformed", 0),
+        9: ("malformed", 0),
     }
     current = spark.createDataFrame(
         [(50, 1, "u", "stale", "d", "l", "Acme", None, None), (60, 2, "u", "kept", "d", "l", "Beta", None, None)],
@@ -111,7 +113,7 @@ def test_outcomes_and_snapshot(spark):
     got = sorted((r.job_id, r.title, r.company_name) for r in snapshot.collect())
     assert got == [(1, "new", "Acme"), (60, "kept", "Beta")]
     status = {r.board_id: (r.status, r.chosen_response_id, r.jobs_loaded, r.responses) for r in feeds.feed_board_status(resp, boards(spark)).collect()}
-    assert status == {1: ("loaded", 2, 1, 5), 2: ("skipped", None, 0, 3)}
+    assert status == {1: ("loaded", 2, 1, 5), 2: ("skipped", None, 0, 4)}
 
 
 def test_late_response_does_not_win(spark):
