@@ -38,7 +38,8 @@ def department_from_title(clean: DataFrame, departments=CANONICAL_DEPARTMENTS) -
     Titles seen with canonical departments take their most frequent one (ties
     to the alphabetically first); every other title is classified by a
     multinomial naive Bayes model over its words, trained on all labelled rows.
-    The result is deterministic for a given input.
+    The result is deterministic for a given input; with no labelled row at
+    all, every title gets the first canonical department.
     """
     labelled = clean.where(F.col("title").isNotNull() & F.col("department").isin(list(departments))).select(
         "title", "department"
@@ -52,9 +53,12 @@ def department_from_title(clean: DataFrame, departments=CANONICAL_DEPARTMENTS) -
             NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
         ]
     )
+    titles = clean.where(F.col("title").isNotNull()).select("title").distinct()
+    if training.limit(1).count() == 0:
+        # nothing to learn from: every title gets the first canonical department
+        return titles.select("title", F.lit(departments[0]).alias("predicted_department"))
     model = pipeline.fit(training)
 
-    titles = clean.where(F.col("title").isNotNull()).select("title").distinct()
     by_title = labelled.groupBy("title", "department").agg(F.count(F.lit(1)).alias("n"))
     best = Window.partitionBy("title").orderBy(F.desc("n"), F.asc("department"))
     majority = (

@@ -106,3 +106,12 @@ def test_fetch_lands_every_active_board_once(spark):
     assert landed.schema == FEED_RESPONSE_SCHEMA
     audit = {r.board_id: r.outcome for r in feeds.feed_response_audit(landed).collect()}
     assert audit == {1: "jobs", 2: "http_error"}
+
+
+def test_department_model_without_labels(spark):
+    from hirelake.schema import POSTING_SCHEMA
+
+    # made-up postings whose departments match no canonical rule
+    rows = [(1, 1, "u", "Clerk", "Finance", "Berlin", "Acme", None, None), (2, 2, "u", "Clerk", None, None, None, None, None)]
+    out = models.department_from_title(spark.createDataFrame(rows, POSTING_SCHEMA)).collect()
+    assert [(r.title, r.predicted_department) for r in out] == [("Clerk", CANONICAL_DEPARTMENTS[0])]
