@@ -33,18 +33,22 @@ def history_csv_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per export file: record count, missing and unknown columns, and load status."""
     return csv_exports.csv_file_audit(read_table(spark, base_dir, "history_csv_records"))
 
 
 def csv_rejected_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Id and date cells of accepted files that are present but cannot be coerced."""
     return csv_exports.rejected_values(read_table(spark, base_dir, "history_csv_records"))
 
 
 def feed_response_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each landed response classified as http_error, malformed, empty or jobs."""
     return feeds.feed_response_audit(read_table(spark, base_dir, "feed_responses")).drop("object_jobs")
 
 
 def feed_job_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posting rows of every job object in every readable board response."""
     return feeds.feed_job_flatten(read_table(spark, base_dir, "feed_responses"), read_table(spark, base_dir, "job_boards"))
 
 
@@ -71,14 +75,17 @@ def feed_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_board_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per board: loaded or skipped, chosen response, jobs loaded, responses and last fetch."""
     return feeds.feed_board_status(read_table(spark, base_dir, "feed_responses"), read_table(spark, base_dir, "job_boards"))
 
 
 def feed_job_lifespans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last listing time and listing count of each board job."""
     return feeds.feed_job_lifespans(feed_job_flatten(spark, base_dir))
 
 
 def feed_shape_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per board, how often departments and offices take each JSON shape."""
     return feeds.feed_shape_profile(read_table(spark, base_dir, "feed_responses"))
 
 
@@ -91,5 +98,6 @@ def board_feed_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_fetch_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per board and month: fetches by outcome and the share that carried jobs."""
     audit = feeds.feed_response_audit(read_table(spark, base_dir, "feed_responses"))
     return feeds.feed_fetch_health(audit, read_table(spark, base_dir, "job_boards"))

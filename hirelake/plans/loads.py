@@ -153,6 +153,7 @@ _REPORT_SCHEMA = StructType(
 
 
 def refresh_report_frame(spark: SparkSession, loads: list[LoadReport]) -> DataFrame:
+    """Load reports as rows of (table_name, rows_loaded, status)."""
     return spark.createDataFrame([(r.table_name, r.rows_loaded, r.status) for r in loads], _REPORT_SCHEMA)
 
 
@@ -271,11 +272,13 @@ def run_view_publication(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_refresh_validation_report(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Row counts of both landing tables and the checked reports in `base_dir`."""
     state_root(spark)
     return refresh_validation_report(SilverBase.read(spark, base_dir).materialized(), as_of)
 
 
 def run_report_consistency_checks(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Cross-report consistency checks over the landing tables in `base_dir`."""
     state_root(spark)
     return report_consistency_checks(SilverBase.read(spark, base_dir).materialized(), as_of)
 
