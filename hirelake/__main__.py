@@ -32,6 +32,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the named job and show or write its result."""
     parser = argparse.ArgumentParser(prog="hirelake", description="Run a job-posting report or load on Spark.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("input", nargs="?", help="folder holding <table>.parquet for each input table")

@@ -36,6 +36,7 @@ def issues_column() -> Column:
 
 
 def any_flag() -> Column:
+    """True when at least one of the twelve flag columns is true."""
     out = None
     for name, _ in QUALITY_FLAGS:
         out = F.col(name) if out is None else (out | F.col(name))

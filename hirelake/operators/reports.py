@@ -13,10 +13,12 @@ from hirelake.schema import UNKNOWN_DEPARTMENT, UNKNOWN_LOCATION, UNTITLED_ROLE
 
 
 def labelled_department() -> Column:
+    """The department, with NULL shown as 'Unknown Department'."""
     return F.coalesce(F.col("department"), F.lit(UNKNOWN_DEPARTMENT))
 
 
 def labelled_location() -> Column:
+    """The location, with NULL shown as 'Unknown Location'."""
     return F.coalesce(F.col("location"), F.lit(UNKNOWN_LOCATION))
 
 

@@ -145,6 +145,7 @@ def view_bodies() -> dict[tuple[str, str], str]:
 
 
 def view_name(layer: str, name: str) -> str:
+    """Temporary-view name of a published view: `<layer>_<name>`."""
     return f"{layer}_{name}"
 
 

@@ -149,4 +149,5 @@ def landing_quality_stream(records: DataFrame, store: SnapshotStore, name: str =
 
 
 def read_quality_totals(store: SnapshotStore, name: str = "landing_quality") -> DataFrame:
+    """The per-landing-day quality totals kept by `landing_quality_stream`."""
     return store.read(f"{name}_totals").select("landed_day", "files", "data_records", "rejected_files", "rejected_values")
