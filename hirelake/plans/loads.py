@@ -51,15 +51,30 @@ def ensure_layers(spark: SparkSession) -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
 
 
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make catalog table `name` read the Parquet data at `path`.
+
+    An existing external table is repointed (its old files stay where they
+    are); a missing one is created as an external table.  A managed table of
+    that name is left alone and reported, since replacing it would delete data.
+    """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {kind} table; expected an external landing table")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet", schema=POSTING_SCHEMA)
+
+
 def register_landing(spark: SparkSession, store: SnapshotStore) -> None:
     """Point bronze.posting_history / bronze.posting_current at their newest snapshots."""
     ensure_layers(spark)
     for table in LANDING_TABLES:
         path = store.latest(table)
-        if path is None:
-            continue
-        spark.sql(f"DROP TABLE IF EXISTS bronze.{table}")
-        spark.catalog.createTable(f"bronze.{table}", path=path, source="parquet", schema=POSTING_SCHEMA)
+        if path is not None:
+            point_table(spark, f"bronze.{table}", path)
 
 
 def load_history(spark: SparkSession, records: DataFrame, store: SnapshotStore) -> LoadReport:
@@ -115,10 +130,7 @@ def register_input_tables(spark: SparkSession, base_dir: str) -> None:
     tables stored in `base_dir`."""
     ensure_layers(spark)
     for table in LANDING_TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS bronze.{table}")
-        spark.catalog.createTable(
-            f"bronze.{table}", path=table_path(base_dir, table), source="parquet", schema=POSTING_SCHEMA
-        )
+        point_table(spark, f"bronze.{table}", table_path(base_dir, table))
 
 
 def full_refresh(

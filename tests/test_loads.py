@@ -170,3 +170,13 @@ def test_consistency_checks_match_reference_sql(spark, odd_dir):
     columns, expected = duck_rows(odd_dir, pin_as_of(loads.REPORT_CONSISTENCY_CHECKS_SQL, "2026-03-15"))
     assert got.columns == columns
     assert multiset(rows_of(got)) == multiset(expected)
+
+
+def test_managed_tables_are_never_replaced(spark, small_dir):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS scratch_layer")
+    spark.sql("DROP TABLE IF EXISTS scratch_layer.kept")
+    spark.sql("CREATE TABLE scratch_layer.kept (v INT) USING parquet")
+    spark.sql("INSERT INTO scratch_layer.kept VALUES (1)")
+    with pytest.raises(ValueError):
+        loads.point_table(spark, "scratch_layer.kept", os.path.join(small_dir, "posting_history.parquet"))
+    assert spark.table("scratch_layer.kept").count() == 1

@@ -49,8 +49,7 @@ def test_views_follow_the_landing_tables(spark, small_dir):
     before = spark.table("silver_clean_postings").count()
     empty = os.path.join(tempfile.mkdtemp(prefix="hirelake-test-empty-"), "posting_current")
     spark.createDataFrame([], POSTING_SCHEMA).write.parquet(empty)
-    spark.sql("DROP TABLE IF EXISTS bronze.posting_current")
-    spark.catalog.createTable("bronze.posting_current", path=empty, source="parquet", schema=POSTING_SCHEMA)
+    loads.point_table(spark, "bronze.posting_current", empty)
     after = spark.table("silver_clean_postings").count()
     history_only = jobs.SilverBase.from_frames(
         spark.table("bronze.posting_history"), spark.table("bronze.posting_current")
