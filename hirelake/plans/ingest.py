@@ -101,3 +101,10 @@ def feed_fetch_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per board and month: fetches by outcome and the share that carried jobs."""
     audit = feeds.feed_response_audit(read_table(spark, base_dir, "feed_responses"))
     return feeds.feed_fetch_health(audit, read_table(spark, base_dir, "job_boards"))
+
+
+def board_snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job ids added, removed and kept between consecutive readable responses of each board."""
+    responses = read_table(spark, base_dir, "feed_responses")
+    boards = read_table(spark, base_dir, "job_boards")
+    return feeds.board_snapshot_changes(feeds.feed_response_audit(responses), feeds.feed_job_flatten(responses, boards))

@@ -14,7 +14,7 @@ report needs first, and the copies are dropped on (response_id, position).
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.coerce import iso_calendar_date, lenient_long
@@ -412,3 +412,41 @@ def feed_fetch_health(audit: DataFrame, boards: DataFrame) -> DataFrame:
         "with_jobs",
         F.round(F.col("with_jobs") / F.col("fetches"), 4).alias("jobs_share"),
     )
+
+
+def board_snapshot_changes(audit: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Listing churn between consecutive readable responses of each board.
+
+    Responses with jobs are ordered per board by (fetched_at, response_id);
+    each one after the first is compared with the one before it: how many
+    distinct job ids it added, removed and kept.  The ordering window runs
+    over one small row per response; job sets are compared with joins keyed
+    by (response_id, job_id), so a board with many or long responses is not
+    gathered into one task.
+    """
+    order = Window.partitionBy("board_id").orderBy("fetched_at", "response_id")
+    pairs = (
+        audit.where(F.col("outcome") == OUTCOME_JOBS)
+        .select("board_id", "response_id", "fetched_at", F.lag("response_id").over(order).alias("previous_response_id"))
+        .where(F.col("previous_response_id").isNotNull())
+    )
+    listed = jobs.where(F.col("job_id").isNotNull()).select("response_id", "job_id").distinct()
+    current = pairs.join(listed, "response_id").select("board_id", "response_id", "previous_response_id", "job_id")
+    before = pairs.join(
+        listed.withColumnRenamed("response_id", "previous_response_id"), "previous_response_id"
+    ).select("board_id", "response_id", "previous_response_id", "job_id")
+    keys = ["board_id", "response_id", "previous_response_id", "job_id"]
+    both = current.withColumn("now", F.lit(True)).join(before.withColumn("then", F.lit(True)), keys, "full")
+    counts = both.groupBy("board_id", "response_id", "previous_response_id").agg(
+        F.count_if(F.col("now").isNotNull() & F.col("then").isNull()).alias("jobs_added"),
+        F.count_if(F.col("now").isNull() & F.col("then").isNotNull()).alias("jobs_removed"),
+        F.count_if(F.col("now").isNotNull() & F.col("then").isNotNull()).alias("jobs_kept"),
+    )
+    # pairs whose responses list no job ids at all still get a row of zeros
+    return pairs.join(counts, ["board_id", "response_id", "previous_response_id"], "left").select(
+        "board_id",
+        "response_id",
+        "previous_response_id",
+        "fetched_at",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("jobs_added", "jobs_removed", "jobs_kept")],
+    )

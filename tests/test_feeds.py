@@ -236,3 +236,37 @@ def test_lifespans_and_shapes_match_python_reader(spark, data_root, folder):
     assert got == {k: (f, l, len(ids)) for k, (f, l, ids) in spans.items()}
     shapes = {(r.board_id, r.field, r.shape): r.jobs for r in feeds.feed_shape_profile(responses).collect()}
     assert shapes == plain_feeds.shape_profile(raw)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_snapshot_changes_match_python_reader(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    raw = con.execute(
+        f"SELECT response_id, board_id, fetched_at::TIMESTAMP, status_code, body FROM read_parquet('{base}/feed_responses.parquet')"
+    ).fetchall()
+    companies = dict(con.execute(f"SELECT board_id, company_name FROM read_parquet('{base}/job_boards.parquet')").fetchall())
+    seen, readable = set(), {}
+    for rid, board, fetched, status, body in raw:
+        if rid in seen:
+            continue
+        seen.add(rid)
+        if plain_feeds.outcome(status, body)[0] == "jobs":
+            readable.setdefault(board, []).append((fetched, rid))
+    ids = {}
+    for row in plain_feeds.flatten(raw, companies):
+        if row[3] is not None:
+            ids.setdefault(row[0], set()).add(row[3])
+    expected = {}
+    for board, items in readable.items():
+        items.sort()
+        for (_, prev), (_, cur) in zip(items, items[1:]):
+            now, then = ids.get(cur, set()), ids.get(prev, set())
+            expected[cur] = (board, prev, len(now - then), len(then - now), len(now & then))
+    responses = read_table(spark, base, "feed_responses")
+    audit = feeds.feed_response_audit(responses)
+    got = feeds.board_snapshot_changes(audit, feeds.feed_job_flatten(responses, read_table(spark, base, "job_boards")))
+    assert {
+        r.response_id: (r.board_id, r.previous_response_id, r.jobs_added, r.jobs_removed, r.jobs_kept) for r in got.collect()
+    } == expected
