@@ -17,6 +17,7 @@ def spark():
     from pyspark.sql import SparkSession
 
     checkpoints = tempfile.mkdtemp(prefix="hirelake-test-checkpoints-")
+    warehouse = tempfile.mkdtemp(prefix="hirelake-test-warehouse-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("hirelake-tests")
@@ -24,6 +25,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", warehouse)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -173,10 +173,12 @@ def test_consistency_checks_match_reference_sql(spark, odd_dir):
 
 
 def test_managed_tables_are_never_replaced(spark, small_dir):
+    import uuid
+
+    name = f"scratch_layer.kept_{uuid.uuid4().hex[:8]}"
     spark.sql("CREATE NAMESPACE IF NOT EXISTS scratch_layer")
-    spark.sql("DROP TABLE IF EXISTS scratch_layer.kept")
-    spark.sql("CREATE TABLE scratch_layer.kept (v INT) USING parquet")
-    spark.sql("INSERT INTO scratch_layer.kept VALUES (1)")
+    spark.sql(f"CREATE TABLE {name} (v INT) USING parquet")
+    spark.sql(f"INSERT INTO {name} VALUES (1)")
     with pytest.raises(ValueError):
-        loads.point_table(spark, "scratch_layer.kept", os.path.join(small_dir, "posting_history.parquet"))
-    assert spark.table("scratch_layer.kept").count() == 1
+        loads.point_table(spark, name, os.path.join(small_dir, "posting_history.parquet"))
+    assert spark.table(name).count() == 1
