@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.store import with_positions
+from hirelake.llm.store import save, with_positions
 from hirelake.llm.tokens import encoder
 
 Pattern = tuple[int, ...]
@@ -143,6 +143,13 @@ def pack_documents(
     One row per piece: where it comes from (doc_id, start, length, doc_tokens),
     a checksum of its ids and where it goes (sequence_id, offset).  A null or
     empty text is a piece of the end id alone; repeated rows are packed as
-    often as they occur; an empty table gives no rows.
+    often as they occur; an empty table gives no rows.  `keep_ids` adds the ids
+    themselves.
     """
-    return pack(token_pieces(docs, tokenizer, capacity, end_id, keep_ids), capacity)
+    pieces = token_pieces(docs, tokenizer, capacity, end_id, keep_ids)
+    if not keep_ids:
+        return pack(pieces, capacity)
+    # ids are long, so they stay out of the sort and join their places at the end
+    pieces = save(pieces.withColumn("_piece", F.monotonically_increasing_id()), "token_pieces")
+    placed = save(pack(pieces.drop("ids"), capacity), "places")
+    return placed.join(pieces.select("_piece", "ids"), "_piece").drop("_piece")

@@ -31,6 +31,7 @@ def with_positions(df: DataFrame, order: list, name: str, column: str = "positio
     in one partition.
     """
     local = F.monotonically_increasing_id()
+    df = save(df, f"{name}_unsorted")  # finding the ranges reads the rows once more
     rows = save(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_local", local), name)
     part = F.shiftright("_local", 33).alias("_part")
     # one row per partition of the sort, so the unpartitioned window and the broadcast stay small

@@ -11,8 +11,7 @@ _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _CROWDED_SPACE = re.compile(r" \s|\s |^ | $")
 _MAX_CACHED_CHARS = 40
 # Entries kept per worker, about 200 bytes each; dropping them costs time only.
-_MAX_PARTS = 800_000
-_MAX_WORDS = 1_200_000
+_MAX_CACHE = 1_500_000
 
 _encoders: dict[str, TextEncoder] = {}
 
@@ -52,29 +51,24 @@ class TextEncoder(dict):
         # tokenizers that keep white space attach the space before a word to it
         self.space = " " if self.tokenizer.encode(" ", add_special_tokens=False).ids else ""
         self.table = _byte_characters()
-        self.words: dict[str, bytes] = {}
+        self.marks = {m: self._letters(m) for m in ".,"}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """Ids of one run of letters (with its space), straight from the model."""
-        ids = self.words.get(word)
-        if ids is None:
-            if self.space:
-                plain = word
-            else:
-                plain = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
-            mapped = plain.encode().decode("latin-1").translate(self.table)
-            ids = array("I", [t.id for t in self.model.tokenize(mapped)]).tobytes()
-            self.words[word] = ids
-        return ids
+    def _letters(self, word: str) -> bytes:
+        """Ids of one run of letters (with its space), or of one mark, straight from the model."""
+        plain = word
+        if not self.space:
+            plain = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+        mapped = plain.encode().decode("latin-1").translate(self.table)
+        return array("I", [t.id for t in self.model.tokenize(mapped)]).tobytes()
 
     def __missing__(self, part: str) -> bytes:
         if part.isalpha():
-            ids = self._word(self.space + part)
-        elif part[-1:] in (".", ",") and part[:-1].isalpha():
-            ids = self._word(self.space + part[:-1]) + self._word(part[-1])
+            ids = self._letters(self.space + part)
+        elif part[-1:] in self.marks and part[:-1].isalpha():
+            ids = self[part[:-1]] + self.marks[part[-1]]
         else:
             ids = self._whole(self.space + part)
         if len(part) <= _MAX_CACHED_CHARS:
@@ -85,9 +79,7 @@ class TextEncoder(dict):
         """All ids of the text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
-        if len(self) > _MAX_PARTS:
+        if len(self) > _MAX_CACHE:
             self.clear()
-        if len(self.words) > _MAX_WORDS:
-            self.words.clear()
         parts = _LONE_SPACE.split(text) if _CROWDED_SPACE.search(text) else text.split(" ")
         return self._whole(parts[0]) + b"".join(map(self.__getitem__, parts[1:]))
