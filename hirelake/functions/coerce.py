@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from hirelake.schema import MISSING_VALUE_TOKENS
 
 # sign, integer digits, fraction digits, exponent
-_DECIMAL = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
-_PLAIN_INT = r"^[+-]?[0-9]{1,18}$"
+_DECIMAL = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
+_PLAIN_INT = r"^[+-]?[0-9]{1,18}\z"
 _MAX_LONG_DIGITS = 19
 
 # an optional time of day and UTC offset after an ISO date; only the date counts
@@ -25,9 +25,9 @@ _TIME = (
     r"(?:[T ](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?"
     r"\s?(?:Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)?)?"
 )
-ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + "$"
-MONTH_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-YEAR_FIRST_PATTERN = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
+ISO_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + r"\z"
+MONTH_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+YEAR_FIRST_PATTERN = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
 
 
 def lenient_long(text: Column) -> Column:
@@ -46,7 +46,9 @@ def lenient_long(text: Column) -> Column:
     digits = F.concat(int_part, frac_part)
     n_digits = F.length(digits)
     significant = F.regexp_replace(digits, "^0+", "")
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
+    # beyond a million digits either way the outcome no longer changes
+    bounded = F.least(F.greatest(exp_text.try_cast("int"), F.lit(-1_000_000)), F.lit(1_000_000))
+    exponent = F.when(exp_text == "", F.lit(0)).when(exp_text.try_cast("int").isNotNull(), bounded)
     # digits right of the decimal point once the exponent is applied
     scale = F.length(frac_part) - exponent
     null_long = F.lit(None).cast("long")
@@ -58,7 +60,7 @@ def lenient_long(text: Column) -> Column:
     head = digits.substr(F.lit(1), n_digits - scale)
     tail = digits.substr(n_digits - scale + 1, scale)
     narrowed = F.when(
-        (scale < n_digits) & tail.rlike("^0*$")
+        (scale < n_digits) & tail.rlike(r"^0*\z")
         & (F.length(F.regexp_replace(head, "^0+", "")) <= _MAX_LONG_DIGITS),
         F.concat(sign, head).try_cast("long"),
     ).otherwise(null_long)

@@ -19,8 +19,9 @@ from hirelake.functions.coerce import is_missing_token, lenient_date, lenient_lo
 from hirelake.schema import DATE_COLUMNS, ID_COLUMNS, MISSING_VALUE_TOKENS, POSTING_COLUMNS
 
 # one field, starting at the record start or right after a comma: a
-# double-quoted run ("" escapes a quote) or any run without commas
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# double-quoted run ("" escapes a quote) or any run without commas; possessive,
+# so a field of any length needs no stack
+_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 STATUS_LOADED = "loaded"
 STATUS_EMPTY = "empty"
@@ -190,7 +191,7 @@ def rejected_values(records: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TO
 
 # one CSV record: quoted runs (which may hold newlines) and other characters up
 # to the end of the line; blank lines hold no record
-_RECORD = r'(?:"(?:[^"]|"")*"|[^"\r\n])+'
+_RECORD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++)++'
 
 
 def records_from_files(spark, path: str) -> DataFrame:

@@ -100,8 +100,14 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
         (F.col("body").rlike(_JSON_OBJECT_START) & F.col("body").rlike(_JSON_OBJECT_END)).alias("object_shaped"),
         doc.alias("doc"),
     )
+    # one strict JSON value and nothing after it; the lenient parse above would take its first part
+    strict = F.from_json(
+        F.concat(F.lit("["), F.col("body"), F.lit("]")),
+        "array<string>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
     flagged = F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull()
-    readable = F.col("object_shaped") & F.when(flagged, F.try_parse_json(F.col("body")).isNotNull()).otherwise(
+    readable = F.col("object_shaped") & (F.size(strict) == 1) & F.when(flagged, F.try_parse_json(F.col("body")).isNotNull()).otherwise(
         F.lit(True)
     )
     with_jobs = parsed.select(
