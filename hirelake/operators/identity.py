@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.cleaning import SILVER_CTES_SQL
+from hirelake.operators.components import connected_components
 from hirelake.schema import POSTING_COLUMNS
-from hirelake.session import state_root
 
 
 def feed_history_diff(history: DataFrame, current: DataFrame) -> DataFrame:
@@ -56,50 +56,21 @@ def frequently_reopened_jobs(clean: DataFrame, min_openings: int = 3) -> DataFra
     return per_job.where(F.col("openings") >= min_openings)
 
 
-def job_identity_components(clean: DataFrame, max_iterations: int = 64) -> DataFrame:
+def job_identity_components(clean: DataFrame) -> DataFrame:
     """Connected components of job ids linked through shared requisition ids.
 
-    Min-label propagation over the distinct (job_id, internal_job_id) edges:
-    each round a requisition takes the smallest label of its jobs and each job
-    the smallest label of its requisitions, then labels jump to their label's
-    label (pointer jumping), which roughly halves long chains every round.
-    Each round's labels are checkpointed to the shared checkpoint folder so
-    lineage stays short and a lost executor recomputes one round only.  The
-    loop ends when a round changes no label.
+    Each job id is linked to the smallest one of its requisition, so a
+    requisition with many jobs adds as many links; rounds grow with the
+    logarithm of the longest chain.
     """
-    state_root(clean.sparkSession)
     jobs = clean.where(F.col("job_id").isNotNull()).select("job_id").distinct()
-    edges = (
-        clean.where(F.col("job_id").isNotNull() & F.col("internal_job_id").isNotNull())
-        .select("job_id", "internal_job_id")
-        .distinct()
-        .checkpoint()
+    edges = clean.where(F.col("job_id").isNotNull() & F.col("internal_job_id").isNotNull())
+    edges = edges.select("job_id", "internal_job_id").distinct()
+    smallest = edges.groupBy("internal_job_id").agg(F.min("job_id").alias("first_job"))
+    components = connected_components(edges.join(smallest, "internal_job_id").select("job_id", "first_job"))
+    labels = jobs.join(components.withColumnRenamed("node", "job_id"), "job_id", "left").select(
+        "job_id", F.coalesce("component", "job_id").alias("label")
     )
-    labels = jobs.select("job_id", F.col("job_id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        by_requisition = edges.join(labels, "job_id").groupBy("internal_job_id").agg(F.min("label").alias("req_label"))
-        offered = edges.join(by_requisition, "internal_job_id").groupBy("job_id").agg(F.min("req_label").alias("offer"))
-        stepped = labels.join(offered, "job_id", "left").select(
-            "job_id", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        target = stepped.select(F.col("job_id").alias("target"), F.col("label").alias("target_label"))
-        jumped = (
-            stepped.join(target, stepped["label"] == target["target"], "left")
-            .select("job_id", F.least("label", F.coalesce("target_label", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "job_id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_jobs"))
     return labels.join(sizes, "label").select("job_id", F.col("label").alias("component_id"), "component_jobs")
 
