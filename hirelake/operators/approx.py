@@ -1,39 +1,43 @@
 """Approximate distinct counts and quantiles for very large histories.
 
-HyperLogLog++ sketches (`approx_count_distinct`) merge map-side, so a group of
+HyperLogLog sketches merge map-side, so a group of
 any size costs one small sketch per task instead of a shuffle of its distinct
 ids; percentiles use Spark's mergeable quantile summaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import month_start
 from hirelake.operators.reports import labelled_department
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps almost
-# every estimate within 5% (five standard errors) of the exact count.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches (logarithm): 14 keeps the standard error
+# under 1%, and small groups are counted exactly.
+SKETCH_SIZE = 14
 # Quantile accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def monthly_activity_approx(filled: DataFrame, rsd: float = DISTINCT_RSD, sort: bool = True) -> DataFrame:
+def _distinct(column: Column | str, size: int) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, size)), F.lit(0)).cast("long")
+
+
+def monthly_activity_approx(filled: DataFrame, size: int = SKETCH_SIZE, sort: bool = True) -> DataFrame:
     """Estimated distinct jobs opened and closed per month of the filled open date."""
     out = filled.groupBy(month_start(F.col("open_date_filled")).alias("month_start")).agg(
-        F.approx_count_distinct("job_id", rsd).alias("roles_opened"),
-        F.approx_count_distinct(F.when(F.col("close_date").isNotNull(), F.col("job_id")), rsd).alias("roles_closed"),
+        _distinct("job_id", size).alias("roles_opened"),
+        _distinct(F.when(F.col("close_date").isNotNull(), F.col("job_id")), size).alias("roles_closed"),
     )
     return out.orderBy(F.desc("month_start")) if sort else out
 
 
-def openings_by_group_approx(filled: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def openings_by_group_approx(filled: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated distinct jobs opened per month, department and location."""
     return filled.groupBy(
         month_start(F.col("open_date_filled")).alias("month_start"), "department", "location"
-    ).agg(F.approx_count_distinct("job_id", rsd).alias("jobs_opened"))
+    ).agg(_distinct("job_id", size).alias("jobs_opened"))
 
 
 def time_to_fill_quantiles_approx(detail: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
