@@ -60,4 +60,4 @@ def take_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     found = keyed.join(times.where("_times > 0"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_key") == F.col("_key")))
     # copies are made after the join, so they are never shuffled
     copied = found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return copied.select(*(docs[c] for c in docs.columns))
+    return copied.select(*(f"`{c}`" for c in docs.columns))
