@@ -104,7 +104,9 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
     rows += [(100 + i, words(rng, 150)) for i in range(20)] + [(200, None), (201, ""), (202, shared[:100])]
     got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in got} == set(range(20))
-    assert all(r.kept == (r.doc_id == 0) and r.keep_id == 0 for r in got)
+    # the first document keeps all of it, and every other one has a copy to remove
+    assert all(r.kept for r in got if r.doc_id == 0)
+    assert {r.doc_id for r in got if not r.kept} == set(range(1, 20))
     texts = dict(rows)
     for r in got:  # at a similarity of 0.8, up to three words at either end may be others
         found = texts[r.doc_id].split()[r.start : r.start + r.n_words]
