@@ -9,17 +9,15 @@ passes over the data however large it is.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.cleaning import backfill_open_date
+from hirelake.operators.sizing import broadcast_if_bounded
 from hirelake.schema import CANONICAL_DEPARTMENTS
 from hirelake.session import state_root
 
@@ -106,9 +104,8 @@ class FillTimeModel:
         """`rows` plus `predicted_days_to_fill` (never below 0); unseen levels add 0."""
         out = _factor_columns(rows).withColumn("_pred", F.lit(self.mean))
         for factor in FILL_TIME_FACTORS:
-            key = f"f_{factor}"
             effect = self.effects[factor].withColumnRenamed("effect", "_effect")
-            out = out.join(effect, key, "left").withColumn(
+            out = out.join(effect, f"f_{factor}", "left").withColumn(
                 "_pred", F.col("_pred") + F.coalesce(F.col("_effect"), F.lit(0.0))
             ).drop("_effect")
         return out.select(*rows.columns, F.greatest(F.col("_pred"), F.lit(0.0)).alias("predicted_days_to_fill"))
@@ -118,24 +115,28 @@ def fit_time_to_fill(closed: DataFrame, prior_rows: float = PRIOR_ROWS) -> FillT
     """Fit the additive model by one backfitting pass: each factor's levels take
     the shrunken mean of what the earlier factors left unexplained.
 
-    One aggregation and one join per factor; the effect tables have one row
-    per level and the overall mean is a single number, so nothing grows on the
-    driver with the data.
+    The postings are read once and summed up per combination of factors, so a
+    department or company with a large share of all rows is combined before
+    any shuffle.  Effect tables have one row per level; those of a checked
+    size are broadcast.
     """
     state_root(closed.sparkSession)
-    rows = _factor_columns(closed).select(
-        *[f"f_{f}" for f in FILL_TIME_FACTORS], F.col("days_to_fill").cast("double").alias("y")
+    keys = [f"f_{f}" for f in FILL_TIME_FACTORS]
+    cells = (
+        _factor_columns(closed)
+        .groupBy(*keys)
+        .agg(F.sum("days_to_fill").cast("double").alias("total"), F.count("days_to_fill").alias("n"))
+        .checkpoint()
     )
-    mean = rows.agg(F.avg("y")).first()[0] or 0.0
-    residual = rows.withColumn("r", F.col("y") - F.lit(mean))
+    mean = cells.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
+    # `total` becomes the sum of what is left to explain
+    residual = cells.withColumn("total", F.col("total") - F.col("n") * F.lit(mean))
     effects: dict[str, DataFrame] = {}
-    for factor in FILL_TIME_FACTORS:
-        key = f"f_{factor}"
-        effect = residual.groupBy(key).agg(
-            (F.sum("r") / (F.count(F.lit(1)) + F.lit(prior_rows))).alias("effect")
-        ).checkpoint()
-        effects[factor] = effect
-        residual = residual.join(effect, key).withColumn("r", F.col("r") - F.col("effect")).drop("effect")
+    for key, factor in zip(keys, FILL_TIME_FACTORS, strict=True):
+        effect = residual.groupBy(key).agg((F.sum("total") / (F.sum("n") + F.lit(prior_rows))).alias("effect")).checkpoint()
+        effects[factor] = broadcast_if_bounded(effect, effect.count())
+        residual = residual.join(effects[factor], key).withColumn("total", F.col("total") - F.col("n") * F.col("effect"))
+        residual = residual.drop("effect")
     return FillTimeModel(float(mean), effects)
 
 
@@ -151,30 +152,14 @@ def closed_postings(clean: DataFrame) -> DataFrame:
     ).withColumn("days_to_fill", F.datediff("close_date", "open_date"))
 
 
-def time_to_fill_forecast(
-    clean: DataFrame,
-    as_of: _dt.date | str | Column | None = None,
-    siblings: DataFrame | None = None,
-) -> DataFrame:
-    """Expected days to fill and close date for every never-closed posting.
+def time_to_fill_forecast(clean: DataFrame, archive: DataFrame) -> DataFrame:
+    """Expected days to fill and close date for every never-closed posting of `clean`.
 
-    Trained on postings that closed; applied to postings without a close
-    date, whose open date is backfilled as in the open-roles report.
+    Learns from the closed postings of `archive` (clean rows, too).  A posting
+    without an open date gets its expected days but no close date; with no
+    closed posting to learn from, every forecast is 0 days.
     """
-    model = fit_time_to_fill(closed_postings(clean))
-    open_rows = backfill_open_date(
-        clean.where(F.col("close_date").isNull()),
-        as_of,
-        None if siblings is None else siblings.where(F.col("close_date").isNull()),
-    ).select("job_id", "title", "department", "location", "company_name", F.col("open_date_filled").alias("open_date"))
-    scored = predict_days_to_fill(model, open_rows)
-    return scored.select(
-        "job_id",
-        "title",
-        "department",
-        "location",
-        "company_name",
-        "open_date",
-        F.round("predicted_days_to_fill", 1).alias("predicted_days_to_fill"),
-        F.date_add("open_date", F.round("predicted_days_to_fill").cast("int")).alias("predicted_close_date"),
-    )
+    model = fit_time_to_fill(closed_postings(archive))
+    scored = predict_days_to_fill(model, clean.where(F.col("close_date").isNull()).drop("close_date"))
+    days = F.round("predicted_days_to_fill").cast("int")
+    return scored.withColumn("predicted_close_date", F.date_add("open_date", days))

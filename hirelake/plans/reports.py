@@ -12,8 +12,11 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hirelake.operators import approx, identity, models, quality, reports, silver, similarity, timeseries
+from hirelake.operators.cleaning import clean_postings as clean_rows
+from hirelake.operators.cleaning import normalize_rows
 from hirelake.plans.silver import SilverBase
 from hirelake.session import state_root
+from hirelake.sources.landing import read_table
 
 AsOf = _dt.date | str | Column | None
 
@@ -234,11 +237,10 @@ def department_from_title_model(spark: SparkSession, base_dir: str) -> DataFrame
     return models.department_from_title(SilverBase.read(spark, base_dir).clean)
 
 
-def time_to_fill_model(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Expected days to fill and close date for every never-closed posting."""
-    state_root(spark)
-    base = SilverBase.read(spark, base_dir)
-    return models.time_to_fill_forecast(base.clean, as_of, base.normalized)
+def time_to_fill_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected days to fill and close date for every never-closed posting, learned from the archive of closed ones."""
+    archive = clean_rows(normalize_rows(read_table(spark, base_dir, "posting_archive")))
+    return models.time_to_fill_forecast(SilverBase.read(spark, base_dir).clean, archive)
 
 
 def requisition_time_to_fill(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -77,6 +77,7 @@ JOB_BOARD_SCHEMA = StructType(
 TABLE_SCHEMAS = {
     "posting_history": POSTING_SCHEMA,
     "posting_current": POSTING_SCHEMA,
+    "posting_archive": POSTING_SCHEMA,
     "feed_responses": FEED_RESPONSE_SCHEMA,
     "history_csv_records": CSV_RECORD_SCHEMA,
     "job_boards": JOB_BOARD_SCHEMA,

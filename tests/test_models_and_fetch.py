@@ -7,12 +7,17 @@ import os
 import tempfile
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from helpers import multiset, rows_of
 from hirelake.operators import models
+from hirelake.operators.cleaning import clean_postings, normalize_rows
+from hirelake.plans import reports
 from hirelake.plans.silver import SilverBase
 from hirelake.schema import CANONICAL_DEPARTMENTS, FEED_RESPONSE_SCHEMA, JOB_BOARD_SCHEMA
 from hirelake.sources import feeds, fetch
+from hirelake.sources.landing import read_table
 
 
 def test_department_model_agrees_with_majorities(spark, data_root):
@@ -76,12 +81,31 @@ def test_time_to_fill_model_learns_a_department_effect(spark):
     assert errors.mae < 0.3 * errors.mean_mae
 
 
-def test_time_to_fill_model_does_not_overfit_held_out_rows(spark, data_root):
-    clean = SilverBase.read(spark, os.path.join(data_root, "sf0.01")).clean
-    closed = models.closed_postings(clean).withColumn("fold", F.abs(F.xxhash64("job_id", "title", "open_date")) % 5)
+def test_time_to_fill_model_beats_the_mean_on_held_out_rows(spark, data_root):
+    archive = read_table(spark, os.path.join(data_root, "sf0.01"), "posting_archive")
+    closed = models.closed_postings(clean_postings(normalize_rows(archive)))
+    closed = closed.withColumn("fold", F.abs(F.xxhash64("job_id", "title", "open_date")) % 10)
     train, test = closed.where(F.col("fold") != 0).drop("fold"), closed.where(F.col("fold") == 0).drop("fold")
     errors = _held_out_errors(train, test)
-    assert errors.rmse <= 1.02 * errors.mean_rmse
+    assert errors.rmse**2 <= 0.8 * errors.mean_rmse**2
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_open_posting_gets_a_forecast(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    rows = reports.time_to_fill_model(spark, base).collect()
+    clean = SilverBase.read(spark, base).clean.where("close_date is null").drop("close_date")
+    assert multiset(tuple(r)[:8] for r in rows) == multiset(rows_of(clean))
+    assert all(r.predicted_days_to_fill >= 0 for r in rows)
+    assert all((r.predicted_close_date is None) == (r.open_date is None) for r in rows)
+    close = [r.open_date + dt.timedelta(days=int(r.predicted_days_to_fill + 0.5)) for r in rows if r.open_date]
+    assert close == [r.predicted_close_date for r in rows if r.open_date]
+
+
+def test_forecast_without_anything_to_learn_from(spark, small_dir):
+    clean = SilverBase.read(spark, small_dir).clean
+    out = models.time_to_fill_forecast(clean, clean.limit(0))
+    assert {r[0] for r in out.select("predicted_days_to_fill").distinct().collect()} == {0.0}
 
 
 def test_fetch_lands_every_active_board_once(spark):
