@@ -11,12 +11,12 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from hirelake.operators import approx, identity, models, quality, reports, silver, similarity, timeseries
+from hirelake.operators import approx, identity, jobs, models, quality, reports, silver, similarity, timeseries
 from hirelake.operators.cleaning import clean_postings as clean_rows
 from hirelake.operators.cleaning import normalize_rows
 from hirelake.plans.silver import SilverBase
 from hirelake.session import state_root
-from hirelake.sources.landing import read_table
+from hirelake.sources.landing import read_landing, read_table
 
 AsOf = _dt.date | str | Column | None
 
@@ -249,3 +249,13 @@ def requisition_time_to_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     base = SilverBase.read(spark, base_dir)
     components = identity.job_identity_components(base.normalized)
     return identity.requisition_time_to_fill(base.clean, components)
+
+
+def job_master_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per job across history and live feed, open when either says so."""
+    return jobs.job_master_records(*read_landing(spark, base_dir))
+
+
+def time_to_fill_survival(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Share of roles still open after each number of days per department, roles still open included."""
+    return jobs.time_to_fill_survival(SilverBase.read(spark, base_dir).clean, as_of)

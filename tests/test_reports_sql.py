@@ -9,6 +9,7 @@ import pytest
 
 from helpers import duck_rows, multiset, pin_as_of, rows_of
 from hirelake.operators import cleaning, identity, quality, reports, silver, similarity, timeseries
+from hirelake.operators import jobs as job_reports
 from hirelake.plans import reports as jobs
 
 AS_OF = "2026-03-15"
@@ -49,6 +50,8 @@ CASES = {
     "frequently_reopened_jobs": (jobs.frequently_reopened_jobs, identity.FREQUENTLY_REOPENED_JOBS_SQL, False),
     "repost_candidates": (jobs.repost_candidates, identity.REPOST_CANDIDATES_SQL, False),
     "open_roles_daily_series": (jobs.open_roles_daily_series, timeseries.OPEN_ROLES_DAILY_SERIES_SQL, False),
+    "job_master_records": (jobs.job_master_records, job_reports.JOB_MASTER_RECORDS_SQL, False),
+    "time_to_fill_survival": (jobs.time_to_fill_survival, job_reports.TIME_TO_FILL_SURVIVAL_SQL, True),
     "title_near_duplicates": (jobs.title_near_duplicates, similarity.TITLE_NEAR_DUPLICATES_SQL, False),
 }
 
