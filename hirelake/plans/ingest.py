@@ -108,3 +108,9 @@ def board_snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     responses = read_table(spark, base_dir, "feed_responses")
     boards = read_table(spark, base_dir, "job_boards")
     return feeds.board_snapshot_changes(feeds.feed_response_audit(responses), feeds.feed_job_flatten(responses, boards))
+
+
+def feed_job_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each board job, with the time from which and until which it was listed."""
+    responses = read_table(spark, base_dir, "feed_responses")
+    return feeds.feed_job_versions(feeds.feed_response_audit(responses), feeds.extracted_jobs(responses))

@@ -235,9 +235,9 @@ def _posting_from_parts() -> list[Column]:
     ]
 
 
-def job_rows(responses: DataFrame, boards: DataFrame) -> DataFrame:
-    """Posting rows of every job object in every readable response (each
-    response once, jobs repeated inside it kept), with the board's company.
+def extracted_jobs(responses: DataFrame) -> DataFrame:
+    """The values of every job object in every readable response, keyed by
+    (response_id, pos): each response once, jobs repeated inside it kept.
 
     Built in stages (parts, then their shapes, then the values) so each
     sub-value is extracted and its shape computed once per job.
@@ -255,9 +255,13 @@ def job_rows(responses: DataFrame, boards: DataFrame) -> DataFrame:
     kinds = schemas.select(
         *keys, *_JOB_PARTS, *[_kind_from(F.col(n), F.col(f"{n}_s")).alias(f"{n}_k") for n in _JOB_PARTS]
     )
-    extracted = kinds.select(*keys, *_posting_from_parts()).dropDuplicates(["response_id", "pos"])
+    return kinds.select(*keys, *_posting_from_parts()).dropDuplicates(["response_id", "pos"])
+
+
+def job_rows(responses: DataFrame, boards: DataFrame) -> DataFrame:
+    """Posting rows of every job object in every readable response, with the board's company."""
     companies = boards.select("board_id", "company_name")
-    return extracted.join(companies, "board_id", "left").select(
+    return extracted_jobs(responses).join(companies, "board_id", "left").select(
         "response_id",
         "board_id",
         "fetched_at",
@@ -456,3 +460,54 @@ def board_snapshot_changes(audit: DataFrame, jobs: DataFrame) -> DataFrame:
         "fetched_at",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("jobs_added", "jobs_removed", "jobs_kept")],
     )
+
+
+# Values whose change begins a new version of a job.
+VERSIONED_COLUMNS = ["internal_job_id", "absolute_url", "title", "department", "location"]
+
+
+def feed_job_versions(audit: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Every version of each board job with its validity period.
+
+    `audit` is the response audit and `jobs` the extracted jobs of the same
+    responses.  A board's responses with jobs, by (fetched_at, response_id),
+    are its snapshots.  A version is a longest run of consecutive snapshots
+    that list the job with equal values; it ends with the next snapshot, by a
+    change or by the job's removal.  Of a job listed twice in one response, the
+    first listing counts.
+
+    The window per board runs over one small row per response, the windows per
+    job over that job's listings on one board.
+    """
+    by_time = Window.partitionBy("board_id").orderBy("fetched_at", "response_id")
+    snapshots = audit.where(F.col("outcome") == OUTCOME_JOBS).select(
+        "response_id",
+        F.row_number().over(by_time).alias("place"),
+        F.lead("fetched_at").over(by_time).alias("next_fetched_at"),
+    )
+    values = F.struct(*VERSIONED_COLUMNS)
+    listings = (
+        jobs.where(F.col("job_id").isNotNull())
+        .groupBy("board_id", "job_id", "response_id", "fetched_at")
+        .agg(F.min_by(values, "pos").alias("listed"))
+        .join(snapshots, "response_id")
+    )
+    job = Window.partitionBy("board_id", "job_id").orderBy("place")
+    same = (F.lag("place").over(job) == F.col("place") - 1) & F.lag("listed").over(job).eqNullSafe(F.col("listed"))
+    started = listings.withColumn("starts", F.when(same, 0).otherwise(1))
+    versions = (
+        started.withColumn("version_no", F.sum("starts").over(job).cast("int"))
+        .groupBy("board_id", "job_id", "version_no")
+        .agg(
+            F.min_by("listed", "place").alias("listed"),
+            F.min("place").alias("first_place"),
+            F.max("place").alias("last_place"),
+            F.min("fetched_at").alias("valid_from"),
+            F.max_by("next_fetched_at", "place").alias("valid_to"),
+        )
+    )
+    following = F.lead("first_place").over(Window.partitionBy("board_id", "job_id").orderBy("version_no"))
+    ended = F.when(following == F.col("last_place") + 1, "change").otherwise("removal")
+    return versions.withColumn("ended_by", F.when(F.col("valid_to").isNotNull(), ended)).select(
+        "board_id", "job_id", "version_no", *[f"listed.{c}" for c in VERSIONED_COLUMNS], "valid_from", "valid_to", "ended_by"
+    )

@@ -270,3 +270,38 @@ def test_snapshot_changes_match_python_reader(spark, data_root, folder):
     assert {
         r.response_id: (r.board_id, r.previous_response_id, r.jobs_added, r.jobs_removed, r.jobs_kept) for r in got.collect()
     } == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_versions_match_python_reader(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    raw = con.execute(
+        f"SELECT response_id, board_id, fetched_at::TIMESTAMP, status_code, body FROM read_parquet('{base}/feed_responses.parquet')"
+    ).fetchall()
+    snapshots, listed = {}, {}
+    for rid, board, fetched, status, body in {r[0]: r for r in raw}.values():
+        if plain_feeds.outcome(status, body)[0] == "jobs":
+            snapshots.setdefault(board, []).append((fetched, rid))
+    for row in plain_feeds.flatten(raw, {}):
+        if row[3] is not None:
+            listed.setdefault(row[0], {}).setdefault(row[3], row[4:9])
+    expected = []
+    for board, items in snapshots.items():
+        items.sort()
+        states = [listed.get(rid, {}) for _, rid in items]
+        for job in {j for s in states for j in s}:
+            number = 0
+            for i, (fetched, _) in enumerate(items):
+                values = states[i].get(job)
+                if values is None or (i and states[i - 1].get(job) == values):
+                    continue
+                end = next((k for k in range(i, len(items)) if states[k].get(job) != values), None)
+                number += 1
+                closing = (None, None) if end is None else (items[end][0], "change" if job in states[end] else "removal")
+                expected.append((board, job, number, *values, fetched, *closing))
+    responses = read_table(spark, base, "feed_responses")
+    got = feeds.feed_job_versions(feeds.feed_response_audit(responses), feeds.extracted_jobs(responses))
+    assert multiset(rows_of(got)) == multiset(expected)
+    assert folder == "odd" or {r[-1] for r in expected} >= {"change", "removal", None}
