@@ -3,6 +3,7 @@
     python -m hirelake --list
     python -m hirelake roles_overview /data/postings
     python -m hirelake monthly_activity /data/postings --as-of 2026-06-30 --output /data/out/monthly
+    python -m hirelake full_refresh /data/postings --store /data/lake
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ import argparse
 import inspect
 import sys
 
-from hirelake.plans import ingest, loads, reports, streams
+from hirelake.plans import ingest, loads, reports, star_schema, streams
 
 # modules whose public functions take (spark, base_dir, ...) and return a DataFrame
-_JOB_MODULES = (reports, ingest, loads, streams)
+_JOB_MODULES = (reports, ingest, loads, star_schema, streams)
 
 
 def jobs() -> dict[str, object]:
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("input", nargs="?", help="folder holding <table>.parquet for each input table")
     parser.add_argument("--as-of", help="reporting date (yyyy-MM-dd) for jobs that take one")
+    parser.add_argument("--store", help="folder in which jobs that keep tables keep them (default: a new one)")
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -53,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     fn = available[args.job]
-    kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
+    given = {"as_of": args.as_of, "store": args.store}
+    kwargs = {k: v for k, v in given.items() if v and k in inspect.signature(fn).parameters}
     result = fn(spark, args.input, **kwargs)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

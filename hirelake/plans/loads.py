@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from hirelake.plans.storage import SnapshotStore
 from hirelake.schema import POSTING_SCHEMA
 from hirelake.session import state_root
 from hirelake.sources import csv_exports, feeds
+from hirelake.sources.fetch import land_board_feeds
 from hirelake.sources.landing import read_table, table_path
 
 LAYERS = ["bronze", "silver", "gold"]
@@ -136,7 +138,7 @@ def register_input_tables(spark: SparkSession, base_dir: str) -> None:
 def full_refresh(
     spark: SparkSession,
     records: DataFrame,
-    responses: DataFrame,
+    responses: DataFrame | Callable[[], DataFrame],
     boards: DataFrame,
     store: SnapshotStore,
     initial_current: DataFrame | None = None,
@@ -144,21 +146,56 @@ def full_refresh(
     """Ensure the layers, load history, then current, then republish the views.
 
     Stops at the first failure: if the history load raises, the current table
-    is not touched and the exception propagates.  `initial_current` seeds the
-    current table the first time (the feed load keeps rows of boards without
-    a fresh response).
+    is not touched and the exception propagates.  `responses` may be a function
+    that fetches them, called once the history is loaded.  `initial_current`
+    seeds the current table the first time (the feed load keeps rows of boards
+    without a fresh response).
     """
     ensure_layers(spark)
     if not store.has("posting_current"):
         seed = initial_current if initial_current is not None else spark.createDataFrame([], POSTING_SCHEMA)
         store.replace("posting_current", seed)
     history_report = load_history(spark, records, store)
-    current_report = load_current(spark, responses, boards, store)
-    register_landing(spark, store)
-    publish_views(spark)
+    current_report = load_current(spark, responses() if callable(responses) else responses, boards, store)
+    publish_store(spark, store)
     return [history_report, current_report]
 
 
+def publish_store(spark: SparkSession, store: SnapshotStore) -> DataFrame:
+    """Register the newest landing tables of `store` and publish the views over them.
+
+    A refresh does this itself.  Call it in a later application whose catalog
+    does not outlive the process, to read what an earlier one loaded.
+    """
+    register_landing(spark, store)
+    return publish_views(spark)
+
+
+def refresh_from_sources(
+    spark: SparkSession,
+    csv_path: str,
+    boards: DataFrame,
+    store: SnapshotStore,
+    initial_current: DataFrame | None = None,
+) -> tuple[list[LoadReport], DataFrame]:
+    """Full refresh from the CSV exports under `csv_path` and the feeds of all active boards.
+
+    Raw responses are kept in the store's `feed_responses` folder, one run
+    each.  Returns the load reports and the boards whose fetch failed
+    (board_id, company_name, status_code, reason); those keep their rows.
+    """
+    landed: list[DataFrame] = []
+
+    def fetched() -> DataFrame:
+        landed.append(land_board_feeds(boards, store.append_folder("feed_responses")))
+        return landed[0]
+
+    records = csv_exports.records_from_files(spark, csv_path)
+    loaded = full_refresh(spark, records, fetched, boards, store, initial_current)
+    failed = landed[0].where(F.col("status_code") != 200).join(boards.select("board_id", "company_name"), "board_id")
+    return loaded, failed.select("board_id", "company_name", "status_code", F.col("body").alias("reason"))
+
+
 _REPORT_SCHEMA = StructType(
     [StructField("table_name", StringType()), StructField("rows_loaded", LongType()), StructField("status", StringType())]
 )
@@ -262,21 +299,39 @@ def report_consistency_checks(
 # jobs over a folder of input tables
 
 
-def run_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full refresh from the raw inputs in `base_dir` into a fresh store under
-    the session's state folder; returns one row per landing table."""
-    store = new_store(spark)
+def run_full_refresh(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Full refresh from the raw inputs in `base_dir`; returns one row per landing table.
+
+    `store` is the folder that keeps the landing tables; a later run builds on
+    what it finds there.  By default, a fresh one under the session's state folder.
+    """
+    target = SnapshotStore(spark, store) if store else new_store(spark)
     loads = full_refresh(
         spark,
         read_table(spark, base_dir, "history_csv_records"),
         read_table(spark, base_dir, "feed_responses"),
         read_table(spark, base_dir, "job_boards"),
-        store,
+        target,
         initial_current=read_table(spark, base_dir, "posting_current"),
     )
     return refresh_report_frame(spark, loads)
 
 
+def run_refresh_from_sources(spark: SparkSession, base_dir: str, csv_path: str | None = None, store: str | None = None) -> DataFrame:
+    """Full refresh from CSV files (default: `history_csv` in `base_dir`) and the feed
+    addresses in `job_boards`; returns one row per landing table."""
+    target = SnapshotStore(spark, store) if store else new_store(spark)
+    boards = read_table(spark, base_dir, "job_boards")
+    loaded, failed = refresh_from_sources(spark, csv_path or f"{base_dir}/history_csv", boards, target)
+    failed.write.mode("errorifexists").parquet(target.append_folder(f"failed_fetches/run={SnapshotStore.run_id()}"))
+    return refresh_report_frame(spark, loaded)
+
+
+def published_tables(spark: SparkSession) -> SilverBase:
+    """The silver frames over the bronze tables of the session's catalog."""
+    return SilverBase.from_frames(spark.table(views.HISTORY_TABLE), spark.table(views.CURRENT_TABLE))
+
+
 def run_view_publication(spark: SparkSession, base_dir: str) -> DataFrame:
     """Point the bronze tables at `base_dir` and publish the nine views."""
     register_input_tables(spark, base_dir)

@@ -1,7 +1,7 @@
 """The silver and gold views as Spark SQL over the bronze catalog tables.
 
-Temporary views defined by SQL text are analysed again each time they are
-read, so they follow the landing tables: after a load repoints
+Catalog views are analysed again each time they are read, from any session of
+the catalog, so they follow the landing tables: after a load repoints
 `bronze.posting_history` or `bronze.posting_current` at a new snapshot, the
 next read of any view sees it, and `current_date()` is the reading day.
 The text mirrors the DataFrame operators, including the open-date backfill
@@ -144,22 +144,16 @@ def view_bodies() -> dict[tuple[str, str], str]:
     }
 
 
-def view_name(layer: str, name: str) -> str:
-    """Temporary-view name of a published view: `<layer>_<name>`."""
-    return f"{layer}_{name}"
-
-
 def publish_sql_views(
     spark: SparkSession, history: str = HISTORY_TABLE, current: str = CURRENT_TABLE
 ) -> DataFrame:
-    """Create or replace the nine views as `<layer>_<name>` temporary views over
-    the catalog tables `history` and `current`; one row per view with its
-    layer, name and column count."""
+    """Create or replace the nine views as `<layer>.<name>` over the catalog tables
+    `history` and `current`; one row per view with its layer, name and column count."""
     ctes = silver_ctes(history, current)
     published = []
     for (layer, name), body in view_bodies().items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view_name(layer, name)} AS {ctes}{body}")
-        published.append((layer, name, len(spark.table(view_name(layer, name)).columns)))
+        spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {ctes}{body}")
+        published.append((layer, name, len(spark.table(f"{layer}.{name}").columns)))
     schema = StructType(
         [StructField("layer", StringType()), StructField("view_name", StringType()), StructField("column_count", IntegerType())]
     )

@@ -94,7 +94,7 @@ def test_full_refresh_and_views(spark, small_dir):
     assert report["posting_history"] == (expected_history, "loaded")
     assert report["posting_current"] == (expected_current.count(), "loaded")
     assert loads.missing_layers(spark) == []
-    assert spark.table("gold_roles_overview").count() > 0
+    assert spark.table("gold.roles_overview").count() > 0
     assert spark.table("bronze.posting_history").count() == expected_history
 
 
@@ -103,7 +103,7 @@ def test_view_publication_lists_nine_views(spark, small_dir):
     assert len(published) == 9
     assert published[("silver", "quality_anomalies")] == 23
     assert published[("gold", "roles_overview")] == 5
-    assert spark.table("silver_clean_postings").count() > 0
+    assert spark.table("silver.clean_postings").count() > 0
 
 
 def test_validation_and_consistency(spark, small_dir):
@@ -182,3 +182,29 @@ def test_managed_tables_are_never_replaced(spark, small_dir):
     with pytest.raises(ValueError):
         loads.point_table(spark, name, os.path.join(small_dir, "posting_history.parquet"))
     assert spark.table(name).count() == 1
+
+
+def test_refresh_from_files_and_feeds_outlives_the_session(spark):
+    # made-up exports and board feeds in local files; the second board has no feed
+    folder = tempfile.mkdtemp(prefix="hirelake-test-sources-")
+    os.mkdir(f"{folder}/history_csv")
+    with open(f"{folder}/history_csv/a.csv", "w") as f:
+        f.write(HEADER + '\n1,2,u,"Clerk, night",d,l,Acme,2024-01-01,2024-02-01\n')
+    with open(f"{folder}/history_csv/b.csv", "w") as f:
+        f.write(HEADER + ",salary_band\n1,2,u,t,d,l,c,2024-01-01,,B\n")
+    with open(f"{folder}/acme.json", "w") as f:
+        f.write('{"jobs": [{"id": 7, "title": "Cook"}]}')
+    boards = spark.createDataFrame(
+        [(1, "a", "Acme", f"file://{folder}/acme.json", True, T0), (2, "b", "Beta", f"file://{folder}/none", True, T0)],
+        JOB_BOARD_SCHEMA,
+    )
+    boards.write.parquet(f"{folder}/job_boards.parquet")
+    for _ in range(2):
+        report = loads.run_refresh_from_sources(spark, folder, store=f"{folder}/lake")
+        assert {tuple(r) for r in report.collect()} == {("posting_history", 1, "loaded"), ("posting_current", 1, "loaded")}
+        other = spark.newSession()
+        assert {r.title for r in other.table("silver.clean_postings").collect()} == {"Clerk, night", "Cook"}
+    store = SnapshotStore(spark, f"{folder}/lake")
+    assert spark.read.parquet(f"{folder}/lake/failed_fetches").select("board_id").distinct().collect() == [(2,)]
+    assert store.read("posting_history").count() == 1
+    assert loads.publish_store(spark, store).count() == 9

@@ -14,15 +14,15 @@ from hirelake.plans import reports as jobs
 from hirelake.schema import POSTING_SCHEMA
 
 VIEWS = {
-    "silver_clean_postings": jobs.clean_postings,
-    "silver_open_postings": jobs.open_postings,
-    "silver_filling_time_detail": jobs.filling_time_detail,
-    "silver_monthly_openings_by_group": jobs.monthly_openings_by_group,
-    "silver_quality_anomalies": jobs.quality_anomalies,
-    "gold_roles_overview": jobs.roles_overview,
-    "gold_monthly_activity": jobs.monthly_activity,
-    "gold_time_to_fill_by_department": jobs.time_to_fill_by_department,
-    "gold_open_roles_detail": jobs.open_roles_detail,
+    "silver.clean_postings": jobs.clean_postings,
+    "silver.open_postings": jobs.open_postings,
+    "silver.filling_time_detail": jobs.filling_time_detail,
+    "silver.monthly_openings_by_group": jobs.monthly_openings_by_group,
+    "silver.quality_anomalies": jobs.quality_anomalies,
+    "gold.roles_overview": jobs.roles_overview,
+    "gold.monthly_activity": jobs.monthly_activity,
+    "gold.time_to_fill_by_department": jobs.time_to_fill_by_department,
+    "gold.open_roles_detail": jobs.open_roles_detail,
 }
 
 
@@ -38,19 +38,19 @@ def test_views_equal_their_reports(spark, data_root, folder):
 
 def test_ordered_views_keep_their_order(spark, small_dir):
     loads.run_view_publication(spark, small_dir)
-    months = [r.month_start for r in spark.table("gold_monthly_activity").collect()]
+    months = [r.month_start for r in spark.table("gold.monthly_activity").collect()]
     assert months == sorted(months, reverse=True)
-    dates = [r.open_date for r in spark.table("gold_open_roles_detail").collect()]
+    dates = [r.open_date for r in spark.table("gold.open_roles_detail").collect()]
     assert dates == sorted(dates, reverse=True)
 
 
 def test_views_follow_the_landing_tables(spark, small_dir):
     loads.run_view_publication(spark, small_dir)
-    before = spark.table("silver_clean_postings").count()
+    before = spark.table("silver.clean_postings").count()
     empty = os.path.join(tempfile.mkdtemp(prefix="hirelake-test-empty-"), "posting_current")
     spark.createDataFrame([], POSTING_SCHEMA).write.parquet(empty)
     loads.point_table(spark, "bronze.posting_current", empty)
-    after = spark.table("silver_clean_postings").count()
+    after = spark.table("silver.clean_postings").count()
     history_only = jobs.SilverBase.from_frames(
         spark.table("bronze.posting_history"), spark.table("bronze.posting_current")
     ).clean.count()
