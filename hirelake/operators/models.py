@@ -39,28 +39,33 @@ def department_from_title(clean: DataFrame, departments=CANONICAL_DEPARTMENTS) -
     The result is deterministic for a given input; with no labelled row at
     all, every title gets the first canonical department.
     """
-    labelled = clean.where(F.col("title").isNotNull() & F.col("department").isin(list(departments))).select(
-        "title", "department"
+    state_root(clean.sparkSession)
+    # one row per title and department; the postings are read for it once
+    seen = (
+        clean.where(F.col("title").isNotNull())
+        .groupBy("title", "department")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
+    labelled = seen.where(F.col("department").isin(list(departments)))
     label_index = F.array_position(F.array(*[F.lit(d) for d in departments]), F.col("department")) - 1
-    training = labelled.select("title", label_index.cast("double").alias("label"))
+    training = labelled.select("title", label_index.cast("double").alias("label"), F.col("n").cast("double").alias("n"))
     pipeline = Pipeline(
         stages=[
             _title_tokens(),
             HashingTF(inputCol="words", outputCol="features", numFeatures=TITLE_FEATURES),
-            NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
+            NaiveBayes(featuresCol="features", labelCol="label", weightCol="n", smoothing=1.0, modelType="multinomial"),
         ]
     )
-    titles = clean.where(F.col("title").isNotNull()).select("title").distinct()
-    if training.limit(1).count() == 0:
+    titles = seen.select("title").distinct()
+    if training.isEmpty():
         # nothing to learn from: every title gets the first canonical department
         return titles.select("title", F.lit(departments[0]).alias("predicted_department"))
     model = pipeline.fit(training)
 
-    by_title = labelled.groupBy("title", "department").agg(F.count(F.lit(1)).alias("n"))
     best = Window.partitionBy("title").orderBy(F.desc("n"), F.asc("department"))
     majority = (
-        by_title.withColumn("rank", F.row_number().over(best))
+        labelled.withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") == 1)
         .select("title", F.col("department").alias("seen_department"))
     )

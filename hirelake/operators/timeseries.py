@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.cleaning import SILVER_CTES_SQL, backfill_open_date
+from hirelake.session import state_root
 
 
 def _as_date(value: _dt.date | str) -> _dt.date:
@@ -83,10 +84,12 @@ def open_roles_daily_series(
         .where(F.col("day") <= end)
     )
 
-    row_deltas = events.groupBy("day").agg(F.sum("delta").alias("row_delta"))
-    per_job = events.where(F.col("job_id").isNotNull()).groupBy("job_id", "day").agg(F.sum("delta").alias("delta"))
+    # both counts follow from the events of each job and day, which are computed once
+    state_root(spark)
+    per_job = events.groupBy("job_id", "day").agg(F.sum("delta").alias("delta")).checkpoint()
+    row_deltas = per_job.groupBy("day").agg(F.sum("delta").alias("row_delta"))
     job_window = Window.partitionBy("job_id").orderBy("day")
-    running = per_job.select(
+    running = per_job.where(F.col("job_id").isNotNull()).select(
         "job_id", "day", F.sum("delta").over(job_window.rowsBetween(Window.unboundedPreceding, 0)).alias("open_spans")
     )
     previous = F.coalesce(F.lag("open_spans").over(job_window), F.lit(0))

@@ -112,24 +112,38 @@ class SnapshotStore:
             fs.create(p, False).close()
         return path
 
+    def _newest_attempt(self, batch: str) -> str | None:
+        """The newest committed attempt in one batch's folder."""
+        fs, p = self._fs_and_path(batch)
+        if not fs.exists(p):
+            return None
+        names = [a.getPath().getName() for a in fs.listStatus(p) if a.isDirectory()]
+        done = sorted(n for n in names if self._exists(f"{batch}/{n}/_SUCCESS"))
+        return f"{batch}/{done[-1]}" if done else None
+
+    def batch_state(self, name: str, batch_id: int, schema: StructType | str) -> DataFrame:
+        """What the micro-batch before `batch_id` wrote under `name`; no rows before the first.
+
+        For tables that every micro-batch writes whole.  Micro-batches are
+        numbered without gaps, so no other folder is looked at, and a replayed
+        batch starts from the same state as its first attempt.
+        """
+        path = self._newest_attempt(f"{self.root}/{name}/batch_id={batch_id - 1}")
+        if path is not None:
+            return self.spark.read.schema(schema).parquet(path)
+        if batch_id > 0:
+            raise FileNotFoundError(f"no committed state of {name} before micro-batch {batch_id}")
+        return self.spark.createDataFrame([], schema)
+
     def batch_paths(self, name: str) -> list[str]:
         """The newest committed attempt folder of every batch written under `name`."""
         base = f"{self.root}/{name}"
         fs, p = self._fs_and_path(base)
         if not fs.exists(p):
             return []
-        paths = []
-        for batch in fs.listStatus(p):
-            if not (batch.isDirectory() and batch.getPath().getName().startswith("batch_id=")):
-                continue
-            attempts = sorted(
-                a.getPath().getName()
-                for a in fs.listStatus(batch.getPath())
-                if a.isDirectory() and self._exists(f"{a.getPath().toString()}/_SUCCESS")
-            )
-            if attempts:
-                paths.append(f"{batch.getPath().toString()}/{attempts[-1]}")
-        return paths
+        names = [b.getPath().getName() for b in fs.listStatus(p) if b.isDirectory()]
+        found = [self._newest_attempt(f"{base}/{n}") for n in names if n.startswith("batch_id=")]
+        return [path for path in found if path is not None]
 
     def read_batches(self, name: str, schema: StructType | str) -> DataFrame:
         """All batches written under `name` (see `write_batch`), each once."""

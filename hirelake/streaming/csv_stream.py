@@ -2,13 +2,15 @@
 
 Records of one file may arrive before their header.  Each micro-batch is
 routed with plain joins against two small tables kept in the store: the
-headers seen so far (one row per file, appended per batch) and the records
-still waiting for their header (appended per batch).  A record whose header
-is known passes straight through; a waiting record is released in the one
-micro-batch that brings its file's header.  Nothing is grouped by file, so a
-file holding a large share of all records is spread over many tasks like any
-other rows.  Headers are split into fields, and records split and typed, with
-the same expressions as the batch load, so both give the same rows.
+headers seen so far (one row per file) and the records still waiting for
+their header.  Both are written whole by each micro-batch, which reads only
+what the last one wrote, so the number of earlier batches does not matter.  A
+record whose header is known passes straight through; a waiting record leaves
+the table in the one micro-batch that brings its file's header.  Nothing is
+grouped by file, so a file holding a large share of all records is spread over
+many tasks like any other rows.  Headers are split into fields, and records
+split and typed, with the same expressions as the batch load, so both give the
+same rows.
 
 Every table a micro-batch writes sits under its batch id as a new attempt
 folder; readers take the newest committed attempt of each batch, so a
@@ -51,14 +53,14 @@ class CsvRouter:
             (unknown != "").alias("rejected"),
             F.when(unknown != "", F.concat(F.lit("unknown columns: "), unknown)).alias("reason"),
         )
-        arrived_path = self.store.write_batch(self.headers, batch_id, new_headers)
-        known = self.store.read_batches(self.headers, _HEADER_SCHEMA).dropDuplicates(["file_id"])
-        records = batch.select("file_id", "line_no", "record", "landed_at")
-        waiting = records.where(F.col("line_no") > 0).join(known, "file_id", "left_anti")
-        self.store.write_batch(self.waiting, batch_id, waiting)
-        arrived = batch.sparkSession.read.schema(_HEADER_SCHEMA).parquet(arrived_path).select("file_id")
-        released = self.store.read_batches(self.waiting, _WAITING_SCHEMA).join(arrived, "file_id", "left_semi")
-        return records.unionByName(released).join(known, "file_id")
+        headers = self.store.batch_state(self.headers, batch_id, _HEADER_SCHEMA).unionByName(new_headers)
+        path = self.store.write_batch(self.headers, batch_id, headers.dropDuplicates(["file_id"]))
+        known = batch.sparkSession.read.schema(_HEADER_SCHEMA).parquet(path)
+        records = batch.select("file_id", "line_no", "record", "landed_at").unionByName(
+            self.store.batch_state(self.waiting, batch_id, _WAITING_SCHEMA)
+        )
+        self.store.write_batch(self.waiting, batch_id, records.join(known, "file_id", "left_anti"))
+        return records.join(known, "file_id")
 
 
 def bound_routed(routed: DataFrame) -> DataFrame:

@@ -46,3 +46,10 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     plan = plan_of(jobs.feed_history_diff(spark, small_dir))
     assert "ReadSchema: struct<job_id:bigint,close_date:date>" in plan
     assert "ReadSchema: struct<job_id:bigint>" in plan
+
+
+@pytest.mark.parametrize("name", ["title_near_duplicates", "open_roles_daily_series", "department_from_title_model"])
+def test_shared_inputs_are_read_once(spark, small_dir, name):
+    # what the report reads several times is already written, so the landing tables are not scanned again
+    plan = plan_of(getattr(jobs, name)(spark, small_dir))
+    assert "FileScan" not in plan

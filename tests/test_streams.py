@@ -63,6 +63,18 @@ def test_history_stream_restart_loads_each_record_once(spark, small_dir, store):
     assert multiset(rows_of(got)) == multiset(rows_of(csv_exports.history_rows(records)))
 
 
+def test_a_micro_batch_reads_only_the_state_of_the_last_one(spark, small_dir, store):
+    records = read_table(spark, small_dir, "history_csv_records")
+    router = csv_stream.CsvRouter(store, "history")
+    routed = 0
+    for batch_id in range(5):
+        rows = router.route(records.where(F.col("line_no") % 5 == 4 - batch_id), batch_id)
+        read = {f.split("batch_id=")[1].split("/")[0] for f in rows.inputFiles() if "batch_id=" in f}
+        assert read <= {str(batch_id), str(batch_id - 1)}
+        routed += rows.count()
+    assert routed == records.join(records.where("line_no = 0").select("file_id"), "file_id", "left_semi").count()
+
+
 def test_landing_quality_totals(spark, small_dir, store):
     records = read_table(spark, small_dir, "history_csv_records")
     landing = tempfile.mkdtemp(prefix="hirelake-test-landing-")
