@@ -89,7 +89,10 @@ def jaccard_links(
     # exact copies are one text with a count
     worded = signed.where("bands is not null")
     texts = worded.groupBy("text_key").agg(
-        F.min("row").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands")
+        F.min("row").alias("id"),
+        F.min_by("doc_id", "row").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.first("bands").alias("bands"),
     )
     texts = save(texts, "distinct_texts")
     keys = texts.select("id", F.posexplode("bands").alias("band", "key"))
@@ -100,11 +103,10 @@ def jaccard_links(
     members = save(texts.drop("bands").join(groups, "id"), "members")
     # read the texts of candidates again, one per distinct text
     firsts = docs.select(F.xxhash64("text").alias("text_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    named = members.join(signed.select(F.col("row").alias("id"), "doc_id"), "id")
-    named = save(named, "named_members")
-    full = firsts.join(named, (firsts["text_key"] == named["text_key"]) & firsts["doc_id"].eqNullSafe(named["doc_id"]))
-    # fully repeated rows of a representative count once
-    full = full.groupBy("id").agg(*(F.first(c).alias(c) for c in ("copies", "_group", "text")))
+    same_row = (firsts["text_key"] == members["text_key"]) & firsts["doc_id"].eqNullSafe(members["doc_id"])
+    full = firsts.join(members, same_row).select("id", "copies", "_group", "text")
+    if not worded.groupBy("text_key", "doc_id").count().where("count > 1").isEmpty():
+        full = full.dropDuplicates(["id"])  # fully repeated rows of a representative count once
     sizes = save(members.groupBy("_group").agg(F.count("*").alias("_rows")), "group_sizes")
     verified = save(_verified(chunk_pairs(full, sizes, ["_group"], "id"), n, similarity), "links")
 
