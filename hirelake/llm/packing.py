@@ -33,12 +33,12 @@ def token_pieces(
     schema = pa.schema(fields + ([("ids", pa.binary())] if keep_ids else []))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        text_encoder = encoder(tokenizer)
         step = 4 * capacity
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encode(text.as_py()) + end
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), text_encoder.encode_all(batch["text"]), strict=True):
+                ids += end
                 for a in range(0, len(ids), step):
                     piece = ids[a : a + step]
                     row = (doc_id, a // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)

@@ -130,7 +130,7 @@ def _tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         text_encoder = encoder(tokenizer)
         kind = "<u2" if text_encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         for batch in batches:
-            ids = [np.frombuffer(text_encoder.encode(t.as_py()) + end, "<u4").astype(kind).tobytes() for t in batch["text"]]
+            ids = [np.frombuffer(i + end, "<u4").astype(kind).tobytes() for i in text_encoder.encode_all(batch["text"])]
             wide = pa.array([kind == "<u4"] * len(ids))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary()), wide], ["doc_id", "ids", "wide"])
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
+from collections.abc import Iterator
 
-# Pieces between single spaces; a space next to other white space does not split.
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_CROWDED_SPACE = re.compile(r" \s|\s |^ | $")
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+CHUNK_BYTES = 1 << 24
 _MAX_CACHED_CHARS = 40
 # Entries kept per worker, about 200 bytes each; dropping them costs time only.
 _MAX_CACHE = 1_500_000
+# Up to here, Python puts characters in lower case as the tokenizers do, and no two of them combine.
+_LAST_PLAIN = "\u012f"
 
 _encoders: dict[str, TextEncoder] = {}
 
@@ -31,13 +35,21 @@ def _byte_characters() -> dict[int, str]:
     return {**{b: chr(b) for b in visible}, **{b: chr(256 + i) for i, b in enumerate(others)}}
 
 
+def _plain(word: str) -> bool:
+    """Whether putting the word in lower case is all that normalising does to it."""
+    return word.isascii() or max(word) <= _LAST_PLAIN
+
+
 class TextEncoder(dict):
     """Encodes texts exactly as the tokenizer does, but each distinct word once.
 
-    Both byte-level and word-end tokenizers treat the parts of a text between
-    lone spaces independently, so ids are looked up part by part; the mapping
-    holds the ids of parts already seen as unsigned 32-bit integers in the
-    machine's (little-endian) byte order.
+    Both byte-level and word-end tokenizers treat the words of a text
+    independently when single spaces or line ends separate them.  The mapping
+    holds the ids of words already seen as unsigned 32-bit integers in the
+    machine's (little-endian) byte order.  Where the tokenizer keeps white
+    space, a word stands for itself with the space before it, or with the line
+    end that it begins with, and a text with other white space around a word
+    is encoded whole.
     """
 
     def __init__(self, path: str):
@@ -48,38 +60,79 @@ class TextEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        # tokenizers that keep white space attach the space before a word to it
-        self.space = " " if self.tokenizer.encode(" ", add_special_tokens=False).ids else ""
         self.table = _byte_characters()
+        # tokenizers that keep white space attach the space before a word to it
+        self.space = " " if self._whole(" ") else ""
+        self.line_end = self._whole("\n")
         self.marks = {m: self._letters(m) for m in ".,"}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _is_run(self, word: str) -> bool:
+        """Whether the word is letters only, also once normalised: some become a letter and a mark."""
+        if not word.isalpha():
+            return False
+        return bool(self.space) or _plain(word) or self.tokenizer.normalizer.normalize_str(word).isalpha()
+
     def _letters(self, word: str) -> bytes:
         """Ids of one run of letters (with its space), or of one mark, straight from the model."""
-        plain = word
         if not self.space:
-            plain = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
-        mapped = plain.encode().decode("latin-1").translate(self.table)
+            word = word.lower() if _plain(word) else self.tokenizer.normalizer.normalize_str(word)
+        mapped = word.encode().decode("latin-1").translate(self.table)
         return array("I", [t.id for t in self.model.tokenize(mapped)]).tobytes()
 
-    def __missing__(self, part: str) -> bytes:
-        if part.isalpha():
-            ids = self._letters(self.space + part)
-        elif part[-1:] in self.marks and part[:-1].isalpha():
-            ids = self[part[:-1]] + self.marks[part[-1]]
+    def __missing__(self, word: str) -> bytes:
+        if self._is_run(word):
+            ids = self._letters(self.space + word)
+        elif word[-1:] in self.marks and self._is_run(word[:-1]):
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        elif self.space and word[:1] == "\n":
+            ids = self.line_end + (self._letters(word[1:]) if word[1:].isalpha() else self._whole(word[1:]))
         else:
-            ids = self._whole(self.space + part)
-        if len(part) <= _MAX_CACHED_CHARS:
-            self[part] = ids
+            ids = self._whole(self.space + word)
+        if len(word) <= _MAX_CACHED_CHARS:
+            self[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        """All ids of the text as little-endian unsigned 32-bit integers; none for null."""
-        if not text:
-            return b""
+    def _crowded(self, word: str) -> bool:
+        """Whether white space touches the separator before or after this word."""
+        bare = word[1:] if word[:1] == "\n" else word
+        return not bare or bare[0].isspace() or bare[-1].isspace()
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """Per text all its ids as little-endian unsigned 32-bit integers; none for null."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(texts):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, side="right")))
+            yield from self._encode_chunk(texts[first:last])
+            first = last
+
+    def _encode_chunk(self, texts: pa.Array) -> Iterator[bytes]:
         if len(self) > _MAX_CACHE:
             self.clear()
-        parts = _LONE_SPACE.split(text) if _CROWDED_SPACE.search(text) else text.split(" ")
-        return self._whole(parts[0]) + b"".join(map(self.__getitem__, parts[1:]))
+        spaced = pc.replace_substring(texts, "\n", self.space + "\n" if self.space else " ")
+        if self.space:  # the first word has no space before it, like one after a line end
+            line_end, nothing = pa.scalar("\n", spaced.type), pa.scalar("", spaced.type)
+            spaced = pc.binary_join_element_wise(line_end, spaced, nothing)
+        split = pc.split_pattern(spaced, " ")
+        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+        coded = split.flatten().dictionary_encode()
+        places = coded.indices.to_numpy()
+        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        found = [self[w] if w else b"" for w in words]
+        sizes = np.fromiter(map(len, found), "i8", len(found)) // 4
+        table = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype("i4"), np.frombuffer(b"".join(found), "<u4"))
+        ids = table.take(coded.indices).flatten().to_numpy()
+        at = np.append(0, np.cumsum(sizes[places]))[bounds]
+        if not self.space:
+            for a, b in zip(at, at[1:], strict=False):
+                yield ids[a:b].tobytes()
+            return
+        crowded = np.append(0, np.cumsum(np.fromiter(map(self._crowded, words), bool, len(words))[places]))[bounds]
+        skip = len(self.line_end) // 4
+        for i, (a, b) in enumerate(zip(at, at[1:], strict=False)):
+            yield self._whole(texts[i].as_py()) if crowded[i] < crowded[i + 1] else ids[a + skip : b].tobytes()

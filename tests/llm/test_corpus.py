@@ -13,11 +13,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from hirelake.llm import jaccard_join, language, main_text, mixing, naming, packing, passages, projections, token_files, toxicity
+from hirelake.llm.tokens import TextEncoder
 
 LAYOUT = "doc_id long, text string, lang string, source string, n_chars long, row long, name string, length int, score double"
 
@@ -53,8 +56,6 @@ def tokenizer(name):
 
 
 def plain_ids(name, text, end):
-    from tokenizers import Tokenizer
-
     return [*Tokenizer.from_file(tokenizer(name)).encode(text or "", add_special_tokens=False).ids, end]
 
 
@@ -146,6 +147,19 @@ def test_packing_covers_every_token_once(odd, odd_rows):
         assert [o for o, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 1024
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_cached_words_encode_as_whole_texts_do(name):
+    parts = ["a", "Be", "the", "É", "e\u0301", "İ", "ΑΣ", "H\u0331", "中文", "שׁ", "'s", "12", ".", ",", "<|endoftext|>"]
+    spaces = [" ", " ", " ", "\n", "\t", "\u00a0", "\u3000", ""]
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(parts + spaces * 2, rng.integers(0, 9))) for _ in range(5_000)]
+    plain = Tokenizer.from_file(tokenizer(name))
+    plain.encode_special_tokens = True
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    got = TextEncoder(tokenizer(name)).encode_all(pa.array([*texts, None]))
+    assert [np.frombuffer(i, "<u4").tolist() for i in got] == [*expected, []]
+
+
 def test_token_files_round_trip(odd, odd_rows):
     stored = token_files.write_token_files(odd, tokenizer("word_bpe_49k.json"), 2)
     got = sorted(token_files.read_token_files(*stored).collect(), key=lambda r: r.start)
