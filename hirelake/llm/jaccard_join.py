@@ -16,6 +16,8 @@ from hirelake.operators.components import connected_components
 
 ROWS = 7
 RECALL = 0.995
+# Words of 64 bits in the filter that spares other texts the shuffle: at most so many rows are broadcast.
+FILTER_WORDS = 1 << 20
 
 
 def _signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
@@ -62,6 +64,20 @@ def _verified(chunks: DataFrame, n: int, similarity: float) -> DataFrame:
     return chunks.groupBy("_group", "_i", "_j").applyInArrow(run, "id long, links long, root long")
 
 
+def _likely_members(rows: DataFrame, members: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """The rows whose text_key `members` has, and a few others, by a Bloom filter of bounded size.
+
+    Each key sets three bits of one word.  Beyond about ten million members
+    the filter lets more and more other rows through, but never loses one.
+    """
+    word = F.pmod("text_key", F.lit(words)).alias("_word")
+    bits = [F.expr(f"shiftleft(1L, cast(shiftrightunsigned(text_key, {k}) & 63 as int))") for k in (40, 46, 52)]
+    mask = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+    table = members.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    found = rows.withColumn("_mask", mask).join(F.broadcast(table), word == F.col("_word"))
+    return found.where(F.col("_bits").bitwiseAND(F.col("_mask")) == F.col("_mask")).select(rows.columns)
+
+
 def jaccard_links(
     docs: DataFrame, n: int = 5, similarity: float = 0.8, rows: int = ROWS, recall: float = RECALL
 ) -> DataFrame:
@@ -103,6 +119,7 @@ def jaccard_links(
     members = save(texts.drop("bands").join(groups, "id"), "members")
     # read the texts of candidates again, one per distinct text
     firsts = docs.select(F.xxhash64("text").alias("text_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    firsts = _likely_members(firsts, members)
     same_row = (firsts["text_key"] == members["text_key"]) & firsts["doc_id"].eqNullSafe(members["doc_id"])
     full = firsts.join(members, same_row).select("id", "copies", "_group", "text")
     if not worded.groupBy("text_key", "doc_id").count().where("count > 1").isEmpty():

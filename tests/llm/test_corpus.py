@@ -147,6 +147,16 @@ def test_packing_covers_every_token_once(odd, odd_rows):
         assert [o for o, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 1024
 
 
+@pytest.mark.parametrize("filter_words", [1, 64, 1 << 20])
+def test_filter_keeps_every_member(spark, filter_words):
+    rows = spark.range(2_000).select(F.xxhash64("id").alias("text_key"), "id")
+    members = rows.where("id % 10 = 0").select("text_key")
+    kept = {r.id for r in jaccard_join._likely_members(rows, members, filter_words).collect()}
+    assert kept >= set(range(0, 2_000, 10))
+    if filter_words > 64:
+        assert len(kept) < 220
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cached_words_encode_as_whole_texts_do(name):
     parts = ["a", "Be", "the", "É", "e\u0301", "İ", "ΑΣ", "H\u0331", "中文", "שׁ", "'s", "12", ".", ",", "<|endoftext|>"]
