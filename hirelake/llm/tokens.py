@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 24
+# Texts encoded at once; larger chunks repeat fewer words but hold about ten times their size.
+CHUNK_BYTES = 1 << 21
 _MAX_CACHED_CHARS = 40
 # Entries kept per worker, about 200 bytes each; dropping them costs time only.
 _MAX_CACHE = 1_500_000
