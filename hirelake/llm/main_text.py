@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 # Elements whose content is never text of the page.
 _HIDDEN = set("script style noscript template head title svg math iframe object canvas textarea select option datalist button".split())
+# Elements that can stand in a head; any other one, and text, ends a head left open.
+_IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 # Elements that end a block of text.
 _BLOCK = set(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -70,6 +72,8 @@ class _Reader(HTMLParser):
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self.leave_head(tag == "body")
         if tag == "br":
             self.text.append(" ")
         if tag in _BLOCK:
@@ -91,6 +95,12 @@ class _Reader(HTMLParser):
         self.open.append((tag, self.count, boilerplate, content, hidden))
         self.links += tag == "a"
 
+    def leave_head(self, anywhere: bool = False) -> None:
+        """Close a head left open; `anywhere`: also with elements left open in it."""
+        at = next((i for i, e in enumerate(self.open) if e[0] == "head"), None)
+        if at is not None and (anywhere or at == len(self.open) - 1):
+            self.close_from(at)
+
     def close_left_open(self, tags: set[str]) -> None:
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] in tags:
@@ -111,6 +121,8 @@ class _Reader(HTMLParser):
             self.close_from(at)
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.leave_head()
         if not (self.open and self.open[-1][4]):
             self.text.append(data)
             if self.links:

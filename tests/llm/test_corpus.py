@@ -261,6 +261,12 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: r.text for r in got} == {1: "Title & more\n\nFirst paragraph goes on.\n\nSecond one.", 2: "", 3: "", 4: "just text"}
 
 
+@pytest.mark.parametrize("begin", ["<body>", "<p>", "", "<noscript><link href=x><body>"])
+def test_a_page_may_leave_its_head_open(begin):
+    page = f"<!doctype html><html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>\n{begin}The whole text of a short page."
+    assert main_text.main_text(page) == "The whole text of a short page."
+
+
 def test_minimum_cut_equals_the_best_labelling():
     rng = random.Random(10)
     for _ in range(60):
