@@ -24,7 +24,7 @@ _BLOCK = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BOILERPLATE = set("nav footer aside form menu dialog search fieldset".split())
 _CONTENT = set("article main".split())
-# Words in class, id and role that tell what an element is for.
+# Words in class, id and role that tell what an element is for, or only how its parts are laid out.
 _BOILERPLATE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|newsletter|subscribe|signup|login|"
     r"nav\w*|menus?|breadcrumbs?|toolbar|pagination|pager|side-?bar|widgets?|footer|masthead|site-?header|header|contentinfo|"
@@ -32,6 +32,9 @@ _BOILERPLATE_NAME = re.compile(
     r"popular|trending|tags|copyright|legal|disclaimer|popup|modal|overlay|alert|search|skip)(?=$|[\s_-]|\d)",
     re.I,
 )
+# Names that hold such a word but tell of something else: `has-sidebar`, `entry-header`.
+_OTHER_NAME = re.compile(r"(?:^|(?<=\s))(?:(?:has|with|no|without)[_-]\S+|(?:article|content|entry|post|story)[_-]+header)(?=$|\s)", re.I)
+_COMMENT_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|respond|repl(?:y|ies)|discussion)(?=$|[\s_-]|\d)", re.I)
 _CONTENT_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|main|body|text)(?=$|[\s_-])", re.I)
 _SPACE = re.compile(r"\s+")
 # Tags that a new block of the same kind closes when the page leaves them open.
@@ -47,8 +50,23 @@ class Block:
     parent: int  # number of the enclosing element
     tag: str
     linked: int  # characters inside links
-    boilerplate: int  # enclosing elements that are meant for boilerplate
-    content: int  # and for content
+    boilerplate: int = 0  # enclosing elements that are meant for boilerplate
+    named: int = 0  # those that only their names call boilerplate
+    content: int = 0  # and those meant for content
+    element: int = 0  # number of its own element
+
+
+@dataclass
+class Element:
+    """What an element's tag and names say, and how much text it holds."""
+
+    parent: int
+    core: bool = False  # an article or main
+    boilerplate: bool = False
+    named: bool = False
+    comments: bool = False
+    content: bool = False
+    plain: int = 0  # characters outside links and boilerplate elements
 
 
 class _Reader(HTMLParser):
@@ -57,18 +75,19 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, int, int, bool]] = []  # tag, number, boilerplate, content, hidden
+        self.open: list[tuple[str, int, bool]] = []  # tag, number, hidden
+        self.elements = [Element(0)]
         self.text: list[str] = []
-        self.linked = self.links = self.count = 0
+        self.linked = self.links = 0
 
     def finish_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
             # a paragraph's own element is no neighbourhood; the one around it is
             tags = [e for e in self.open if e[0] in _BLOCK]
-            inner = tags[-1] if tags else ("body", 0, 0, 0, False)
+            inner = tags[-1] if tags else ("body", 0, False)
             outer = tags[-2] if len(tags) > 1 else inner
-            self.blocks.append(Block(text, outer[1], inner[0], min(self.linked, len(text)), inner[2], inner[3]))
+            self.blocks.append(Block(text, outer[1], inner[0], min(self.linked, len(text)), element=inner[1]))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -83,16 +102,19 @@ class _Reader(HTMLParser):
             self.close_left_open(_CLOSES.get(tag, set()))
         if tag in _VOID:
             return
-        _, _, boilerplate, content, hidden = self.open[-1] if self.open else ("", 0, 0, 0, False)
+        _, parent, hidden = self.open[-1] if self.open else ("", 0, False)
         values = {k: v or "" for k, v in attrs}
-        names = " ".join(values.get(k, "") for k in ("class", "id", "role"))
-        in_article = any(e[0] in _CONTENT for e in self.open)
+        element = Element(parent, tag in _CONTENT)
         if tag not in ("body", "html"):
-            boilerplate += tag in _BOILERPLATE or tag == "header" and not in_article or bool(_BOILERPLATE_NAME.search(names))
-            content += tag in _CONTENT or bool(_CONTENT_NAME.search(names))
+            names = _OTHER_NAME.sub("", " ".join(values.get(k, "") for k in ("class", "id", "role")))
+            heading = tag == "header" and any(e[0] in _CONTENT for e in self.open)  # of an article, not of the site
+            element.boilerplate = tag in _BOILERPLATE or tag == "header" and not heading
+            element.named = not element.boilerplate and not heading and bool(_BOILERPLATE_NAME.search(names))
+            element.comments = element.named and bool(_COMMENT_NAME.search(names))
+            element.content = element.core or bool(_CONTENT_NAME.search(names))
         hidden = hidden or tag in _HIDDEN or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-        self.count += 1
-        self.open.append((tag, self.count, boilerplate, content, hidden))
+        self.open.append((tag, len(self.elements), hidden))
+        self.elements.append(element)
         self.links += tag == "a"
 
     def leave_head(self, anywhere: bool = False) -> None:
@@ -123,31 +145,68 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][0] == "head" and data.strip():
             self.leave_head()
-        if not (self.open and self.open[-1][4]):
+        if not (self.open and self.open[-1][2]):
             self.text.append(data)
             if self.links:
                 self.linked += len(data.strip())
 
 
+def _judge_elements(blocks: list[Block], elements: list[Element]) -> None:
+    """Count for each block what its enclosing elements are meant for.
+
+    Names do not count against an element around the page's main article or
+    most of its plain text: there they describe the layout.  Comments can be
+    longer than the article, so they take no part in that, unless the page has
+    nothing else.
+    """
+    # elements are numbered from the outside in
+    outside, talk = [False] * len(elements), [False] * len(elements)
+    for i, e in enumerate(elements):
+        outside[i] = e.boilerplate or outside[e.parent]
+        talk[i] = e.comments and not e.content or talk[e.parent]
+    for block in blocks:
+        if not outside[block.element]:
+            elements[block.element].plain += len(block.text) - block.linked
+    for e in reversed(elements[1:]):
+        elements[e.parent].plain += e.plain
+    cores = [i for i, e in enumerate(elements) if e.core and not outside[i] and e.plain]
+    at = max(cores, key=lambda i: (not talk[i], elements[i].plain), default=0)
+    article = at > 0 and not talk[at]
+    while at:
+        elements[at].named = False
+        at = elements[at].parent
+    story = elements[0].plain - sum(e.plain for i, e in enumerate(elements) if talk[i] and not talk[e.parent])
+    counts = [(0, 0, 0)] * len(elements)
+    for i, e in enumerate(elements):
+        # beside an article, a long notice is no article of its own unless it is called one
+        most = 2 * e.plain > story and (e.content or not article) and not (talk[i] and story)
+        boilerplate, named, content = counts[e.parent]
+        counts[i] = boilerplate + e.boilerplate, named + (e.named and not most), content + e.content
+    for block in blocks:
+        block.boilerplate, block.named, block.content = counts[block.element]
+
+
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks of text of a page, in page order."""
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader.finish_block()
+    _judge_elements(reader.blocks, reader.elements)
     return reader.blocks
 
 
 def block_costs(block: Block) -> tuple[int, int]:
     """Costs of calling a block boilerplate and of calling it content.
 
-    What its elements are meant for weighs most, then links, then length; a
-    long plain paragraph outside any such element reads as content.
+    What its elements are meant for weighs most, then their names, links and
+    length; a long plain paragraph outside any such element reads as content,
+    and one inside content elements does so against a single name.
     """
     words = block.text.count(" ") + 1
     density = block.linked / len(block.text)
     content = 20 + 40 * min(block.content, 2) + min(words, 40) + 30 * (block.tag in ("h1", "p", "pre", "blockquote"))
-    boilerplate = 400 * min(block.boilerplate, 2) + round(120 * density) + 20 * (words < 4 and block.tag not in ("p", "h1", "h2", "h3"))
+    boilerplate = 400 * min(block.boilerplate, 2) + 160 * min(block.named, 2) + round(120 * density) + 20 * (words < 4 and block.tag not in ("p", "h1", "h2", "h3"))
     return content, boilerplate
 
 
@@ -228,7 +287,7 @@ def main_text(html: str | None) -> str:
     edges: list[tuple[int, int, int]] = []
     last: dict[int, int] = {}
     for i, block in enumerate(blocks):
-        if i and block.boilerplate == blocks[i - 1].boilerplate:
+        if i and (block.boilerplate, block.named) == (blocks[i - 1].boilerplate, blocks[i - 1].named):
             edges.append((i - 1, i, 10))
         if block.parent in last:
             edges.append((last[block.parent], i, 30))

@@ -267,6 +267,30 @@ def test_a_page_may_leave_its_head_open(begin):
     assert main_text.main_text(page) == "The whole text of a short page."
 
 
+STORY = "<p>" + "A plain sentence of the story goes on. " * 6 + "</p><p>It ends here.</p>"
+TALK = "<p>" + "Someone had a lot to say about this. " * 20 + "</p>"
+
+
+@pytest.mark.parametrize(
+    ("page", "kept", "dropped"),
+    [
+        (f'<div class="content has-sidebar"><h1>Name</h1>{STORY}</div><div class="sidebar"><p>Buy now.</p></div>', ["Name", "ends here"], ["Buy"]),
+        (f'<div class="sidebar right"><article><h1>Name</h1>{STORY}</article></div>', ["Name", "ends here"], []),
+        (f'<div id="widget-2"><h1>Name</h1>{STORY}</div><div class="related"><a href=x>More</a></div>', ["Name", "ends here"], ["More"]),
+        (f'<article><header class="entry-header"><h1>Name</h1></header>{STORY}</article>', ["Name", "ends here"], []),
+        (f'<article><div class="entry-header"><h1>Name</h1></div>{STORY}</article>', ["Name", "ends here"], []),
+        (f'<main><article>{STORY}<div class="promo text">{STORY.replace("ends", "goes on")}</div></article></main>', ["ends here", "goes on here"], []),
+        (f'<div class="post comments-open">{STORY}</div><div class="comments">{TALK}</div>', ["ends here"], ["Someone"]),
+        (f'<article>{STORY}</article><section id="comments"><article>{TALK}</article></section>', ["ends here"], ["Someone"]),
+        (f'<div class="post comments-open">{STORY}</div>', ["ends here"], []),
+        (f'<div id="discussion">{STORY}</div>', ["ends here"], []),
+    ],
+)
+def test_names_of_a_layout_do_not_cost_the_text(page, kept, dropped):
+    text = main_text.main_text(f"<html><head></head><body>{page}</body></html>")
+    assert all(k in text for k in kept) and not any(d in text for d in dropped)
+
+
 def test_minimum_cut_equals_the_best_labelling():
     rng = random.Random(10)
     for _ in range(60):
