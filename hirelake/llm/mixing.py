@@ -49,7 +49,8 @@ def source_targets(sizes: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
 
 # Folds documents into decided ones and one that may still be open.  The carried
 # document c and the next one x exchange words until one of them has a whole
-# number of copies; c gains words with probability p, so expected copies stay the same.
+# number of copies.  If `up` words can move to c and `down` words from it, c gains
+# with probability down / (up + down), so the expected copies of both stay the same.
 _FOLD = """
 aggregate(
   slice(docs, 2, size(docs)),
@@ -62,12 +63,17 @@ aggregate(
 """
 
 
-def _fold(seed: int) -> Column:
+def _draw(seed: int | str, *positions: str) -> str:
+    """A number from 0 to 1 (less than 1) that depends on the positions and the seed only."""
+    return f"(pmod(xxhash64({', '.join(positions)}, {seed}), 1000000007) / 1000000007D)"
+
+
+def _fold(seed: int | str) -> Column:
+    """Fold the column `docs`; `seed` is a number or names a column."""
     c, x = "acc.c", "x"
     up = f"least((1 - {c}.p) * {c}.size, {x}.p * {x}.size)"  # words that can move from x to c
     down = f"least({c}.p * {c}.size, (1 - {x}.p) * {x}.size)"  # and from c to x
-    # drawn once for c, so it keeps its direction until it is whole and never wanders between neighbours
-    rise = f"(pmod(xxhash64({c}.position, {seed}), 1000003) / 1000003D < {c}.p)"
+    rise = f"({_draw(seed, f'{c}.position', f'{x}.position')} * ({up} + {down}) < {down})"
 
     def doc(d: str, p: str) -> str:
         return f"named_struct('position', {d}.position, 'doc_id', {d}.doc_id, 'text_key', {d}.text_key, 'size', {d}.size, 'p', cast({p} as double))"
@@ -93,8 +99,9 @@ def mix_sources(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = 17, f
     size).  The fractions are rounded together: in groups of `fan_in` documents
     of like size, pairs exchange words until one has a whole count; the one
     document left open in each group goes on to the next level of a reduction
-    tree, and the last of a source is rounded to the nearer side.  So a source
-    misses its target by less than one document.
+    tree, and the last of a source is drawn by its fraction.  So a source misses
+    its target by less than one document, and over all seeds each document is
+    taken as often as its source's rate says.
 
     Returns doc_id, size (words), source_size, target, copies (0 to
     `max_copies`) and text_key (a hash of the text), one row per input row; equal input gives equal output.
@@ -123,7 +130,8 @@ def mix_sources(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = 17, f
         if left == 1:
             break
         level = folded.select("source", F.floor(F.col("g") / fan_in).alias("g"), F.col("f.c").alias("d"))
-    last = folded.select("source", F.col("f.c").alias("d"))
+    drawn = F.expr(f"if({_draw(seed, 'f.c.position')} < f.c.p, 1D, 0D)")
+    last = folded.select("source", F.col("f.c").withField("p", drawn).alias("d"))
     taken = done.unionByName(last).select("source", "d.*").unionByName(
         placed.where("size = 0").select("source", "position", "doc_id", "text_key", "size", F.lit(0.0).alias("p"))
     )

@@ -214,6 +214,16 @@ def test_mix_comes_near_its_targets(spark):
     assert all(abs(taken[s] - targets[s]) <= 60 for s in targets)
 
 
+@pytest.mark.parametrize("fraction", [0.05, 0.1, 0.6])
+def test_every_document_enters_the_mix_as_often_as_due(spark, fraction):
+    docs = f"transform(sequence(0L, 63L), i -> named_struct('position', i, 'doc_id', i, 'text_key', i, 'size', 100L + i % 3, 'p', {fraction}D))"
+    folded = spark.range(4_000).selectExpr("id AS seed", f"{docs} AS docs").select(mixing._fold("seed").alias("f"))
+    taken = folded.select(F.explode(F.concat("f.done", F.array("f.c"))).alias("d")).groupBy("d.position").agg(F.avg("d.p").alias("share"))
+    shares = [r.share for r in taken.collect()]
+    spread = (fraction * (1 - fraction) / 4_000) ** 0.5
+    assert len(shares) == 64 and all(abs(s - fraction) < 5 * spread for s in shares)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(7)
     parts = {"aa": ["ban", "dor", "kel", "mis"], "bb": ["tuv", "xyl", "zem", "qua"], "cc": ["éfo", "ñig", "jür", "wop"]}
