@@ -114,6 +114,22 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
         assert " ".join(found[3:-3]) in shared
 
 
+def test_passages_that_meet_are_all_compared(spark):
+    rng = random.Random(5)
+    while True:  # until three versions of a text have the same MinHash values
+        base = words(rng, 31).split()
+        texts = [" ".join([*base[:k], "changed", *base[k + 1 :]]) for k in (2, 29, 30)]
+        _, hashes, bounds = next(passages.word_chunks(pa.array(texts)))
+        if len(set(passages._paragraphs(hashes, bounds, 31)[3].tolist())) == 1:
+            break
+    grams = [gram_set(t) for t in texts]
+    alike = lambda i, j: len(grams[i] & grams[j]) / len(grams[i] | grams[j]) >= 0.8
+    assert alike(1, 2) and not alike(0, 1) and not alike(0, 2)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = passages.repeated_passages(docs, min_words=31).collect()
+    assert sorted((r.doc_id, r.kept, r.keep_id) for r in got) == [(1, True, 1), (2, False, 1)]
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((40, 16))
