@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from hirelake.functions.coerce import is_missing_token, lenient_date, lenient_long, missing_to_empty
 from hirelake.schema import DATE_COLUMNS, ID_COLUMNS, MISSING_VALUE_TOKENS, POSTING_COLUMNS
 
-# one field, starting at the record start or right after a comma: a
-# double-quoted run ("" escapes a quote) or any run without commas; possessive,
-# so a field of any length needs no stack
-_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# a double-quoted run ("" escapes a quote); only the start of a field opens one,
+# so quotes anywhere else, as in 19" monitor, are plain text.  All patterns are
+# possessive, so a field of any length needs no stack
+_QUOTED_RUN = r'"([^"]*+(?:""[^"]*+)*+)"'
+# one field, starting at the record start or right after a comma
+_FIELD = rf"(?<=^|,)((?:{_QUOTED_RUN})?+[^,]*+)"
+_QUOTED_FIELD = rf"(?s)^{_QUOTED_RUN}(.*+)$"
 
 STATUS_LOADED = "loaded"
 STATUS_EMPTY = "empty"
@@ -31,16 +34,19 @@ STATUS_REJECTED = "rejected"
 def split_record(record: Column) -> Column:
     """Split one CSV record into its unquoted fields (array<string>).
 
-    Quoted fields may contain commas, newlines and doubled quotes.  An empty
-    record is one empty field; cells missing at the end are read as ''.
+    Quoted fields may contain commas, newlines and doubled quotes; text between
+    the closing quote and the next comma belongs to the field.  An opening quote
+    that is never closed is plain text.  An empty record is one empty field;
+    cells missing at the end are read as ''.
     """
     raw = F.regexp_extract_all(record, F.lit(_FIELD), 1)
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        return F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))
+
     return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
-        ).otherwise(f),
+        raw, lambda f: F.when(f.startswith('"') & f.rlike(_QUOTED_FIELD), unquoted(f)).otherwise(f)
     )
 
 
@@ -189,9 +195,10 @@ def rejected_values(records: DataFrame, tokens: Sequence[str] = MISSING_VALUE_TO
     return rejected_cells(bound_records(records), tokens)
 
 
-# one CSV record: quoted runs (which may hold newlines) and other characters up
-# to the end of the line; blank lines hold no record
-_RECORD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++)++'
+# one CSV record: fields up to a line break outside quoted runs; blank lines
+# hold no record
+_CELL = rf"(?:{_QUOTED_RUN})?+[^,\r\n]*+"
+_RECORD = rf"(?![ \t]*+(?:[\r\n]|\z)){_CELL}(?:,{_CELL})*+"
 
 
 def records_from_files(spark, path: str) -> DataFrame:
@@ -199,7 +206,7 @@ def records_from_files(spark, path: str) -> DataFrame:
     landed_at, line_no, record), ready for the history load.
 
     Each file is read whole and cut into records where a line break falls
-    outside quotes; line 0 is the header.  file_id is a stable hash of the
+    outside quoted fields; line 0 is the header.  file_id is a stable hash of the
     file's path and landed_at its modification time.  A file is one task, so
     very large single exports should be split before landing.
     """

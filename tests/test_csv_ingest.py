@@ -3,7 +3,9 @@ of the whole load against a plain-Python reading of the same records."""
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
 
 import duckdb
@@ -110,3 +112,34 @@ def test_records_from_files(spark):
     ]
     rows = sorted(rows_of(csv_exports.history_rows(records)), key=str)
     assert [r[:4] for r in rows] == [(1, 2, "u", "multi\nline, title"), (3, 4, "u", "t")]
+
+
+# made-up export text with quotes in every place a writer may leave them
+STRAY_QUOTES = "\n".join(
+    [
+        HEADER,
+        '1,1,u,19" monitor tester,Sales,Oslo,Acme,2024-01-05,',
+        '2,2,u,20" pipe fitter,"Sales, ""B2B""",Oslo,Acme,2024-01-05,',
+        '3,3,u,"two\nlines",Sales,Oslo,Acme,2024-01-05,',
+        "",
+        "  ",
+        '4,4,u,"Lead" engineer "A",Sales,"",Acme,2024-01-05,',
+        '5,5,u,5" and 6",Sales,Oslo,"Acme"" ",2024-01-05,',
+        '6,6,u,"",""" ""","a,b"c"d,Acme,2024-01-05,',
+    ]
+)
+
+
+def test_files_with_stray_quotes_keep_every_record(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(STRAY_QUOTES + "\n")
+    landed = csv_exports.records_from_files(spark, str(tmp_path))
+    got = landed.orderBy("line_no").select(csv_exports.split_record(landed.record)).collect()
+    expected = [row for row in csv.reader(io.StringIO(STRAY_QUOTES)) if "".join(row).strip()]
+    assert [r[0] for r in got] == expected
+    assert csv_exports.history_rows(landed).count() == 6
+
+
+def test_an_unclosed_quote_costs_no_other_record(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(f'{HEADER}\r\n1,1,u,"open,d,l,c,,\r\n2,2,u,t,d,l,c,,\r\n')
+    rows = csv_exports.history_rows(csv_exports.records_from_files(spark, str(tmp_path))).collect()
+    assert sorted((r.job_id, r.title) for r in rows) == [(1, '"open'), (2, "t")]
