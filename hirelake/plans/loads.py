@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hirelake.operators import cleaning, quality, reports, silver
+from hirelake.operators.sizing import broadcast_if_bounded
 from hirelake.plans import views
 from hirelake.plans.silver import SilverBase
 from hirelake.plans.storage import SnapshotStore
@@ -98,6 +99,31 @@ def load_history(spark: SparkSession, records: DataFrame, store: SnapshotStore)
     return LoadReport("posting_history", result.rows, "loaded")
 
 
+AUDIT_TABLE = "feed_response_audit"
+_AUDIT_SCHEMA = (
+    "response_id long, board_id long, fetched_at timestamp, status_code int, outcome string, job_count int, object_jobs long"
+)
+
+
+def stored_audit(responses: DataFrame, store: SnapshotStore) -> DataFrame:
+    """The response audit of `responses`, parsing only those the store has not seen.
+
+    Each load adds the audit of its new responses to the store, so the work of
+    a refresh follows what has landed since the last one.  Bodies are read for
+    new responses only; everything else needs their ids.
+    """
+    earlier = store.batch_paths(AUDIT_TABLE)
+    new = responses
+    if earlier:
+        known = store.read_batches(AUDIT_TABLE, _AUDIT_SCHEMA).select("response_id")
+        state_root(responses.sparkSession)
+        new_ids = responses.select("response_id").distinct().join(known, "response_id", "left_anti").checkpoint()
+        new = responses.join(broadcast_if_bounded(new_ids, new_ids.count()), "response_id", "left_semi")
+    store.write_batch(AUDIT_TABLE, len(earlier), feeds.feed_response_audit(new))
+    audit = store.read_batches(AUDIT_TABLE, _AUDIT_SCHEMA)
+    return audit.join(responses.select("response_id"), "response_id", "left_semi") if earlier else audit
+
+
 def load_current(
     spark: SparkSession, responses: DataFrame, boards: DataFrame, store: SnapshotStore
 ) -> LoadReport:
@@ -108,9 +134,7 @@ def load_current(
     such board at all, nothing is written and the old snapshot stays.
     """
     board_count = boards.count()
-    # one small row per response; checkpointed so the bodies are parsed once
-    state_root(spark)
-    audit = feeds.feed_response_audit(responses).checkpoint()
+    audit = stored_audit(responses, store)
     chosen = feeds.chosen_responses(audit, boards)
     chosen_boards = chosen.count()
     previous = store.read("posting_current", POSTING_SCHEMA)

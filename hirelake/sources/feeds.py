@@ -13,7 +13,6 @@ report needs first, and the copies are dropped on (response_id, position).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from hirelake.functions.coerce import iso_calendar_date, lenient_long
 from hirelake.functions.dates import utc_date
 from hirelake.operators.sizing import broadcast_if_bounded
 from hirelake.schema import POSTING_COLUMNS
+from hirelake.session import state_root
 
 OUTCOME_HTTP_ERROR = "http_error"
 OUTCOME_MALFORMED = "malformed"
@@ -86,10 +86,13 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     `job_count`.  Copies of a response are still separate rows here.
 
     The body is parsed once, keeping only its 'jobs' array.  A body the parser
-    flags is re-checked (rarely) to tell invalid JSON, which is 'malformed',
-    from a valid object whose 'jobs' is not an array, which is 'empty'.  Each
-    step is its own projection so the parsed value is computed once.
+    flags is read again (rarely) to tell invalid JSON, which is 'malformed',
+    from a valid object whose 'jobs' is not an array, which is 'empty'.  An
+    object may repeat a key; the last value counts, for which the session's
+    variant setting is switched on.  Each step is its own projection so the
+    parsed value is computed once.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.from_json(F.col("body"), _BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     parsed = responses.select(
         "response_id",
@@ -107,16 +110,18 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     flagged = F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull()
-    readable = F.col("object_shaped") & (F.size(strict) == 1) & F.when(flagged, F.try_parse_json(F.col("body")).isNotNull()).otherwise(
-        F.lit(True)
+    reread = parsed.select(
+        "*", flagged.alias("flagged"), F.when(flagged, F.try_parse_json(F.col("body"))).alias("whole")
     )
-    with_jobs = parsed.select(
+    with_jobs = reread.select(
         "response_id",
         "board_id",
         "fetched_at",
         "status_code",
-        readable.alias("readable"),
-        F.col("doc.jobs").alias("jobs"),
+        (F.col("object_shaped") & (F.size(strict) == 1) & (~F.col("flagged") | F.col("whole").isNotNull())).alias("readable"),
+        F.when(F.col("flagged"), F.try_variant_get("whole", "$.jobs", "array<variant>"))
+        .otherwise(F.col("doc.jobs"))
+        .alias("jobs"),
     )
     outcome = (
         F.when(F.col("status_code") != 200, F.lit(OUTCOME_HTTP_ERROR))
@@ -163,6 +168,13 @@ def feed_response_audit(responses: DataFrame) -> DataFrame:
     )
 
 
+def settled_audit(responses: DataFrame) -> DataFrame:
+    """The response audit, one small row per response, written to the checkpoint
+    folder so that several readers parse the bodies once."""
+    state_root(responses.sparkSession)
+    return feed_response_audit(responses).checkpoint()
+
+
 def _exploded_jobs(responses: DataFrame) -> DataFrame:
     """One row per element of 'jobs' of readable responses.  `jobs` is NULL for
     every other outcome, so no filter is needed (a filter on the outcome would
@@ -326,8 +338,7 @@ def feed_snapshot(
     Boards with a chosen response get that response's jobs; every other
     current row (by company) is kept unchanged, however stale.
     """
-    # one small row per response, used twice below: kept so bodies parse once
-    audit = feed_response_audit(responses).persist(StorageLevel.MEMORY_AND_DISK) if audit is None else audit
+    audit = settled_audit(responses) if audit is None else audit
     bound = _board_bound(boards, board_count)
     chosen = chosen_responses(audit, boards)
     fresh = snapshot_rows(responses, boards, chosen, bound)
@@ -339,8 +350,7 @@ def feed_snapshot(
 def feed_board_status(responses: DataFrame, boards: DataFrame, audit: DataFrame | None = None) -> DataFrame:
     """Per board: 'loaded' from its chosen response (with the jobs it carries) or
     'skipped', how many responses it has and when it was last fetched."""
-    # one small row per response, used three times below: kept so bodies parse once
-    audit = feed_response_audit(responses).persist(StorageLevel.MEMORY_AND_DISK) if audit is None else audit
+    audit = settled_audit(responses) if audit is None else audit
     chosen = chosen_responses(audit, boards).select("board_id", "chosen_response_id")
     per_board = audit.groupBy("board_id").agg(
         F.count(F.lit(1)).alias("responses"), F.max("fetched_at").alias("last_fetched_at")

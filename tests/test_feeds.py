@@ -116,6 +116,23 @@ def test_outcomes_and_snapshot(spark):
     assert status == {1: ("loaded", 2, 1, 5), 2: ("skipped", None, 0, 4)}
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    # made-up bodies; a plain JSON parser reads all of them
+    bodies = [
+        '{"jobs": [{"id": 1, "id": 2, "departments": [{"name": "a", "name": "b"}]}]}',
+        '{"jobs": [{"id": 1}], "jobs": [{"id": 3}, {"id": 4}]}',
+        '{"jobs": [{"id": 1}], "jobs": null}',
+        '{"jobs": [{"id": 1}], "jobs": {}}',
+        '{"jobs": {}, "meta": {"a": 1, "a": 2}, "jobs": [{"id": 5}]}',
+    ]
+    resp = responses(spark, [(i, 1, T0, 200, body) for i, body in enumerate(bodies)])
+    counts = {r.response_id: (r.outcome, r.job_count) for r in feeds.feed_response_audit(resp).collect()}
+    read = [json.loads(body)["jobs"] or [] for body in bodies]
+    assert counts == {i: ("jobs" if jobs else "empty", len(jobs)) for i, jobs in enumerate(read)}
+    rows = feeds.feed_job_flatten(resp, boards(spark)).collect()
+    assert sorted((r.response_id, r.job_id, r.department) for r in rows) == [(0, 2, "b"), (1, 3, ""), (1, 4, ""), (4, 5, "")]
+
+
 def test_late_response_does_not_win(spark):
     newer = json.dumps({"jobs": [{"id": 1}]})
     older = json.dumps({"jobs": [{"id": 2}]})

@@ -208,3 +208,19 @@ def test_refresh_from_files_and_feeds_outlives_the_session(spark):
     assert spark.read.parquet(f"{folder}/lake/failed_fetches").select("board_id").distinct().collect() == [(2,)]
     assert store.read("posting_history").count() == 1
     assert loads.publish_store(spark, store).count() == 9
+
+
+def test_a_second_load_parses_new_responses_only(spark):
+    store = fresh_store(spark)
+    store.replace("posting_current", spark.createDataFrame([], POSTING_SCHEMA))
+    boards = spark.createDataFrame([(1, "a", "Acme", "http://a.example", True, T0)], JOB_BOARD_SCHEMA)
+    first = (1, 1, T0, 200, json.dumps({"jobs": [{"id": 1}]}))
+    second = (2, 1, T0 + dt.timedelta(days=1), 200, json.dumps({"jobs": [{"id": 2}, {"id": 3}]}))
+    landed = spark.createDataFrame([first], FEED_RESPONSE_SCHEMA)
+    assert loads.load_current(spark, landed, boards, store).rows_loaded == 1
+    more = spark.createDataFrame([first, second, second], FEED_RESPONSE_SCHEMA)
+    assert loads.load_current(spark, more, boards, store).rows_loaded == 2
+    paths = store.batch_paths(loads.AUDIT_TABLE)
+    assert sorted(tuple(r.response_id for r in spark.read.parquet(p).collect()) for p in paths) == [(1,), (2,)]
+    # a load of earlier responses does not look at later ones
+    assert loads.load_current(spark, landed, boards, store).rows_loaded == 1
