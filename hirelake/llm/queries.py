@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import jaccard_join, language, main_text, mixing, naming, packing, passages, projections, token_files, toxicity
+from hirelake.llm import jaccard_join, language, main_text, mixing, naming, packing, passages, personal_data, projections
+from hirelake.llm import token_files, toxicity, whitening
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -80,3 +81,17 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that stand in several documents."""
     return passages.repeated_passages(_table(spark, base_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coordinates of all embeddings along their 32 leading components, with unit variance."""
+    return whitening.whiten_embeddings(_table(spark, base_dir, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds personal data, with a digest of the common kinds."""
+    found = personal_data.find_personal_data(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    common = ["email", "ip", "card", "phone"]
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in common]
+    digest = F.sha2(personal_data.span_list(F.col("spans"), common).cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, personal_data.span_list(F.col("spans")).alias("spans"))
