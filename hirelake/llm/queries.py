@@ -92,6 +92,6 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every document holds personal data, with a digest of the common kinds."""
     found = personal_data.find_personal_data(_table(spark, base_dir, "documents").select("doc_id", "text"))
     common = ["email", "ip", "card", "phone"]
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in common]
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common]
     digest = F.sha2(personal_data.span_list(F.col("spans"), common).cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, personal_data.span_list(F.col("spans")).alias("spans"))
