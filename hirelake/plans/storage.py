@@ -135,6 +135,18 @@ class SnapshotStore:
             raise FileNotFoundError(f"no committed state of {name} before micro-batch {batch_id}")
         return self.spark.createDataFrame([], schema)
 
+    def latest_state(self, name: str, schema: StructType | str) -> DataFrame:
+        """What the last committed micro-batch wrote under `name`, for tables that
+        every micro-batch writes whole; no rows before the first."""
+        base = f"{self.root}/{name}"
+        fs, p = self._fs_and_path(base)
+        folders = [b.getPath().getName() for b in fs.listStatus(p) if b.isDirectory()] if fs.exists(p) else []
+        for batch in sorted((int(f.removeprefix("batch_id=")) for f in folders if f.startswith("batch_id=")), reverse=True):
+            path = self._newest_attempt(f"{base}/batch_id={batch}")
+            if path is not None:
+                return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
+
     def batch_paths(self, name: str) -> list[str]:
         """The newest committed attempt folder of every batch written under `name`."""
         base = f"{self.root}/{name}"
