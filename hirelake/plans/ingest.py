@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.operators.asof import postings_as_of_feed as with_feed_versions
+from hirelake.operators.cleaning import clean_postings, normalize_rows
 from hirelake.plans import loads
 from hirelake.schema import POSTING_SCHEMA
 from hirelake.session import state_root
@@ -114,3 +116,9 @@ def feed_job_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each board job, with the time from which and until which it was listed."""
     responses = read_table(spark, base_dir, "feed_responses")
     return feeds.feed_job_versions(feeds.feed_response_audit(responses), feeds.extracted_jobs(responses))
+
+
+def postings_as_of_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each clean history posting with the job version its board's feed showed on the open date."""
+    postings = clean_postings(normalize_rows(read_table(spark, base_dir, "posting_history")))
+    return with_feed_versions(postings, feed_job_versions(spark, base_dir))
