@@ -11,10 +11,12 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from hirelake.operators import approx, identity, jobs, models, quality, reports, silver, similarity, timeseries
+from hirelake.operators import approx, identity, jobs, linkage, models, quality, reports, silver, similarity, timeseries
 from hirelake.operators.cleaning import clean_postings as clean_rows
 from hirelake.operators.cleaning import normalize_rows
+from hirelake.plans.loads import new_store
 from hirelake.plans.silver import SilverBase
+from hirelake.plans.storage import SnapshotStore
 from hirelake.session import state_root
 from hirelake.sources.landing import read_landing, read_table
 
@@ -259,3 +261,15 @@ def job_master_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def time_to_fill_survival(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
     """Share of roles still open after each number of days per department, roles still open included."""
     return jobs.time_to_fill_survival(SilverBase.read(spark, base_dir).clean, as_of)
+
+
+def job_record_linkage(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Pairs of job ids that probably stand for one role, with the chance of a match.
+
+    The fitted chances are kept as table `job_linkage_model` in `store` (a new
+    folder by default), for review.
+    """
+    found, model = linkage.link_job_records(job_master_records(spark, base_dir))
+    kept = SnapshotStore(spark, store) if store else new_store(spark, "job-linkage")
+    kept.replace("job_linkage_model", linkage.model_table(spark, model))
+    return found
