@@ -81,9 +81,10 @@ def _board_bound(boards: DataFrame, board_count: int | None) -> int:
 _BODY_SCHEMA = "jobs array<variant>, _corrupt_record string"
 
 
-def parsed_responses(responses: DataFrame) -> DataFrame:
+def parsed_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each landed row with `outcome`, `jobs` (array<variant>, when readable) and
-    `job_count`.  Copies of a response are still separate rows here.
+    `job_count`.  Copies of a response are still separate rows here.  Columns
+    named in `keep` are carried through.
 
     The body is parsed once, keeping only its 'jobs' array.  A body the parser
     flags is read again (rarely) to tell invalid JSON, which is 'malformed',
@@ -118,6 +119,7 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
         "board_id",
         "fetched_at",
         "status_code",
+        *keep,
         (F.col("object_shaped") & (F.size(strict) == 1) & (~F.col("flagged") | F.col("whole").isNotNull())).alias("readable"),
         F.when(F.col("flagged"), F.try_variant_get("whole", "$.jobs", "array<variant>"))
         .otherwise(F.col("doc.jobs"))
@@ -134,6 +136,7 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
         "board_id",
         "fetched_at",
         "status_code",
+        *keep,
         outcome.alias("outcome"),
         "jobs",
     ).select(
@@ -141,6 +144,7 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
         "board_id",
         "fetched_at",
         "status_code",
+        *keep,
         "outcome",
         F.when(F.col("outcome") == OUTCOME_JOBS, F.col("jobs")).alias("jobs"),
         F.when(F.col("outcome") == OUTCOME_JOBS, F.size("jobs")).otherwise(F.lit(0)).alias("job_count"),
@@ -175,13 +179,11 @@ def settled_audit(responses: DataFrame) -> DataFrame:
     return feed_response_audit(responses).checkpoint()
 
 
-def _exploded_jobs(responses: DataFrame) -> DataFrame:
+def _exploded_jobs(parsed: DataFrame) -> DataFrame:
     """One row per element of 'jobs' of readable responses.  `jobs` is NULL for
     every other outcome, so no filter is needed (a filter on the outcome would
     be pushed below the parse and run it twice)."""
-    return parsed_responses(responses).select(
-        "response_id", "board_id", "fetched_at", F.posexplode("jobs").alias("pos", "job")
-    )
+    return parsed.select("response_id", "board_id", "fetched_at", F.posexplode("jobs").alias("pos", "job"))
 
 
 # Parts of a job object that the posting row is built from, by JSON path.
@@ -247,9 +249,9 @@ def _posting_from_parts() -> list[Column]:
     ]
 
 
-def extracted_jobs(responses: DataFrame) -> DataFrame:
-    """The values of every job object in every readable response, keyed by
-    (response_id, pos): each response once, jobs repeated inside it kept.
+def job_values(parsed: DataFrame) -> DataFrame:
+    """The values of every job object of `parsed_responses` rows, with the keys
+    response_id, board_id, fetched_at and pos.
 
     Built in stages (parts, then their shapes, then the values) so each
     sub-value is extracted and its shape computed once per job.
@@ -257,7 +259,7 @@ def extracted_jobs(responses: DataFrame) -> DataFrame:
     keys = ["response_id", "board_id", "fetched_at", "pos"]
     job = F.col("job")
     parts = (
-        _exploded_jobs(responses)
+        _exploded_jobs(parsed)
         .where(_is_object(job))
         .select(*keys, *[variant_at(job, path).alias(name) for name, path in _JOB_PARTS.items()])
     )
@@ -267,7 +269,13 @@ def extracted_jobs(responses: DataFrame) -> DataFrame:
     kinds = schemas.select(
         *keys, *_JOB_PARTS, *[_kind_from(F.col(n), F.col(f"{n}_s")).alias(f"{n}_k") for n in _JOB_PARTS]
     )
-    return kinds.select(*keys, *_posting_from_parts()).dropDuplicates(["response_id", "pos"])
+    return kinds.select(*keys, *_posting_from_parts())
+
+
+def extracted_jobs(responses: DataFrame) -> DataFrame:
+    """The values of every job object in every readable response, keyed by
+    (response_id, pos): each response once, jobs repeated inside it kept."""
+    return job_values(parsed_responses(responses)).dropDuplicates(["response_id", "pos"])
 
 
 def job_rows(responses: DataFrame, boards: DataFrame) -> DataFrame:
@@ -392,7 +400,7 @@ def feed_shape_profile(responses: DataFrame) -> DataFrame:
     of readable responses carry that shape."""
     job = F.col("job")
     shapes = (
-        _exploded_jobs(responses)
+        _exploded_jobs(parsed_responses(responses))
         .where(_is_object(job))
         .select(
             "response_id",
