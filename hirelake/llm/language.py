@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 4_000
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")  # letters, and numerals such as ½ or Ⅷ
 _HASHES = (0x9E3779B1, 0x85EBCA77)  # odd multipliers, one per probe of the filter
 _CHUNK = 1 << 20
 
@@ -23,6 +23,10 @@ _FOLDED[65:91] += 32
 _FOLDED[[b for b in range(128) if not chr(b).isalpha()]] = 32
 
 
+def _has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _WORD_CHARACTER.finditer(text))
+
+
 def _grams(text: bytes) -> np.ndarray:
     """All 4-byte n-grams of a text as integers."""
     b = _FOLDED[np.frombuffer(b" " + text + b" ", "u1")]
@@ -31,30 +35,33 @@ def _grams(text: bytes) -> np.ndarray:
 
 @dataclass
 class LanguageFilter:
-    """Bit-sliced Bloom filters: each cell is a mask of languages, so one probe asks all of them."""
+    """Bit-sliced Bloom filters: each cell is a mask of languages, so one probe asks all of them.
+
+    A mask holds 64 languages; more of them take a further row of cells each.
+    """
 
     languages: list[str]
-    cells: np.ndarray
+    cells: np.ndarray  # a row per 64 languages
     false_positives: np.ndarray
 
     def _masks(self, grams: np.ndarray) -> np.ndarray:
-        shift = np.uint32(33 - len(self.cells).bit_length())
-        masks = self.cells[(grams * np.uint32(_HASHES[0])) >> shift]
-        return masks & self.cells[(grams * np.uint32(_HASHES[1])) >> shift]
+        shift = np.uint32(33 - self.cells.shape[1].bit_length())
+        masks = self.cells[:, (grams * np.uint32(_HASHES[0])) >> shift]
+        return masks & self.cells[:, (grams * np.uint32(_HASHES[1])) >> shift]
 
     def shares(self, text: str) -> np.ndarray:
         """Share of the text's n-grams that each language knows, less what chance adds."""
         data, known, total = text.encode("utf-8", "replace"), np.zeros(len(self.languages)), 0
         for a in range(0, len(data), _CHUNK):
             masks = self._masks(_grams(data[a : a + _CHUNK]))
-            total += len(masks)
+            total += masks.shape[1]
             for i in range(len(self.languages)):
-                known[i] += np.count_nonzero(masks & masks.dtype.type(1 << i))
+                known[i] += np.count_nonzero(masks[i // 64] & masks.dtype.type(1 << i % 64))
         return np.clip((known / max(total, 1) - self.false_positives) / (1 - self.false_positives), 0, 1)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with the largest share (the first in order on a tie) and how far it leads, 0 to 1."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not _has_letter(text):
             return UNDETERMINED, 0.0
         shares = self.shares(text)
         best = int(shares.argmax())
@@ -69,8 +76,6 @@ def fit_filter(examples: list[tuple[str, str]], min_share: float = 0.02, log_cel
     wrong labels teach nothing.
     """
     languages = sorted({lang for _, lang in examples})
-    if len(languages) > 64:
-        raise ValueError("a mask holds at most 64 languages")
     rates = []
     for language in languages:
         texts = [np.unique(_grams(t.encode("utf-8", "replace"))) for t, lang in examples if lang == language]
@@ -81,25 +86,28 @@ def fit_filter(examples: list[tuple[str, str]], min_share: float = 0.02, log_cel
     for i, (own, rate) in enumerate(rates):
         table[i, np.searchsorted(grams, own)] = rate
     known = (table >= min_share) & (table * 3 >= table.max(axis=0, initial=0))
-    kind = next(k for k, bits in (("u1", 8), ("u2", 16), ("u4", 32), ("u8", 64)) if len(languages) <= bits)
-    cells = np.zeros(1 << log_cells, kind)
+    kind = next(k for k, bits in (("u1", 8), ("u2", 16), ("u4", 32), ("u8", 64)) if min(len(languages), 64) <= bits)
+    cells = np.zeros((max(-(-len(languages) // 64), 1), 1 << log_cells), kind)
+    filled = np.zeros(len(languages))
     for i in range(len(languages)):
+        row, bit = cells[i // 64], cells.dtype.type(1 << i % 64)
         for h in _HASHES:
-            at = (grams[known[i]] * np.uint32(h)) >> np.uint32(32 - log_cells)
-            cells[at] |= cells.dtype.type(1 << i)
-    filled = np.array([np.count_nonzero(cells & cells.dtype.type(1 << i)) for i in range(len(languages))])
-    return LanguageFilter(languages, cells, (filled / len(cells)) ** len(_HASHES))
+            row[(grams[known[i]] * np.uint32(h)) >> np.uint32(32 - log_cells)] |= bit
+        filled[i] = np.count_nonzero(row & bit)
+    return LanguageFilter(languages, cells, (filled / (1 << log_cells)) ** len(_HASHES))
 
 
 def sample_examples(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> list[tuple[str, str]]:
-    """Up to about `max_examples` labelled texts of each language, drawn by a hash of the text."""
+    """Up to about `max_examples` different labelled texts of each language, drawn by a hash of the text."""
     labelled = docs.where("text is not null and lang is not null").select("text", F.col("lang").alias("_lang"))
-    counts = {r["_lang"]: r["n"] for r in labelled.groupBy("_lang").agg(F.count("*").alias("n")).collect()}
+    labelled = labelled.withColumn("_key", F.xxhash64("text"))
+    counts = {r["_lang"]: r["n"] for r in labelled.groupBy("_lang").agg(F.count_distinct("_key").alias("n")).collect()}
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, max_examples / n)]) if counts else None
     if share is None:
         return []
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0 < share[F.col("_lang")]
-    return [(r["text"], r["_lang"]) for r in labelled.where(drawn).toLocalIterator()]
+    drawn = F.pmod("_key", F.lit(1_000_003)) / 1_000_003.0 < share[F.col("_lang")]
+    examples = labelled.where(drawn).groupBy("_lang", "_key").agg(F.min("text").alias("text"))
+    return [(r["text"], r["_lang"]) for r in examples.toLocalIterator()]
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:

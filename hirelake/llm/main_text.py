@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # Elements whose content is never text of the page.
-_HIDDEN = set("script style noscript template head title svg math iframe object canvas textarea select option datalist button".split())
+_HIDDEN = set("script style noscript template head title svg annotation annotation-xml iframe object canvas textarea select option datalist button".split())
 # Elements that can stand in a head; any other one, and text, ends a head left open.
 _IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 # Elements that end a block of text.
@@ -24,12 +24,19 @@ _BLOCK = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BOILERPLATE = set("nav footer aside form menu dialog search fieldset".split())
 _CONTENT = set("article main".split())
+# Some servers wrap the whole page in one of these.
+_WRAPPER = {"form", "fieldset"}
 # Words in class, id and role that tell what an element is for, or only how its parts are laid out.
 _BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|newsletter|subscribe|signup|login|"
+    r"(?:^|[\s_-])(?:(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|newsletter|subscribe|signup|login|"
     r"nav\w*|menus?|breadcrumbs?|toolbar|pagination|pager|side-?bar|widgets?|footer|masthead|site-?header|header|contentinfo|"
-    r"complementary|comments?|comment-?list|disqus|respond|repl(?:y|ies)|discussion|share|sharing|social|related|recommend\w*|"
-    r"popular|trending|tags|copyright|legal|disclaimer|popup|modal|overlay|alert|search|skip)(?=$|[\s_-]|\d)",
+    r"complementary|comments?|comment-?list|disqus|respond|repl(?:y|ies)|discussion|share|sharing|"
+    r"recommend\w*|popup|modal|overlay|skip)(?=$|[\s_-]|\d)|"
+    # words that can also name a topic, as in `social-impact`, unless only words of layout follow
+    r"(?:social|related|popular|trending|tags|copyright|legal|disclaimer|alert|search)"
+    r"(?:[_-]?(?:\d+|area|articles?|bar|block|box|buttons?|container|content|feed|follow|footer|form|header|icons?|info|inner|items?|"
+    r"links?|list|media|menu|module|nav|news|notice|panel|posts?|results?|row|section|share|stories|terms|text|topics|widget|wrap(?:per)?))*"
+    r"(?=$|\s))",
     re.I,
 )
 # Names that hold such a word but tell of something else: `has-sidebar`, `entry-header`.
@@ -66,6 +73,7 @@ class Element:
     named: bool = False
     comments: bool = False
     content: bool = False
+    wrapper: bool = False  # a form or fieldset, which may hold the whole page
     plain: int = 0  # characters outside links and boilerplate elements
 
 
@@ -76,6 +84,8 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, number, hidden
+        self.open_blocks: list[int] = []  # places in it of elements that end a block
+        self.tags: Counter[str] = Counter()  # how many of each tag are open
         self.elements = [Element(0)]
         self.text: list[str] = []
         self.linked = self.links = 0
@@ -84,9 +94,8 @@ class _Reader(HTMLParser):
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
             # a paragraph's own element is no neighbourhood; the one around it is
-            tags = [e for e in self.open if e[0] in _BLOCK]
-            inner = tags[-1] if tags else ("body", 0, False)
-            outer = tags[-2] if len(tags) > 1 else inner
+            inner = self.open[self.open_blocks[-1]] if self.open_blocks else ("body", 0, False)
+            outer = self.open[self.open_blocks[-2]] if len(self.open_blocks) > 1 else inner
             self.blocks.append(Block(text, outer[1], inner[0], min(self.linked, len(text)), element=inner[1]))
         self.text, self.linked = [], 0
 
@@ -107,19 +116,23 @@ class _Reader(HTMLParser):
         element = Element(parent, tag in _CONTENT)
         if tag not in ("body", "html"):
             names = _OTHER_NAME.sub("", " ".join(values.get(k, "") for k in ("class", "id", "role")))
-            heading = tag == "header" and any(e[0] in _CONTENT for e in self.open)  # of an article, not of the site
+            heading = tag == "header" and any(self.tags[t] for t in _CONTENT)  # of an article, not of the site
             element.boilerplate = tag in _BOILERPLATE or tag == "header" and not heading
+            element.wrapper = tag in _WRAPPER
             element.named = not element.boilerplate and not heading and bool(_BOILERPLATE_NAME.search(names))
             element.comments = element.named and bool(_COMMENT_NAME.search(names))
             element.content = element.core or bool(_CONTENT_NAME.search(names))
         hidden = hidden or tag in _HIDDEN or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
+        if tag in _BLOCK:
+            self.open_blocks.append(len(self.open))
+        self.tags[tag] += 1
         self.open.append((tag, len(self.elements), hidden))
         self.elements.append(element)
         self.links += tag == "a"
 
     def leave_head(self, anywhere: bool = False) -> None:
         """Close a head left open; `anywhere`: also with elements left open in it."""
-        at = next((i for i, e in enumerate(self.open) if e[0] == "head"), None)
+        at = next((i for i, e in enumerate(self.open) if e[0] == "head"), None) if self.tags["head"] else None
         if at is not None and (anywhere or at == len(self.open) - 1):
             self.close_from(at)
 
@@ -133,10 +146,13 @@ class _Reader(HTMLParser):
 
     def close_from(self, at: int) -> None:
         self.links -= sum(e[0] == "a" for e in self.open[at:])
+        self.tags.subtract(e[0] for e in self.open[at:])
         del self.open[at:]
+        while self.open_blocks and self.open_blocks[-1] >= at:
+            self.open_blocks.pop()
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None) if self.tags[tag] else None
         if tag in _BLOCK:
             self.finish_block()
         if at is not None and (tag in _BLOCK or not any(e[0] in _SCOPE for e in self.open[at + 1 :])):
@@ -151,6 +167,31 @@ class _Reader(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def _free_wrappers(blocks: list[Block], elements: list[Element]) -> None:
+    """Take forms that hold the page's article, or most of its running text, for mere wrappers.
+
+    Running text stands in blocks of ten words or more; a form to fill in has few.
+    """
+    if not any(e.wrapper for e in elements):
+        return
+    inside = [False] * len(elements)  # in boilerplate other than such a wrapper
+    for i, e in enumerate(elements):
+        inside[i] = e.boilerplate and not e.wrapper or inside[e.parent]
+    running, paragraphs, core = ([0] * len(elements) for _ in range(3))
+    for block in blocks:
+        if not inside[block.element] and block.text.count(" ") >= 9 and 2 * block.linked < len(block.text):
+            running[block.element] += len(block.text)
+            paragraphs[block.element] += 1
+    whole = sum(running)
+    for i in range(len(elements) - 1, 0, -1):  # elements are numbered from the outside in
+        e = elements[i]
+        core[i] += e.core and running[i]
+        if e.wrapper and (core[i] or paragraphs[i] > 1 and 2 * running[i] > whole):
+            e.boilerplate = False
+        for total in (running, paragraphs, core):
+            total[e.parent] += total[i]
+
+
 def _judge_elements(blocks: list[Block], elements: list[Element]) -> None:
     """Count for each block what its enclosing elements are meant for.
 
@@ -159,7 +200,7 @@ def _judge_elements(blocks: list[Block], elements: list[Element]) -> None:
     longer than the article, so they take no part in that, unless the page has
     nothing else.
     """
-    # elements are numbered from the outside in
+    _free_wrappers(blocks, elements)
     outside, talk = [False] * len(elements), [False] * len(elements)
     for i, e in enumerate(elements):
         outside[i] = e.boilerplate or outside[e.parent]

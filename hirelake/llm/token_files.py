@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.store import save
 from hirelake.llm.tokens import encoder
 
-MAX_CODE_BITS = 16
+CODE_BITS = 16  # longest code, unless more than 65,536 ids are in use
 BLOCK_TOKENS = 1 << 18  # a block is closed once it holds so many
 CHECKPOINT_TOKENS = 256
 
@@ -35,15 +35,17 @@ _BLOCKS = pa.schema(
 )
 
 
-def code_lengths(counts: np.ndarray, limit: int = MAX_CODE_BITS) -> np.ndarray:
-    """Optimal code lengths of at most `limit` bits, by package-merge; 0 for unused ids."""
+def code_lengths(counts: np.ndarray) -> np.ndarray:
+    """Optimal code lengths of at most 16 bits, by package-merge; 0 for unused ids.
+
+    A corpus that uses more ids than such codes can tell apart gets as many bits as it needs.
+    """
     used = np.flatnonzero(counts)
+    limit = max(CODE_BITS, (len(used) - 1).bit_length())
     lengths = np.zeros(len(counts), "u1")
     if len(used) < 2:
         lengths[used] = 1
         return lengths
-    if len(used) > 1 << limit:
-        raise ValueError(f"{len(used)} ids do not fit codes of {limit} bits")
     leaves = used[np.argsort(counts[used], kind="stable")]
     weights = counts[leaves].astype("i8")
     # per level, which of the merged items are leaves; packages are pairs of the level below
@@ -93,15 +95,16 @@ def encode_bits(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tupl
 
 
 class Decoder:
-    """Table-driven decoding: the next 16 bits name the id and its code length."""
+    """Table-driven decoding: the next bits, as many as the longest code has, name the id and its code length."""
 
     def __init__(self, lengths: np.ndarray):
+        self.bits = max(int(lengths.max(initial=0)), 1)
         codes = canonical_codes(lengths)
-        self.ids = np.zeros(1 << MAX_CODE_BITS, "u4")
-        self.sizes = np.ones(1 << MAX_CODE_BITS, "u1")
+        self.ids = np.zeros(1 << self.bits, "u4")
+        self.sizes = np.ones(1 << self.bits, "u1")
         used = np.flatnonzero(lengths)
-        used = used[np.argsort(codes[used].astype("i8") << (MAX_CODE_BITS - lengths[used].astype("i8")))]
-        spans = 1 << (MAX_CODE_BITS - lengths[used].astype("i8"))
+        used = used[np.argsort(codes[used].astype("i8") << (self.bits - lengths[used].astype("i8")))]
+        spans = 1 << (self.bits - lengths[used].astype("i8"))
         filled = int(spans.sum())
         self.ids[:filled] = np.repeat(used, spans)
         self.sizes[:filled] = np.repeat(lengths[used], spans)
@@ -116,7 +119,7 @@ class Decoder:
         for k in range(CHECKPOINT_TOKENS):
             word = np.minimum(at >> 5, last)  # past the end of the last stretch, what is read is cut off below
             window = (words[word] << np.uint64(32)) | words[word + 1]
-            value = ((window >> (48 - (at & 31)).astype("u8")) & np.uint64(0xFFFF)).astype("i8")
+            value = ((window >> (64 - self.bits - (at & 31)).astype("u8")) & np.uint64((1 << self.bits) - 1)).astype("i8")
             out[:, k] = self.ids[value]
             at += self.sizes[value]
         return out.ravel()[:count]

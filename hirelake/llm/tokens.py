@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -50,7 +51,7 @@ class TextEncoder(dict):
     machine's (little-endian) byte order.  Where the tokenizer keeps white
     space, a word stands for itself with the space before it, or with the line
     end that it begins with, and a text with other white space around a word
-    is encoded whole.
+    is encoded whole, as is one that spells out an added token.
     """
 
     def __init__(self, path: str):
@@ -59,7 +60,10 @@ class TextEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # tokens such as <|endoftext|> are found in a text before its words are
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = "|".join(re.escape(token.content) for token in added)
+        self.any_case = any(token.normalized for token in added)
         self.model = self.tokenizer.model
         self.table = _byte_characters()
         # tokenizers that keep white space attach the space before a word to it
@@ -129,11 +133,14 @@ class TextEncoder(dict):
         table = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype("i4"), np.frombuffer(b"".join(found), "<u4"))
         ids = table.take(coded.indices).flatten().to_numpy()
         at = np.append(0, np.cumsum(sizes[places]))[bounds]
+        spelled = np.zeros(len(texts), bool)
+        if self.added:
+            spelled = pc.match_substring_regex(texts, self.added, ignore_case=self.any_case).to_numpy(zero_copy_only=False)
         if not self.space:
-            for a, b in zip(at, at[1:], strict=False):
-                yield ids[a:b].tobytes()
+            for i, (a, b) in enumerate(zip(at, at[1:], strict=False)):
+                yield self._whole(texts[i].as_py()) if spelled[i] else ids[a:b].tobytes()
             return
         crowded = np.append(0, np.cumsum(np.fromiter(map(self._crowded, words), bool, len(words))[places]))[bounds]
         skip = len(self.line_end) // 4
         for i, (a, b) in enumerate(zip(at, at[1:], strict=False)):
-            yield self._whole(texts[i].as_py()) if crowded[i] < crowded[i + 1] else ids[a + skip : b].tobytes()
+            yield self._whole(texts[i].as_py()) if spelled[i] or crowded[i] < crowded[i + 1] else ids[a + skip : b].tobytes()

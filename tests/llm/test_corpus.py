@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -180,7 +181,6 @@ def test_cached_words_encode_as_whole_texts_do(name):
     rng = np.random.default_rng(3)
     texts = ["".join(rng.choice(parts + spaces * 2, rng.integers(0, 9))) for _ in range(5_000)]
     plain = Tokenizer.from_file(tokenizer(name))
-    plain.encode_special_tokens = True
     expected = [plain.encode(t, add_special_tokens=False).ids for t in texts]
     got = TextEncoder(tokenizer(name)).encode_all(pa.array([*texts, None]))
     assert [np.frombuffer(i, "<u4").tolist() for i in got] == [*expected, []]
@@ -201,6 +201,13 @@ def test_code_lengths_are_limited_and_complete():
     assert lengths[-1] == 0 and lengths.max() == 16 and sum(2.0 ** -int(n) for n in lengths if n) == 1
 
 
+def test_more_ids_than_short_codes_can_tell_apart():
+    ids = np.random.default_rng(2).permutation(np.repeat(np.arange(70_000), 2))
+    lengths = token_files.code_lengths(np.bincount(ids))
+    bits, checkpoints = token_files.encode_bits(ids, token_files.canonical_codes(lengths), lengths)
+    assert lengths.max() == 17 and (token_files.Decoder(lengths).decode(bits, checkpoints, len(ids)) == ids).all()
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, words(rng, rng.randrange(1, 60)), f"s{min(i % 40, 5)}" if i % 40 else None) for i in range(3_000)]
@@ -245,11 +252,25 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     parts = {"aa": ["ban", "dor", "kel", "mis"], "bb": ["tuv", "xyl", "zem", "qua"], "cc": ["éfo", "ñig", "jür", "wop"]}
     make = lambda lang: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(30))
     model = language.fit_filter([(make(lang), lang) for lang in parts for _ in range(40)])
-    rows = [(i, make(lang), lang) for i, lang in enumerate(list(parts) * 20)] + [(-1, None, "aa"), (-2, "", "aa"), (-3, "12 !?", "aa")]
+    rows = [(i, make(lang), lang) for i, lang in enumerate(list(parts) * 20)] + [(-1, None, "aa"), (-2, "", "aa"), (-3, "12 !? ½ ² Ⅷ", "aa")]
     got = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), model).collect()
     assert all(r.lang_pred == (r.lang if r.doc_id >= 0 else "und") and 0 <= r.score <= 1 for r in got)
 
 
+def test_a_hundred_languages():
+    rng = random.Random(4)
+    parts = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(6)] for i in range(100)}
+    make = lambda lang: " ".join(rng.choices(parts[lang], k=40))
+    model = language.fit_filter([(make(lang), lang) for lang in parts for _ in range(10)])
+    assert [model.predict(make(lang))[0] for lang in parts] == list(parts)
+
+
+def test_copies_of_a_text_are_one_example(spark):
+    rows = [("same words", "aa")] * 500 + [(f"other words {i}", "aa") for i in range(40)] + [(None, "aa"), ("x", None)]
+    examples = language.sample_examples(spark.createDataFrame(rows, "text string, lang string"), max_examples=41)
+    assert len(examples) == len(set(examples)) == 41
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     rows = [(i, words(rng, 40) + (" Blergh, " if i % 5 == 0 else " ") + words(rng, 10)) for i in range(600)] + [(900, None), (901, "")]
@@ -310,6 +331,12 @@ TALK = "<p>" + "Someone had a lot to say about this. " * 20 + "</p>"
         (f'<article>{STORY}</article><section id="comments"><article>{TALK}</article></section>', ["ends here"], ["Someone"]),
         (f'<div class="post comments-open">{STORY}</div>', ["ends here"], []),
         (f'<div id="discussion">{STORY}</div>', ["ends here"], []),
+        (f'<form id="page"><nav>Home</nav><h1>Name</h1>{STORY}{STORY}<footer>Ours</footer></form>', ["Name", "ends here"], ["Home", "Ours"]),
+        (f'<form><main><h1>Name</h1>{STORY}</main><div class="sidebar">Buy</div></form>', ["Name", "ends here"], ["Buy"]),
+        (f'<article>{STORY}</article><form>Tell us where to send our letter, and we will write to you weekly</form>', ["ends here"], ["letter"]),
+        (f'<article>{STORY}<section class="social-impact">{STORY.replace("ends", "went")}</section></article>', ["ends here", "went here"], []),
+        (f'<article>{STORY}<div class="social-links"><a href=x>Tell friends</a></div></article>', ["ends here"], ["friends"]),
+        (f'<article>{STORY}<p>where <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p></article>', ["where x=2 holds"], []),
     ],
 )
 def test_names_of_a_layout_do_not_cost_the_text(page, kept, dropped):
@@ -317,6 +344,12 @@ def test_names_of_a_layout_do_not_cost_the_text(page, kept, dropped):
     assert all(k in text for k in kept) and not any(d in text for d in dropped)
 
 
+def test_deeply_nested_pages_take_linear_time():
+    started = time.process_time()
+    assert main_text.main_text("<div>" * 20_000 + STORY) and main_text.main_text("<div>x" * 20_000)
+    assert time.process_time() - started < 10
+
+
 def test_minimum_cut_equals_the_best_labelling():
     rng = random.Random(10)
     for _ in range(60):
