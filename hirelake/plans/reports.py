@@ -11,7 +11,8 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from hirelake.operators import approx, identity, jobs, linkage, models, quality, reports, silver, similarity, timeseries
+from hirelake.operators import approx, change_points, cube, frequent, identity, jobs, linkage, models, quality, reports
+from hirelake.operators import silver, similarity, timeseries
 from hirelake.operators.cleaning import clean_postings as clean_rows
 from hirelake.operators.cleaning import normalize_rows
 from hirelake.plans.loads import new_store
@@ -273,3 +274,24 @@ def job_record_linkage(spark: SparkSession, base_dir: str, store: str | None = N
     kept = SnapshotStore(spark, store) if store else new_store(spark, "job-linkage")
     kept.replace("job_linkage_model", linkage.model_table(spark, model))
     return found
+
+
+def opening_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of steady hiring per company, from its monthly openings."""
+    return change_points.opening_change_points(SilverBase.read(spark, base_dir).normalized)
+
+
+def job_count_cube(spark: SparkSession, base_dir: str, as_of: AsOf = None, store: str | None = None) -> DataFrame:
+    """Distinct jobs for every mix of company, department, location and opening month.
+
+    The sets of jobs behind them are kept as table `job_words` in `store` (a new
+    folder by default); `cube.count_jobs` answers further questions from it.
+    """
+    kept = SnapshotStore(spark, store) if store else new_store(spark, "job-words")
+    kept.replace("job_words", cube.job_words(SilverBase.read(spark, base_dir).filled_rows(as_of)))
+    return cube.job_count_cube(kept.read("job_words"))
+
+
+def frequent_titles(spark: SparkSession, base_dir: str, min_share: str | float = "0.001") -> DataFrame:
+    """Titles that make up at least `min_share` of all titled postings."""
+    return frequent.frequent_titles(SilverBase.read(spark, base_dir).clean, min_share)
