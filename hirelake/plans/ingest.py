@@ -10,9 +10,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.operators.asof import postings_as_of_feed as with_feed_versions
 from hirelake.operators.cleaning import clean_postings, normalize_rows
+from hirelake.operators.differences import snapshot_differences as differing_rows
 from hirelake.plans import loads
 from hirelake.schema import POSTING_SCHEMA
 from hirelake.session import state_root
@@ -122,3 +124,22 @@ def postings_as_of_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clean history posting with the job version its board's feed showed on the open date."""
     postings = clean_postings(normalize_rows(read_table(spark, base_dir, "posting_history")))
     return with_feed_versions(postings, feed_job_versions(spark, base_dir))
+
+
+def snapshot_differences(spark: SparkSession, base_dir: str, days: float = 30) -> DataFrame:
+    """Rows that the responses of the last `days` changed in the current landing table.
+
+    Both snapshots start from `posting_current`; the old one leaves out responses
+    fetched within `days` of the latest one.
+    """
+    responses, boards = read_table(spark, base_dir, "feed_responses"), read_table(spark, base_dir, "job_boards")
+    current = read_table(spark, base_dir, "posting_current")
+    audit = feeds.settled_audit(responses)
+    latest = audit.agg(F.unix_micros(F.max("fetched_at"))).first()[0] or 0
+    before = F.unix_micros("fetched_at") < latest - int(days * 86_400_000_000)
+    new, _ = feeds.feed_snapshot(responses, boards, current, audit)
+    old, _ = feeds.feed_snapshot(responses, boards, current, audit.where(before))
+    store = loads.new_store(spark, "compared-snapshots")  # each is read twice
+    store.replace("old", old)
+    store.replace("new", new)
+    return differing_rows(store.read("old", POSTING_SCHEMA), store.read("new", POSTING_SCHEMA))

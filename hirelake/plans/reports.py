@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hirelake.operators import approx, change_points, cube, frequent, identity, jobs, linkage, models, quality, reports
-from hirelake.operators import silver, similarity, timeseries
+from hirelake.operators import silver, similarity, timeseries, word_patterns
 from hirelake.operators.cleaning import clean_postings as clean_rows
 from hirelake.operators.cleaning import normalize_rows
 from hirelake.plans.loads import new_store
@@ -295,3 +295,8 @@ def job_count_cube(spark: SparkSession, base_dir: str, as_of: AsOf = None, store
 def frequent_titles(spark: SparkSession, base_dir: str, min_share: str | float = "0.001") -> DataFrame:
     """Titles that make up at least `min_share` of all titled postings."""
     return frequent.frequent_titles(SilverBase.read(spark, base_dir).clean, min_share)
+
+
+def title_word_patterns(spark: SparkSession, base_dir: str, min_share: str | float = "0.02") -> DataFrame:
+    """Word combinations found in at least `min_share` of all titled postings."""
+    return word_patterns.title_word_patterns(SilverBase.read(spark, base_dir).clean, min_share)
