@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.cleaning import SILVER_CTES_SQL
+from hirelake.session import state_root
 
 
 def frequent_titles(clean: DataFrame, min_share: str | float = "0.001") -> DataFrame:
@@ -20,12 +21,12 @@ def frequent_titles(clean: DataFrame, min_share: str | float = "0.001") -> DataF
     share, scale = Decimal(str(min_share)).as_integer_ratio()
     if not 0 < share <= scale:
         raise ValueError("min_share must be above 0 and at most 1")
-    counts = clean.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("postings"))
-    total = counts.agg(F.sum("postings").cast("decimal(38,0)").alias("total"))  # one row
-    enough = F.col("postings").cast("decimal(20,0)") * scale >= F.col("total") * share
-    return counts.join(F.broadcast(total), enough).select(
-        "title", "postings", (F.col("postings") / F.col("total").cast("double")).alias("share")
-    )
+    state_root(clean.sparkSession)
+    # one row per title, read for the total and for the result
+    counts = clean.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("postings")).checkpoint()
+    total = counts.agg(F.sum("postings")).first()[0] or 0
+    least = -(-total * share // scale)
+    return counts.where(F.col("postings") >= least).withColumn("share", F.col("postings") / F.lit(float(total)))
 
 
 # Reference SQL (DuckDB)
