@@ -43,7 +43,7 @@ def source_targets(sizes: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
     free = F.col("share") <= F.col("cap") / F.col("weight")
     level = F.min(F.when(free, F.struct(F.col("cap") / F.col("weight"), F.col("share").alias("share")))).over(everything)["share"]
     return shares.select(
-        "source", "source_size", F.coalesce(F.least("cap", F.col("weight") * level), F.col("cap")).alias("target")
+        *sizes.columns, F.coalesce(F.least("cap", F.col("weight") * level), F.col("cap")).alias("target")
     )
 
 
@@ -92,6 +92,24 @@ def _fold(seed: int | str) -> Column:
     )
 
 
+def _round_together(level: DataFrame, seed: int, fan_in: int, name: str) -> tuple[DataFrame, DataFrame]:
+    """Round the fractions `d.p` of `level` (source, position, d) in a reduction tree.
+
+    Returns the decided documents and, per source, the one left open (both source and d).
+    """
+    step, done = 0, None
+    level = level.select("source", F.floor(F.col("position") / fan_in).alias("g"), "d")
+    while True:
+        step += 1
+        groups = level.groupBy("source", "g").agg(F.sort_array(F.collect_list("d")).alias("docs"))  # at most fan_in each
+        folded = save(groups.select("source", "g", _fold(seed).alias("f")), f"{name}_{step}")
+        decided = folded.select("source", F.explode("f.done").alias("d"))
+        done = decided if done is None else done.unionByName(decided)
+        if folded.groupBy("source").count().where("count > 1").isEmpty():
+            return done, folded.select("source", F.col("f.c").alias("d"))
+        level = folded.select("source", F.floor(F.col("g") / fan_in).alias("g"), F.col("f.c").alias("d"))
+
+
 def mix_sources(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = 17, fan_in: int = FAN_IN) -> DataFrame:
     """How often the mix takes each row of `docs` (doc_id, text, source).
 
@@ -99,9 +117,13 @@ def mix_sources(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = 17, f
     size).  The fractions are rounded together: in groups of `fan_in` documents
     of like size, pairs exchange words until one has a whole count; the one
     document left open in each group goes on to the next level of a reduction
-    tree, and the last of a source is drawn by its fraction.  So a source misses
-    its target by less than one document, and over all seeds each document is
-    taken as often as its source's rate says.
+    tree, and the last of a source is drawn by its fraction.
+
+    Documents longer than their source's average are settled first, and the
+    shorter ones make up for what the draw of the last long one added or took.
+    So a source misses its target by less than one document of average length,
+    unless a single text outweighs what its short ones can make up for, and over
+    all seeds each document is taken as often as its source's rate says.
 
     Returns doc_id, size (words), source_size, target, copies (0 to
     `max_copies`) and text_key (a hash of the text), one row per input row; equal input gives equal output.
@@ -110,33 +132,44 @@ def mix_sources(docs: DataFrame, max_copies: int = MAX_COPIES, seed: int = 17, f
     """
     sizes = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "source", n_words("text").alias("size"))
     placed = save(with_positions(sizes, ["source", F.desc("size"), "doc_id"], "sizes"), "positions")
-    targets = save(source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size")), max_copies), "targets")
+    average = F.avg(F.nullif("size", F.lit(0))).alias("average")
+    targets = placed.groupBy("source").agg(F.sum("size").alias("source_size"), average)
+    targets = save(source_targets(targets, max_copies), "targets")
+    n_sources = targets.count()
     rates = targets.withColumn("rate", F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)))
-    rates = broadcast_if_bounded(rates.withColumnRenamed("source", "_source"), targets.count())
-    rated = placed.join(rates, F.col("source").eqNullSafe(F.col("_source")))
+
+    def rated(rows: DataFrame, rates: DataFrame) -> DataFrame:
+        rates = broadcast_if_bounded(rates.withColumnRenamed("source", "_source"), n_sources)
+        return rows.join(rates, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+
     whole = F.floor(F.col("rate") + 1e-9)
     fraction = F.greatest(F.lit(0.0), F.col("rate") - whole)
-
     member = F.struct("position", "doc_id", "text_key", "size", fraction.alias("p"))
-    level = rated.where("size > 0").select("source", F.floor(F.col("position") / fan_in).alias("g"), member.alias("d"))
-    left, step, done = placed.count(), 0, None
-    while True:
-        step += 1
-        groups = level.groupBy("source", "g").agg(F.sort_array(F.collect_list("d")).alias("docs"))  # at most fan_in each
-        folded = save(groups.select("source", "g", _fold(seed).alias("f")), f"fold_{step}")
-        decided = folded.select("source", F.explode("f.done").alias("d"))
-        done = decided if done is None else done.unionByName(decided)
-        left = left // fan_in + 1
-        if left == 1:
-            break
-        level = folded.select("source", F.floor(F.col("g") / fan_in).alias("g"), F.col("f.c").alias("d"))
-    drawn = F.expr(f"if({_draw(seed, 'f.c.position')} < f.c.p, 1D, 0D)")
-    last = folded.select("source", F.col("f.c").withField("p", drawn).alias("d"))
-    taken = done.unionByName(last).select("source", "d.*").unionByName(
-        placed.where("size = 0").select("source", "position", "doc_id", "text_key", "size", F.lit(0.0).alias("p"))
-    )
-    extra = F.when(F.col("p") >= 0.5, 1).otherwise(0)
-    copies = F.when(F.col("size") > 0, whole + extra).otherwise(0).cast("int")
-    return taken.join(rates, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "size", "source_size", "target", copies.alias("copies"), "text_key"
-    )
+    is_long = F.col("size") > F.col("average")
+
+    def taken(done: DataFrame, last: DataFrame, rates: DataFrame) -> DataFrame:
+        extra = F.when(F.col("d.p") >= 0.5, 1).otherwise(0)
+        return rated(done.unionByName(last), rates).select("d.*", "source_size", "target", (whole + extra).cast("int").alias("copies"))
+
+    drawn = F.col("d").withField("p", F.expr(f"if({_draw(seed, 'd.position')} < d.p, 1D, 0D)"))
+    worded = rated(placed.where("size > 0"), rates)
+    done, last = _round_together(worded.where(is_long).select("source", "position", member.alias("d")), seed, fan_in, "long")
+    settled = save(last.select("source", drawn.alias("d"), F.col("d.p").alias("p")), "last_long")
+    long = taken(done, settled.select("source", "d"), rates)
+
+    # The short documents' rate moves by what the draw changed.  Where they are too few to
+    # make up for either outcome, both are made up for in part, so the expected rate stays.
+    short = save(worded.where(~is_long).groupBy("source").agg(F.sum("size").alias("short_size")), "short_sizes")
+    moved = rates.join(settled.select(F.col("source").alias("_s"), "d", "p"), F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
+    moved = moved.join(short.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
+    up = F.col("p") * F.col("d.size") / F.col("short_size")  # the rate's rise if the long document is left out
+    down = (1 - F.col("p")) * F.col("d.size") / F.col("short_size")  # and its fall if it is taken
+    part = F.least(F.lit(1.0), F.col("rate") / F.nullif(down, F.lit(0.0)), (max_copies - F.col("rate")) / F.nullif(up, F.lit(0.0)))
+    shift = F.when((F.col("p") > 0) & (F.col("p") < 1), part * F.when(F.col("d.p") == 1, -down).otherwise(up))
+    moved = save(moved.select("source", "source_size", "average", "target", (F.col("rate") + F.coalesce(shift, F.lit(0.0))).alias("rate")), "short_rates")
+    rest = rated(placed.where("size > 0"), moved).where(~is_long)
+    done, last = _round_together(rest.select("source", "position", member.alias("d")), seed, fan_in, "short")
+    columns = ["doc_id", "size", "source_size", "target", "copies", "text_key"]
+    blank = rated(placed.where("size = 0"), rates).withColumn("copies", F.lit(0))
+    short_taken = taken(done, last.select("source", drawn.alias("d")), moved)
+    return long.select(columns).unionByName(short_taken.select(columns)).unionByName(blank.select(columns))

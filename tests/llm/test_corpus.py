@@ -237,6 +237,25 @@ def test_mix_comes_near_its_targets(spark):
     assert all(abs(taken[s] - targets[s]) <= 60 for s in targets)
 
 
+def test_a_very_long_text_does_not_keep_a_source_from_its_target(spark):
+    rng = random.Random(8)
+    rows = [(i, words(rng, rng.randrange(20, 60)), f"s{i % 3}") for i in range(1_800)]
+    rows += [(2_000 + i, words(rng, 2_700), f"s{i}") for i in range(3)]  # a tenth of the source's words
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    outcomes = Counter()
+    for seed in range(6):
+        taken, target = Counter(), {}
+        for r in mixing.mix_sources(docs, seed=seed).collect():
+            source = r.doc_id % 3 if r.doc_id < 2_000 else r.doc_id - 2_000
+            taken[source] += r["size"] * r.copies
+            target[source] = r.target
+            if r.doc_id >= 2_000:
+                outcomes[source, r.copies] += 1
+        assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] for s in target)
+    # a third's weights of 1, 2 and 3 make rates of a half, one and one and a half
+    assert len([s for s, _ in outcomes if s == 0]) == 2 and len([s for s, _ in outcomes if s == 2]) == 2
+
+
 @pytest.mark.parametrize("fraction", [0.05, 0.1, 0.6])
 def test_every_document_enters_the_mix_as_often_as_due(spark, fraction):
     docs = f"transform(sequence(0L, 63L), i -> named_struct('position', i, 'doc_id', i, 'text_key', i, 'size', 100L + i % 3, 'p', {fraction}D))"
