@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.blocks import chunk_pairs, overlap_counts, summarize
+from hirelake.llm.blocks import CHUNK, overlap_counts, summarize
 from hirelake.llm.shingles import band_keys, choose_bands, shingles, word_chunks
 from hirelake.llm.store import save
 from hirelake.operators.components import connected_components
@@ -61,7 +61,31 @@ def _verified(chunks: DataFrame, n: int, similarity: float) -> DataFrame:
         links, root = summarize(linked, ids, copies)
         return pa.table({"id": ids, "links": links, "root": root})
 
-    return chunks.groupBy("_group", "_i", "_j").applyInArrow(run, "id long, links long, root long")
+    return chunks.groupBy("_i", "_j").applyInArrow(run, "id long, links long, root long")
+
+
+def _blocks(shared: DataFrame, chunk: int = CHUNK) -> tuple[DataFrame, DataFrame]:
+    """Split the texts of `shared` (id, band, key, first) into blocks of about `chunk` and name those to compare.
+
+    Texts whose bands lead to the same smallest id are mostly copies of each
+    other, so they share blocks.  Two blocks are compared only if a band holds
+    texts of both, so texts that chains of chance links connect stay apart.
+
+    Returns the block of each text (id, block) and the comparisons (_i, _j), `_i` <= `_j`.
+    """
+    homes = save(shared.groupBy("id").agg(F.min("first").alias("home")), "homes")
+    parts = homes.groupBy("home").agg(F.ceil(F.count("*") / chunk).alias("parts"))
+    block = F.struct("home", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
+    blocks = save(homes.join(parts, "home").select("id", block.alias("block")), "blocks")
+    held = shared.join(blocks, "id").select("band", "key", "block").distinct()
+    held = save(held, "blocks_of_bands")
+    several = held.groupBy("band", "key").count().where("count > 1").drop("count")
+    held = held.join(several, ["band", "key"])
+    across = held.select("band", "key", F.col("block").alias("_i")).join(
+        held.select("band", "key", F.col("block").alias("_j")), ["band", "key"]
+    )
+    within = blocks.groupBy(F.col("block").alias("_i")).count().where("count > 1").select("_i", F.col("_i").alias("_j"))
+    return blocks, save(across.where("_i < _j").select("_i", "_j").distinct().unionByName(within), "comparisons")
 
 
 def _likely_members(rows: DataFrame, members: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
@@ -84,7 +108,7 @@ def jaccard_links(
     """Link documents of `docs` (doc_id, text) whose sets of word n-grams have this Jaccard similarity.
 
     Texts that share a band of MinHash values are candidates; every candidate
-    pair is then compared on its full sets.  The number of bands follows from
+    pair is then compared on its full sets, block by block.  The number of bands follows from
     `rows`, the rows per band, and `recall`, the share of pairs at exactly the
     threshold to be found; nearer pairs are found more surely.
 
@@ -114,18 +138,20 @@ def jaccard_links(
     keys = texts.select("id", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("band", "key").agg(F.min("id").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
     shared = save(shared.drop("_n"), "shared_bands")
-    candidates = keys.join(shared, ["band", "key"]).where("id != _first").select("id", "_first").distinct()
-    groups = save(connected_components(candidates).select(F.col("node").alias("id"), F.col("component").alias("_group")), "groups")
-    members = save(texts.drop("bands").join(groups, "id"), "members")
+    shared = save(keys.join(shared.withColumnRenamed("_first", "first"), ["band", "key"]), "shared_keys")
+    blocks, comparisons = _blocks(shared)
+    members = save(texts.drop("bands").join(blocks, "id"), "members")
     # read the texts of candidates again, one per distinct text
     firsts = docs.select(F.xxhash64("text").alias("text_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     firsts = _likely_members(firsts, members)
     same_row = (firsts["text_key"] == members["text_key"]) & firsts["doc_id"].eqNullSafe(members["doc_id"])
-    full = firsts.join(members, same_row).select("id", "copies", "_group", "text")
+    full = firsts.join(members, same_row).select("id", "copies", "block", "text")
     if not worded.groupBy("text_key", "doc_id").count().where("count > 1").isEmpty():
         full = full.dropDuplicates(["id"])  # fully repeated rows of a representative count once
-    sizes = save(members.groupBy("_group").agg(F.count("*").alias("_rows")), "group_sizes")
-    verified = save(_verified(chunk_pairs(full, sizes, ["_group"], "id"), n, similarity), "links")
+    sides = comparisons.select("*", F.col("_i").alias("block"), F.lit(0).alias("_side")).unionByName(
+        comparisons.where("_i != _j").select("*", F.col("_j").alias("block"), F.lit(1).alias("_side"))
+    )
+    verified = save(_verified(full.join(sides, "block"), n, similarity), "links")
 
     links = verified.groupBy("id").agg(F.sum("links").alias("links"))
     classes = connected_components(verified.where("id != root").select("id", "root"))

@@ -14,7 +14,7 @@ from hirelake.llm.blocks import chunk_pairs, summarize
 from hirelake.llm.store import save
 from hirelake.operators.components import connected_components
 
-CELL = 64
+CELL = 512
 MIN_COLLISIONS = 2
 RECALL = 0.9999
 
@@ -23,7 +23,8 @@ def plan_projections(largest_label: int, cosine: float, recall: float = RECALL)
     """Sign bits per cell, number of projections and half the window's width.
 
     Windows over plain projections grow with the table, so each projection is
-    sorted inside cells of about `CELL` vectors, cut by random hyperplanes.  The
+    sorted inside cells of about `CELL` vectors, cut by random hyperplanes, and
+    cut into slices as wide as the window reaches to either side.  The
     number of projections makes a pair at the threshold collide in at least
     `MIN_COLLISIONS` of them with probability `recall`.
     """
@@ -86,43 +87,58 @@ def embedding_links(vectors: DataFrame, cosine: float = 0.98, recall: float = RE
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.zeros((len(batch), count), "i8")
+            found, slices = np.zeros((2, len(batch), count), "i8")
             lengths = batch["length"].to_numpy()
             for length in np.unique(lengths):
                 at = np.flatnonzero(lengths == length)
-                found[at] = _projected(_units(batch["embedding"].take(pa.array(at))), bits, count)[0]
+                found[at], place = _projected(_units(batch["embedding"].take(pa.array(at))), bits, count)
+                slices[at] = np.floor(place / window)
             columns = {n: batch[n] for n in batch.schema.names}
-            yield pa.RecordBatch.from_pydict(columns | {"cells": pa.array(list(found), pa.list_(pa.int64()))})
-
-    layout = distinct.select("*", F.array(F.lit(0).cast("long")).alias("cells")).schema
-    group = ["label", "length", "line", "cell"]
-    members = distinct.mapInArrow(cells, layout).select(
-        "id", "copies", "label", "length", "embedding", F.posexplode("cells").alias("line", "cell")
-    )
-    members = save(members, "cells")
-    sizes = save(members.groupBy(*group).agg(F.count("*").alias("_rows")).where("_rows > 1"), "cell_sizes")
+            lists = {n: pa.array(list(v), pa.list_(pa.int64())) for n, v in (("cells", found), ("slices", slices))}
+            yield pa.RecordBatch.from_pydict(columns | lists)
+
+    layout = distinct.select("*", *(F.array(F.lit(0).cast("long")).alias(c) for c in ("cells", "slices"))).schema
+    placed = distinct.mapInArrow(cells, layout).withColumn("lines", F.arrays_zip("cells", "slices"))
+    placed = save(placed.drop("cells", "slices"), "cells")
+    # a vector's neighbours within the window lie in its own slice or the ones beside it,
+    # so each slice meets the vectors of the next one, which are `ahead`
+    group = ["label", "length", "line", "cell", "slice"]
+    lines = placed.select("id", "label", "length", F.posexplode("lines").alias("line", "at"))
+    ahead = F.explode(F.array(F.lit(0), F.lit(1))).alias("ahead")
+    members = lines.select("id", "label", "length", "line", F.col("at.cells").alias("cell"), F.col("at.slices").alias("slice"), ahead)
+    members = members.withColumn("slice", F.col("slice") - F.col("ahead"))
+    sizes = members.groupBy(*group).agg(F.count("*").alias("_rows"), F.min("ahead").alias("_least"))
+    sizes = save(sizes.where("_rows > 1 and _least = 0").drop("_least"), "slice_sizes")
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, side = table["id"].to_numpy(), table["_side"].to_numpy()
+        line = table["line"][0].as_py()
         units = _units(table["embedding"])
         cell, place = _projected(units, bits, count)
-        line = table["line"][0].as_py()
-        collisions = np.zeros((len(ids), len(ids)), "i4")
-        first = np.full((len(ids), len(ids)), count)
-        for k in range(count):
-            hit = (cell[:, None, k] == cell[None, :, k]) & (np.abs(place[:, None, k] - place[None, :, k]) <= window)
-            collisions += hit
-            first = np.where(hit & (first == count), k, first)
-        # a pair that meets in several projections counts in the first
-        linked = (collisions >= MIN_COLLISIONS) & (first == line) & (units @ units.T >= cosine)
+        order = np.argsort(place[:, line], kind="stable")
+        units, cell, place = units[order], cell[order], place[order]
+        ids, copies, side, ahead = (table[c].to_numpy()[order] for c in ("id", "copies", "_side", "ahead"))
+        # each vector with those that follow it within the window
+        ends = np.searchsorted(place[:, line], place[:, line] + window, side="right")
+        n = ends - np.arange(len(ids)) - 1
+        a = np.repeat(np.arange(len(ids)), n)
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
+        own = ahead[a] + ahead[b] < 2  # two vectors ahead meet in their own slice
         if table["_i"][0] != table["_j"][0]:
-            linked &= side[:, None] != side[None, :]
-        np.fill_diagonal(linked, False)
-        links, root = summarize(linked, ids, table["copies"].to_numpy())
+            own &= side[a] != side[b]
+        a, b = a[own], b[own]
+        hits = (cell[a] == cell[b]) & (np.abs(place[a] - place[b]) <= window)
+        # a pair that meets in several projections counts in the first
+        near = (hits.sum(axis=1) >= MIN_COLLISIONS) & (hits.argmax(axis=1) == line)
+        a, b = a[near], b[near]
+        alike = np.einsum("ij,ij->i", units[a], units[b]) >= cosine
+        linked = np.zeros((len(ids), len(ids)), bool)
+        linked[a[alike], b[alike]] = linked[b[alike], a[alike]] = True
+        links, root = summarize(linked, ids, copies)
         some = np.flatnonzero(links)
         return pa.table({"id": ids[some], "links": links[some], "root": root[some]})
 
-    chunks = chunk_pairs(members, sizes, group, "id").groupBy(*group, "_i", "_j")
+    vectors_of = placed.select("id", "copies", "embedding")
+    chunks = chunk_pairs(members, sizes, group, "id").join(vectors_of, "id").groupBy(*group, "_i", "_j")
     found = save(chunks.applyInArrow(compare, "id long, links long, root long"), "vector_links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = connected_components(found.where("id != root").select("id", "root"))

@@ -147,6 +147,19 @@ def test_embedding_links_equal_all_pairs(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_embeddings_of_similar_direction_keep_all_links(spark, monkeypatch):
+    monkeypatch.setattr(projections, "CELL", 40)
+    rng = np.random.default_rng(6)
+    vectors = np.concatenate([np.ones(16) + rng.standard_normal((500, 16)) * 0.14, rng.standard_normal((100, 16))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = dict(enumerate(((units @ units.T >= 0.98).sum(axis=1) - 1).tolist()))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    got = projections.embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    found = {r.vec_id: r.n_links for r in got}
+    assert sum(expected.values()) > 10_000 and all(found[i] <= expected[i] for i in expected)
+    assert sum(found.values()) >= 0.999 * sum(expected.values())
+
+
 def test_packing_covers_every_token_once(odd, odd_rows):
     got = packing.pack_documents(odd, tokenizer("byte_bpe_50k.json"), keep_ids=True).collect()
     ids = defaultdict(list)
