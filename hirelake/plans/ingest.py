@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.asof import postings_as_of_feed as with_feed_versions
 from hirelake.operators.cleaning import clean_postings, normalize_rows
+from hirelake.operators.closures import feed_closures
 from hirelake.operators.differences import snapshot_differences as differing_rows
 from hirelake.plans import loads
-from hirelake.schema import POSTING_SCHEMA
+from hirelake.plans.storage import SnapshotStore
+from hirelake.schema import POSTING_COLUMNS, POSTING_SCHEMA
 from hirelake.session import state_root
 from hirelake.sources import csv_exports, feeds, fetch
 from hirelake.sources.landing import read_table
@@ -126,6 +128,30 @@ def postings_as_of_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_feed_versions(postings, feed_job_versions(spark, base_dir))
 
 
+def close_departed_jobs(responses: DataFrame, boards: DataFrame, store: SnapshotStore) -> DataFrame:
+    """Append jobs that have left their board's feed to the store's history table, and return them.
+
+    The table is replaced as one snapshot, so a failure leaves it as it was; ids
+    that it holds are not closed again, so a second run appends nothing.
+    """
+    history = store.read("posting_history", POSTING_SCHEMA)
+    closed = feed_closures(feeds.feed_response_audit(responses), feeds.extracted_jobs(responses), boards, history)
+    written = store.replace("feed_closures", closed)
+    closed = responses.sparkSession.read.schema(closed.schema).parquet(written.path)
+    if written.rows:
+        store.replace("posting_history", history.unionByName(closed.select(*POSTING_COLUMNS)))
+    return closed
+
+
+def feed_closures_to_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close the jobs that have left their board's feed in a fresh copy of the history table."""
+    store = loads.new_store(spark, "feed-closures")
+    store.replace("posting_history", read_table(spark, base_dir, "posting_history"))
+    return close_departed_jobs(
+        read_table(spark, base_dir, "feed_responses"), read_table(spark, base_dir, "job_boards"), store
+    )
+
+
 def snapshot_differences(spark: SparkSession, base_dir: str, days: float = 30) -> DataFrame:
     """Rows that the responses of the last `days` changed in the current landing table.
 
