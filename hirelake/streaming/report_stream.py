@@ -1,10 +1,10 @@
 """Gold reports kept as stored tables that follow the landing rows as they arrive.
 
-Two streams maintain them.  The first passes every distinct clean posting on
-once and adds it to the counts and sums behind `roles_overview` and
-`time_to_fill_by_department`.  The second keeps, per job, the months it opened
-in; when a late row moves the job's undated postings to another month, it takes
-them back from the old month and adds them to the new one.
+One stream maintains them.  It passes every distinct clean posting on once and
+adds it to the counts and sums behind `roles_overview` and
+`time_to_fill_by_department`.  For `monthly_activity` it also stores the months
+each job opened in; when a late row moves the job's undated postings to another
+month, they are taken back from the old month and added to the new one.
 
 Each micro-batch reads the small tables the last one wrote, adds its own changes
 and writes them whole under its batch id.  A replayed micro-batch starts from
@@ -16,21 +16,23 @@ they are stored without a month.
 from __future__ import annotations
 
 import datetime as _dt
-import json
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import as_of_column, days_between, month_start, round_half_away
-from hirelake.operators.cleaning import SILVER_CTES_SQL, normalize_postings
+from hirelake.operators.cleaning import SILVER_CTES_SQL
 from hirelake.operators.reports import labelled_department, labelled_location
 from hirelake.plans.storage import SnapshotStore
 from hirelake.streaming.clean_stream import clean_postings_stream
 from hirelake.streaming.common import run_available, use_rocksdb_state
 
 OVERVIEW, ACTIVITY, FILL_TIME = "roles_overview", "monthly_activity", "time_to_fill_by_department"
+JOB_MONTHS = "job_months"
+_JOB_MONTHS_SCHEMA = "job_id long, month_start date, closed boolean"
+# micro-batches between two that write the months of all jobs, not only those they add
+MERGE_EVERY = 10
 
 _KEYS = {OVERVIEW: ["department", "location"], ACTIVITY: ["month_start"], FILL_TIME: ["department"]}
 # totals that micro-batches add to; `jobs` counts jobs of any kind, those without an id as one
@@ -74,56 +76,55 @@ def _add_postings(store: SnapshotStore, new: DataFrame, batch_id: int) -> None:
     groups.unpersist()
 
 
-def _opened(months: dict[str, bool]) -> dict[str, bool]:
-    """The months a job counts in, and whether it has closed there; '' holds its undated postings."""
-    dated = {month: closed for month, closed in months.items() if month}
-    if "" in months:
-        home = min(dated, default="")
-        dated[home] = dated.get(home, False) or months[""]
-    return dated
-
-
-def _job_changes(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Add a job's new postings to its state and report what changes in which month."""
-    before = json.loads(state.get[0]) if state.exists else {}
-    months = dict(before)
-    for rows in batches:
-        for month, closed in zip(rows["month"], rows["closed"]):
-            months[month] = bool(closed) or months.get(month, False)
-    if months == before:
-        return
-    state.update((json.dumps(months),))
-    old, new = _opened(before), _opened(months)
-    has_id = int(not pd.isna(key[0]))
-    changes = [
-        (month, (month in new) - (month in old), int(new.get(month, False)) - int(old.get(month, False)))
-        for month in old.keys() | new.keys()
-    ]
-    yield pd.DataFrame(
-        [(month or None, jobs, has_id * jobs, has_id * closed) for month, jobs, closed in changes if jobs or closed],
-        columns=["month", *_TOTALS[ACTIVITY]],
-    )
+def _stored_months(store: SnapshotStore, batch_id: int) -> DataFrame:
+    """The months of all jobs before this micro-batch: the last merged ones and what was added since."""
+    first = max(batch_id - 1, 0) // MERGE_EVERY * MERGE_EVERY
+    parts = [store.batch_state(JOB_MONTHS, i + 1, _JOB_MONTHS_SCHEMA) for i in range(first, batch_id)]
+    return reduce(DataFrame.unionByName, parts) if parts else store.batch_state(JOB_MONTHS, 0, _JOB_MONTHS_SCHEMA)
 
 
-def _distinct_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        yield rows.drop_duplicates()
+def _merged(months: DataFrame) -> DataFrame:
+    """One row per job and month (NULL for undated postings), closed if any posting is."""
+    return months.groupBy("job_id", "month_start").agg(F.max("closed").alias("closed"))
 
 
-def monthly_changes(history: DataFrame, current: DataFrame) -> DataFrame:
-    """Stream of additions to and removals from the monthly activity.
+def monthly_changes(before: DataFrame, new: DataFrame) -> DataFrame:
+    """What `new` months of jobs add to and take from the monthly activity, given those stored `before`.
 
-    A job only depends on its distinct months, so repeated ones are dropped
-    before the shuffle: a job with a large share of all rows sends few of them.
+    A job's undated postings count in its first month, or without a month if it has none.
     """
-    rows = normalize_postings(history, current).select(
-        "job_id",
-        F.coalesce(month_start(F.col("open_date")).cast("string"), F.lit("")).alias("month"),
-        F.col("close_date").isNotNull().alias("closed"),
+    touched = new.select(F.col("job_id").alias("touched")).distinct()
+    known = before.join(touched, F.col("job_id").eqNullSafe(F.col("touched")), "left_semi")
+    rows = known.withColumn("known", F.lit(True)).unionByName(new.withColumn("known", F.lit(False)))
+    months = rows.groupBy("job_id", "month_start").agg(
+        F.max("known").alias("known"), F.max(F.col("known") & F.col("closed")).alias("known_closed"), F.max("closed").alias("closed")
+    )
+    job = Window.partitionBy("job_id")
+    month, undated = F.col("month_start"), F.col("month_start").isNull()
+
+    def counted(present: Column, closed: Column) -> tuple[Column, Column]:
+        home = F.min(F.when(present, month)).over(job)
+        undated_closed = F.coalesce(F.max(undated & present & closed).over(job), F.lit(False))
+        opened = present & (~undated | home.isNull())
+        return opened.cast("int"), (opened & (closed | (month.eqNullSafe(home) & undated_closed))).cast("int")
+
+    (jobs_before, closed_before), (jobs, closed) = counted(F.col("known"), F.col("known_closed")), counted(F.lit(True), F.col("closed"))
+    has_id = F.col("job_id").isNotNull().cast("int")
+    changes = months.select("month_start", has_id.alias("has_id"), (jobs - jobs_before).alias("jobs"), (closed - closed_before).alias("closed"))
+    return changes.groupBy("month_start").agg(
+        F.sum("jobs").alias("jobs"),
+        F.sum(F.col("has_id") * F.col("jobs")).alias("roles_opened"),
+        F.sum(F.col("has_id") * F.col("closed")).alias("roles_closed"),
     )
-    distinct = rows.mapInPandas(_distinct_in_batches, rows.schema)
-    output = "month string, " + ", ".join(f"{t} long" for t in _TOTALS[ACTIVITY])
-    return distinct.groupBy("job_id").applyInPandasWithState(_job_changes, output, "months string", "update", "NoTimeout")
+
+
+def _add_months(store: SnapshotStore, new: DataFrame, batch_id: int) -> None:
+    """Add postings that have not been seen before to the months of their jobs and to the monthly activity."""
+    months = new.select("job_id", month_start(F.col("open_date")).alias("month_start"), F.col("close_date").isNotNull().alias("closed"))
+    before = _stored_months(store, batch_id)
+    merge = batch_id > 0 and batch_id % MERGE_EVERY == 0
+    store.write_batch(JOB_MONTHS, batch_id, _merged(before.unionByName(months) if merge else months))
+    _add(store, ACTIVITY, batch_id, monthly_changes(before, _merged(months)))
 
 
 def maintain_gold_reports(history: DataFrame, current: DataFrame, store: SnapshotStore, name: str = "gold_reports") -> None:
@@ -131,16 +132,14 @@ def maintain_gold_reports(history: DataFrame, current: DataFrame, store: Snapsho
     use_rocksdb_state(history.sparkSession)
 
     def add_postings(batch: DataFrame, batch_id: int) -> None:
-        _add_postings(store, batch, batch_id)
-
-    def add_months(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select(F.col("month").cast("date").alias("month_start"), *_TOTALS[ACTIVITY])
-        _add(store, ACTIVITY, batch_id, changes)
+        # read for each report, but taken from the stream's state once
+        new = batch.select("job_id", "department", "location", "open_date", "close_date").persist()
+        _add_postings(store, new, batch_id)
+        _add_months(store, new, batch_id)
+        new.unpersist()
 
     postings = clean_postings_stream(history, current).writeStream.foreachBatch(add_postings)
     run_available(postings, store.append_folder(f"{name}/postings_checkpoint"))
-    months = monthly_changes(history, current).writeStream.outputMode("update").foreachBatch(add_months)
-    run_available(months, store.append_folder(f"{name}/months_checkpoint"))
 
 
 def read_gold_reports(store: SnapshotStore, as_of: _dt.date | str | Column | None = None) -> DataFrame:

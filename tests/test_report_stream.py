@@ -11,6 +11,7 @@ import pytest
 from helpers import duck_rows, multiset, pin_as_of, rows_of
 from hirelake.plans import streams
 from hirelake.schema import POSTING_SCHEMA
+from hirelake.streaming import report_stream
 from hirelake.streaming.report_stream import GOLD_REPORTS_SQL
 
 AS_OF = "2026-03-15"
@@ -71,3 +72,22 @@ def test_whole_tables_equal_the_reports(spark, data_root, name):
     got = streams.gold_reports_stream(spark, base, AS_OF)
     assert got.columns == ["report", "department", "location", "month_start", "measure", "value"]
     assert multiset(rows_of(got)) == multiset(expected)
+
+
+def test_many_small_arrivals_equal_the_reports_over_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(report_stream, "MERGE_EVERY", 2)
+    folder, store = tempfile.mkdtemp(prefix="hirelake-test-landing-"), tempfile.mkdtemp(prefix="hirelake-test-store-")
+    land(spark, folder, "posting_current", [posting(1), posting(None)])
+    days = [dt.date(2025, 9, 1), None, dt.date(2025, 6, 3), dt.date(2025, 6, 9), dt.date(2025, 2, 2)]
+    for i, day in enumerate(days):
+        # job 2 closes without a date of opening, and its first month moves back from file to file
+        land(spark, folder, "posting_history", [posting(1, day), posting(2, day, dt.date(2025, 9, 9) if i % 2 else None), posting(None, day)])
+    reports = streams.gold_reports_stream(spark, folder, AS_OF, store, max_files_per_trigger=1)
+    _, expected = duck_rows_of_folders(folder)
+    assert multiset(rows_of(reports)) == multiset(expected)
+
+
+def test_no_function_is_called_per_job(spark):
+    new = spark.createDataFrame([(1, dt.date(2025, 5, 1), True)], "job_id long, month_start date, closed boolean")
+    plan = report_stream.monthly_changes(new.limit(0), new)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
