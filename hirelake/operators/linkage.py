@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.similarity import title_words
@@ -30,53 +30,49 @@ _AGREES, _DIFFERS, _MISSING = 1, 0, -1
 
 
 def linkage_records(jobs: DataFrame) -> DataFrame:
-    """The jobs that can have candidates: their words, day and attributes, and which of those are present."""
+    """The jobs that can have candidates: their day, which attributes are present, and hashes of words and attributes.
+
+    Values are only compared for equality, so 64-bit hashes stand for them in all shuffles.
+    """
     words = F.array_join(F.array_sort(title_words(F.col("title"))), " ")
     present = sum((F.col(a).isNotNull().cast("int") * (1 << i) for i, a in enumerate(ATTRIBUTES)), F.lit(0))
-    rows = jobs.select("job_id", words.alias("words"), F.unix_date("first_opened").alias("day"), *ATTRIBUTES, present.alias("present"))
-    return rows.where((F.col("words") != "") & F.col("day").isNotNull())
+    hashes = [F.when(F.col(a).isNotNull(), F.xxhash64(a)).alias(a) for a in ATTRIBUTES]
+    rows = jobs.where((words != "") & F.col("first_opened").isNotNull())
+    records = rows.select("job_id", F.xxhash64(words).alias("words"), F.unix_date("first_opened").alias("day"), *hashes, present.alias("present"))
+    # most requisitions stand for one job, which then agrees with no other on it
+    requisition = Window.partitionBy("words", F.coalesce("internal_job_id", F.xxhash64("job_id")))
+    alone = F.col("internal_job_id").isNotNull() & (F.count(F.lit(1)).over(requisition) == 1)
+    return records.withColumn("agreeable", F.col("present") - F.when(alone, 1 << ATTRIBUTES.index("internal_job_id")).otherwise(0))
 
 
 def _keyed(records: DataFrame, sets: list[int]) -> DataFrame:
-    """Each record once per set of attributes that it has all of, with only their values."""
-    chosen = records.withColumn("set", F.explode(F.array(*[F.lit(s) for s in sets])))
-    chosen = chosen.where(F.col("set").bitwiseAND(F.col("present")) == F.col("set"))
-    kept = [F.when(F.col("set").bitwiseAND(1 << i) != 0, F.col(a)).alias(f"key_{a}") for i, a in enumerate(ATTRIBUTES)]
-    return chosen.select("*", *kept, F.floor(F.col("day") / WINDOW_DAYS).alias("bucket"))
-
-
-def _neighbours(rows: DataFrame, columns: list[str], once: Column) -> DataFrame:
-    """Rows of equal words and keys at most a month apart, as columns a_* and b_*, where `once` holds.
-
-    Two such days lie in one bucket or in neighbouring ones.
-    """
-    keys = ["set", "words", *(f"key_{a}" for a in ATTRIBUTES)]
-    a = rows.select(*keys, "bucket", *[F.col(c).alias(f"a_{c}") for c in columns])
-    near = F.explode(F.array(*[F.col("bucket") + i for i in (-1, 0, 1)])).alias("bucket")
-    b = rows.select(*[F.col(k).alias(f"b_{k}") for k in keys], near, *[F.col(c).alias(f"b_{c}") for c in columns])
-    same = F.lit(True)
-    for k in keys:
-        same = same & (F.col(k).eqNullSafe(F.col(f"b_{k}")) if k.startswith("key_") else F.col(k) == F.col(f"b_{k}"))
-    apart = F.abs(F.col("a_day") - F.col("b_day"))
-    return a.join(b.withColumnRenamed("bucket", "b_bucket"), same & (F.col("bucket") == F.col("b_bucket")) & (apart <= WINDOW_DAYS) & once)
+    """Each record once per set of attributes that it can agree on, with a key of its words and their values."""
+    chosen = records.withColumn("set", F.explode(F.array(*[F.lit(s).cast("byte") for s in sets])))
+    chosen = chosen.where(F.col("set").bitwiseAND(F.col("agreeable")) == F.col("set"))
+    values = [F.when(F.col("set").bitwiseAND(1 << i) != 0, F.col(a)) for i, a in enumerate(ATTRIBUTES)]
+    return chosen.withColumn("key", F.xxhash64("words", *values))
 
 
 def pattern_counts(records: DataFrame) -> dict[tuple[int, ...], int]:
     """How many candidate pairs show each pattern: agrees (1), differs (0) or missing (-1) per comparison.
 
     Jobs are counted by day within equal values of every set of attributes, and
-    days are paired instead of jobs.  A title carried by a large share of all jobs
-    thus gives at most a month of neighbours for each of its days.  Pairs that agree
-    on exactly a set follow from those that agree on at least its supersets.
+    days are paired instead of jobs, each with the month that follows it.  A title
+    carried by a large share of all jobs thus gives at most a month of neighbours
+    for each of its days.  Pairs that agree on exactly a set follow from those that
+    agree on at least its supersets.
     """
-    groups = _keyed(records, list(_SETS)).groupBy("set", "words", *(f"key_{a}" for a in ATTRIBUTES), "bucket", "day", "present")
-    groups = groups.agg(F.count(F.lit(1)).alias("jobs"))
-    order_a, order_b = (F.struct(F.col(f"{s}_day"), F.col(f"{s}_present")) for s in "ab")
-    pairs = _neighbours(groups, ["day", "present", "jobs"], order_a <= order_b)
-    within = F.col("a_jobs") * (F.col("a_jobs") - 1) / 2
-    number = F.when(order_a == order_b, within.cast("long")).otherwise(F.col("a_jobs") * F.col("b_jobs"))
-    close = (F.col("b_day") - F.col("a_day") <= CLOSE_DAYS).alias("close")
-    comparable = F.col("a_present").bitwiseAND(F.col("b_present")).alias("comparable")
+    rows = _keyed(records, list(_SETS)).select("set", "key", "day", F.col("present").cast("byte").alias("present"))
+    groups = rows.repartition("set", "key").groupBy(*rows.columns)  # one shuffle for the counts and for the months
+    month = Window.partitionBy("set", "key").orderBy("day").rangeBetween(0, WINDOW_DAYS)
+    days = groups.agg(F.count(F.lit(1)).alias("jobs")).withColumn("b", F.collect_list(F.struct("day", "present", "jobs")).over(month))
+    pairs = days.where((F.size("b") > 1) | (F.col("jobs") > 1)).withColumn("b", F.explode("b"))
+    order_a, order_b = F.struct("day", "present"), F.struct("b.day", "b.present")
+    within = (F.col("jobs") * (F.col("jobs") - 1) / 2).cast("long")
+    number = F.when(order_a == order_b, within).otherwise(F.col("jobs") * F.col("b.jobs"))
+    close = (F.col("b.day") - F.col("day") <= CLOSE_DAYS).alias("close")
+    comparable = F.col("present").bitwiseAND(F.col("b.present")).alias("comparable")
+    pairs = pairs.where(order_a <= order_b)
     at_least = defaultdict(int)
     # a few thousand rows at most: sets, presence and closeness
     for r in pairs.groupBy("set", comparable, close).agg(F.sum(number).alias("pairs")).collect():
@@ -160,9 +156,14 @@ def probable_matches(records: DataFrame, model: LinkageModel, least: float = 0.5
     minimal = sorted(s for s in needed if not any(o != s and o & s == o for o in needed))
     if not minimal:
         return records.sparkSession.createDataFrame([], "job_id_a long, job_id_b long, match_probability double")
-    pairs = _neighbours(
-        _keyed(records, minimal), ["job_id", "day", *ATTRIBUTES], F.col("a_job_id") < F.col("b_job_id")
-    )
+    rows = _keyed(records, minimal).select("set", "key", "words", "job_id", "day", *ATTRIBUTES)
+    # two days at most a month apart lie in one bucket or in neighbouring ones: the earlier job goes to both
+    bucket = F.floor(F.col("day") / WINDOW_DAYS).cast("int")
+    a = rows.select("set", "key", F.explode(F.array(bucket, bucket + 1)).alias("bucket"), *[F.col(c).alias(f"a_{c}") for c in rows.columns[2:]])
+    b = rows.select("set", "key", bucket.alias("bucket"), *[F.col(c).alias(f"b_{c}") for c in rows.columns[2:]])
+    earlier = F.struct("a_day", "a_job_id") < F.struct("b_day", "b_job_id")
+    near = (F.col("b_day") - F.col("a_day") <= WINDOW_DAYS) & (F.col("a_words") == F.col("b_words"))
+    pairs = a.join(b, ["set", "key", "bucket"]).where(earlier & near & (F.col("a_job_id") != F.col("b_job_id")))
     agrees = [F.col(f"a_{a}") == F.col(f"b_{a}") for a in ATTRIBUTES]
     agreeing = sum((F.coalesce(e, F.lit(False)).cast("int") * (1 << i) for i, e in enumerate(agrees)), F.lit(0))
     comparable = sum((e.isNotNull().cast("int") * (1 << i) for i, e in enumerate(agrees)), F.lit(0))
@@ -175,8 +176,8 @@ def probable_matches(records: DataFrame, model: LinkageModel, least: float = 0.5
         pairs.select("set", "a_job_id", "b_job_id", agreeing.alias("agreeing"), comparable.alias("comparable"), close.alias("close"))
         .where(F.col("set") == first)
         .select(
-            F.col("a_job_id").alias("job_id_a"),
-            F.col("b_job_id").alias("job_id_b"),
+            F.least("a_job_id", "b_job_id").alias("job_id_a"),
+            F.greatest("a_job_id", "b_job_id").alias("job_id_b"),
             F.get(F.array(*[F.lit(v) for v in table]), place).alias("match_probability"),
         )
         .where(F.col("match_probability") >= least)

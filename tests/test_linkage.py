@@ -84,3 +84,15 @@ def test_no_candidates(spark):
         [], "job_id long, title string, first_opened date, company_name string, department string, location string, internal_job_id long"
     )
     assert linkage.link_job_records(empty)[0].count() == 0
+
+
+def test_jobs_are_shuffled_by_hashes_and_only_where_they_can_agree(spark):
+    # made-up jobs: 1 and 2 share a requisition, 3 has its own, 4 has none
+    jobs = spark.sql(
+        "select id job_id, 'Data engineer' title, date'2025-01-01' first_opened, 'Acme' company_name, 'Sales' department, "
+        "'Oslo' location, case id when 1 then 7 when 2 then 7 when 3 then 8 end internal_job_id from range(1, 5)"
+    )
+    records = linkage.linkage_records(jobs)
+    assert "string" not in dict(records.dtypes).values()
+    assert {r.job_id: r["count"] for r in linkage._keyed(records, list(range(16))).groupBy("job_id").count().collect()} == {1: 16, 2: 16, 3: 8, 4: 8}
+    assert linkage.pattern_counts(records) == {(1, 1, 1, 1, 1): 1, (1, 1, 1, 0, 1): 2, (1, 1, 1, -1, 1): 3}
