@@ -88,14 +88,14 @@ def _blocks(shared: DataFrame, chunk: int = CHUNK) -> tuple[DataFrame, DataFrame
     return blocks, save(across.where("_i < _j").select("_i", "_j").distinct().unionByName(within), "comparisons")
 
 
-def _likely_members(rows: DataFrame, members: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
-    """The rows whose text_key `members` has, and a few others, by a Bloom filter of bounded size.
+def _likely_members(rows: DataFrame, members: DataFrame, words: int = FILTER_WORDS, key: str = "text_key") -> DataFrame:
+    """The rows whose hash `key` is one that `members` has, and a few others, by a Bloom filter of bounded size.
 
-    Each key sets three bits of one word.  Beyond about ten million members
+    Each hash sets three bits of one word.  Beyond about ten million members
     the filter lets more and more other rows through, but never loses one.
     """
-    word = F.pmod("text_key", F.lit(words)).alias("_word")
-    bits = [F.expr(f"shiftleft(1L, cast(shiftrightunsigned(text_key, {k}) & 63 as int))") for k in (40, 46, 52)]
+    word = F.pmod(key, F.lit(words)).alias("_word")
+    bits = [F.expr(f"shiftleft(1L, cast(shiftrightunsigned({key}, {k}) & 63 as int))") for k in (40, 46, 52)]
     mask = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
     table = members.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
     found = rows.withColumn("_mask", mask).join(F.broadcast(table), word == F.col("_word"))

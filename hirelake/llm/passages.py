@@ -6,10 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm.blocks import chunk_pairs, overlap_counts, summarize
+from hirelake.llm.jaccard_join import _likely_members
 from hirelake.llm.shingles import mix, shingles, word_chunks
 from hirelake.llm.store import save
 from hirelake.operators.components import connected_components
@@ -17,7 +19,12 @@ from hirelake.operators.components import connected_components
 MIN_WORDS = 50
 PARAGRAPH_WORDS = 31
 GRAM = 5
-ROWS = 3
+# Paragraphs are compared by shorter n-grams: one changed word costs a passage of 50 words
+# a tenth of its five-word n-grams, and a paragraph of 31 words a tenth of its three-word ones.
+SHORT_GRAM = 3
+THIRDS = 3
+SMALL_BAND = 16
+BANDS = [f"near_{i}" for i in range(1 + THIRDS)]
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -30,71 +37,160 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(out[: len(out) - rest], out[rest:]) if rest else out
 
 
+def _chosen(grams: np.ndarray, whole_passage: np.ndarray, reach: int) -> np.ndarray:
+    """Places whose n-gram hash is the smallest of some `reach` places in a row that start where `whole_passage` holds."""
+    least = _sliding(grams, reach, np.minimum)
+    least = np.where(whole_passage[: len(least)], least, 0)
+    most = _sliding(np.concatenate([np.zeros(reach - 1, "u8"), least, np.zeros(reach - 1, "u8")]), reach, np.maximum)
+    return np.flatnonzero(most == grams)
+
+
+def _joined(hashes: list[np.ndarray]) -> np.ndarray:
+    """One hash for several in this order."""
+    key = np.zeros(len(hashes[0]), "u8")
+    for values in hashes:
+        key = mix(key * np.uint64(31) + values)
+    return key
+
+
+def _anchors(words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """N-grams of a chunk of at least `min_words` words, and where the anchors stand that begin and that end a paragraph."""
+    reach = min_words - PARAGRAPH_WORDS + 1
+    rest = PARAGRAPH_WORDS - GRAM
+    # every text's n-grams, also those running into the next text, which no passage chooses
+    grams, _ = shingles(words, np.array([0, len(words)]), GRAM)
+    before = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    left = np.repeat(np.diff(bounds), np.diff(bounds)) - before  # words left in the text, this one included
+    opening = _chosen(grams, left >= min_words, reach)
+    closing = _chosen(grams, (before >= rest) & (left >= min_words - rest), reach)
+    return grams, opening, closing
+
+
 def _paragraphs(words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """Paragraphs of the texts of a chunk: text, first word, hash of all words and MinHash band key.
+    """Paragraphs of the texts of a chunk: text, first word, hash of all words, band keys and anchor.
 
-    A paragraph starts where the n-gram hash is smallest among the next
-    `min_words` - PARAGRAPH_WORDS + 1 places, so a stretch of `min_words` that
-    two texts share has a whole paragraph in common, wherever it stands.
+    A paragraph's anchor is the n-gram with the smallest hash among
+    `min_words` - PARAGRAPH_WORDS + 1 places in a row.  It begins one paragraph
+    and ends another.  In a stretch of `min_words` that two texts share but for
+    one word, either the first places or the last are the same in both, so both
+    choose the same anchor there, and its paragraph lies inside the stretch.
+
+    A band key joins the MinHash values of stretches of eight words.  The first
+    key leaves out the ends of the paragraph, each other one a third of the
+    words beside the anchor: a changed word touches one third only, so one of
+    these keys stays the same.
     """
-    reach = min_words - PARAGRAPH_WORDS + 1
-    n = len(words)
-    if n < min_words:
-        return (np.empty(0, "i8"),) * 2 + (np.empty(0, "u8"),) * 2
-    # every text's n-grams, also those running into the next text, which are masked below
-    grams, _ = shingles(words, np.array([0, n]), GRAM)
-    left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(n)  # words left in the text, this one included
-    least = _sliding(grams, reach, np.minimum)
-    least = np.where(left[: len(least)] >= min_words, least, 0)  # windows that a text does not fill choose nothing
-    chosen = _sliding(np.concatenate([np.zeros(reach - 1, "u8"), least, np.zeros(reach - 1, "u8")]), reach, np.maximum)
-    at = np.flatnonzero((chosen[: len(grams)] == grams) & (left[: len(grams)] >= PARAGRAPH_WORDS))
-    whole = np.zeros(len(at), "u8")
+    if len(words) < min_words:
+        return (np.empty(0, "i8"),) * 2 + (np.empty(0, "u8"),) * (3 + THIRDS)
+    grams, opening, closing = _anchors(words, bounds, min_words)
+    short, _ = shingles(words, np.array([0, len(words)]), SHORT_GRAM)
+    rest = PARAGRAPH_WORDS - GRAM
+    at = np.concatenate([opening, closing - rest])
+    anchor = grams[np.concatenate([opening, closing])]
+    closes = np.repeat([False, True], [len(opening), len(closing)])
+    whole = closes.astype("u8")
     for k in range(PARAGRAPH_WORDS):
         whole = whole * np.uint64(0x9E3779B97F4A7C15) + words[at + k]
-    near = np.zeros(len(at), "u8")
-    for k in range(ROWS):
-        hashed = mix(grams ^ np.uint64(0x51ED270B * (k + 1)))
-        near = mix(near * np.uint64(31) + _sliding(hashed, PARAGRAPH_WORDS - GRAM + 1, np.minimum)[at])
+    size = rest // THIRDS
+    least = _sliding(mix(short), size - SHORT_GRAM + 1, np.minimum)
+    # words beside the anchor: after it, or before it where it closes the paragraph
+    thirds = [least[at + np.where(closes, 0, GRAM) + k * (size + 1)] for k in range(THIRDS)]
+    near = _joined([least[at + SHORT_GRAM + k * size] for k in range(THIRDS)])
+    sides = anchor + closes
+    keys = [_joined([sides + np.uint64(2 * k), *thirds[:k], *thirds[k + 1 :]]) for k in range(THIRDS)]
     text = np.searchsorted(bounds, at, side="right") - 1
-    return text, at - bounds[text], mix(whole), near
+    return text, at - bounds[text], mix(whole), near, *keys, anchor
+
+
+def _find_anchors(docs: DataFrame, min_words: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, words, bounds in word_chunks(batch["text"]):
+                if len(words) < min_words:
+                    continue
+                grams, opening, closing = _anchors(words, bounds, min_words)
+                at = np.union1d(opening, closing)
+                rows = batch["row"].take(pa.array(first + np.searchsorted(bounds, at, side="right") - 1))
+                yield pa.RecordBatch.from_arrays([rows, pa.array(grams[at].view("i8"))], ["row", "anchor"])
+
+    return docs.select("row", "text").mapInArrow(run, "row long, anchor long")
 
 
 def _find_paragraphs(docs: DataFrame, min_words: int) -> DataFrame:
+    hashes = ["whole", *BANDS, "anchor"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, bounds in word_chunks(batch["text"]):
-                text, start, whole, near = _paragraphs(words, bounds, min_words)
+                text, start, *found = _paragraphs(words, bounds, min_words)
                 columns = {c: batch[c].take(pa.array(first + text)) for c in ("row", "doc_id", "text_key")}
-                columns |= {"start": pa.array(start, pa.int32()), "whole": pa.array(whole.view("i8")), "near": pa.array(near.view("i8"))}
+                columns |= {"start": pa.array(start, pa.int32())}
+                columns |= {c: pa.array(values.view("i8")) for c, values in zip(hashes, found, strict=True)}
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.mapInArrow(run, "row long, doc_id long, text_key long, start int, whole long, near long")
+    return docs.mapInArrow(run, "row long, doc_id long, text_key long, start int, " + ", ".join(f"{c} long" for c in hashes))
 
 
 def _gram_sets(docs: DataFrame) -> DataFrame:
     """The n-grams of the paragraphs named in `starts` (a list per text): row, start and grams."""
+    width = PARAGRAPH_WORDS - SHORT_GRAM + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts = batch["row"].to_pylist(), batch["starts"].to_pylist()
             for first, words, bounds in word_chunks(batch["text"]):
-                out = []
-                for i, a in enumerate(bounds[:-1]):
-                    for start in starts[first + i]:
-                        own = words[a + start : a + start + PARAGRAPH_WORDS]
-                        out.append((rows[first + i], start, shingles(own, np.array([0, len(own)]), GRAM)[0].view("i8")))
-                kinds = (pa.int64(), pa.int32(), pa.list_(pa.int64()))
-                columns = [pa.array([o[k] for o in out], kind) for k, kind in enumerate(kinds)]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "start", "grams"])
+                starts = batch["starts"].slice(first, len(bounds) - 1)
+                text = np.repeat(np.arange(len(starts)), pc.list_value_length(starts).to_numpy())
+                start = starts.flatten()
+                short, _ = shingles(words, np.array([0, len(words)]), SHORT_GRAM)
+                grams = short[(bounds[text] + start.to_numpy())[:, None] + np.arange(width)] >> np.uint64(32)
+                edges = pa.array(np.arange(len(text) + 1) * width, pa.int32())
+                grams = pa.ListArray.from_arrays(edges, pa.array(grams.ravel().astype("u4").view("i4")))
+                yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(first + text)), start, grams], ["row", "start", "grams"])
+
+    return docs.select("row", "text", "starts").mapInArrow(run, "row long, start int, grams array<int>")
+
+
+def _links_in_small_bands(members: DataFrame, similarity: float) -> DataFrame:
+    """Compare all paragraphs of a band, for many bands of few paragraphs at a time: the linked pairs."""
+    width = PARAGRAPH_WORDS - SHORT_GRAM + 1
+
+    def linked(table: pa.Table) -> pa.RecordBatch:
+        near, ids = table["near"].to_numpy(), table["whole"].to_numpy()
+        grams = np.sort(table["grams"].combine_chunks().flatten().to_numpy().reshape(-1, width), axis=1)
+        new = np.column_stack([np.ones(len(grams), bool), grams[:, 1:] != grams[:, :-1]])
+        sizes = new.sum(axis=1)
+        links = [np.empty((2, 0), "i8")]
+        for apart in range(1, SMALL_BAND):
+            a = np.flatnonzero(near[apart:] == near[:-apart])
+            b = a + apart
+            left, right, found = grams[a], grams[b], np.zeros((len(a), width), bool)
+            for k in range(width):
+                found |= left == right[:, k : k + 1]
+            common = (found & new[a]).sum(axis=1)
+            alike = common >= similarity * (sizes[a] + sizes[b] - common) - 1e-6
+            links.append(np.stack([ids[a[alike]], ids[b[alike]]]))
+        return pa.RecordBatch.from_arrays([pa.array(ends) for ends in np.concatenate(links, axis=1)], ["whole", "first"])
 
-    return docs.select("row", "text", "starts").mapInArrow(run, "row long, start int, grams array<long>")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            near = batch["near"].to_numpy()
+            last = int(np.searchsorted(near, near[-1])) if len(near) else 0
+            if last:  # the last band may go on in the next batch
+                yield linked(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield linked(pa.Table.from_batches(held))
+
+    return members.repartition("near").sortWithinPartitions("near").mapInArrow(run, "whole long, first long")
 
 
 def _links_in_bands(chunks: DataFrame, similarity: float) -> DataFrame:
     """Compare all paragraphs within and between chunks of a band: per linked one, its id and the smallest id it reaches."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids, side = table["copy"].to_numpy(), table["_side"].to_numpy()
+        ids, side = table["whole"].to_numpy(), table["_side"].to_numpy()
         sets = [np.unique(grams.values.to_numpy()) for grams in table["grams"]]
         sizes = np.array([len(s) for s in sets], "f8")
         common = overlap_counts(sets)
@@ -103,26 +199,28 @@ def _links_in_bands(chunks: DataFrame, similarity: float) -> DataFrame:
             linked &= side[:, None] != side[None, :]
         np.fill_diagonal(linked, False)
         _, root = summarize(linked, ids, np.ones(len(ids), "i8"))
-        return pa.table({"copy": ids[ids != root], "first": root[ids != root]})
+        return pa.table({"whole": ids[ids != root], "first": root[ids != root]})
 
-    return chunks.groupBy("near", "_i", "_j").applyInArrow(run, "copy long, first long")
+    return chunks.groupBy("near", "_i", "_j").applyInArrow(run, "whole long, first long")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = 0.8) -> DataFrame:
     """Passages of `docs` (doc_id, text) that also stand in another document.
 
     Each text is cut into overlapping paragraphs of 31 words at places that
-    its own words choose.  Paragraphs with equal MinHash values of their
-    five-word n-grams meet; equal ones are copies, all others that meet are
-    compared with each other by exact Jaccard similarity.  Linked paragraphs form components, of which the first
-    document's stays, and neighbouring paragraphs are joined into passages.
+    its own words choose.  Paragraphs with equal MinHash values in one of four
+    bands meet; equal ones are copies, all others that meet are compared with
+    each other by exact Jaccard similarity of their three-word n-grams.  Linked
+    paragraphs form components, of which the first document's stays, and
+    neighbouring paragraphs are joined into passages.
 
     Returns one row per passage: doc_id, start (words before it), n_words,
     kept (False: may be removed) and keep_id (the document where it stays).
     Words in both a kept passage and a removable one stand in an earlier
     document, too, so removing all that is not kept loses no text.
     Every shared stretch of `min_words` words is found, up to its outermost
-    paragraphs; documents without repeated passages have no row.  Null, empty
+    paragraphs, also if one of its words was replaced; with a word inserted or
+    left out, 99 of 100 are.  Documents without repeated passages have no row.  Null, empty
     and shorter texts have no passages; rows that repeat a doc_id and text are
     copies of each other.
     """
@@ -132,39 +230,39 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
         F.xxhash64("text").alias("text_key"),
         "text",
     )
-    units = save(_find_paragraphs(keyed, min_words).withColumn("id", F.monotonically_increasing_id()), "paragraphs")
-    # a band key matters only where different documents share it
-    bands = units.groupBy("near").agg(
-        F.min("id").alias("first"), *(f(c).alias(f"{f.__name__}_{c}") for c in ("row", "whole") for f in (F.min, F.max))
-    )
-    mixed = (F.col("min_whole") != F.col("max_whole")).alias("mixed")
-    bands = save(bands.where("min_row < max_row").select("near", "first", mixed), "shared_bands")
-    members = save(units.join(bands, "near"), "shared_paragraphs")
-
-    # equal paragraphs need no further check; a band's different ones are all compared with each other
-    copies = save(members.where("mixed").groupBy("near", "whole").agg(F.min("id").alias("copy"), F.min("first").alias("first")), "copies")
-    sizes = save(copies.groupBy("near").agg(F.count("*").alias("_rows")), "band_sizes")
-    # most bands have a single pair, which needs no task of its own
-    pairs = copies.where("copy != first").join(sizes.where("_rows = 2"), "near").select("copy", "first")
-    places = members.where("mixed").select("id", "row", "doc_id", "text_key", "start")
-    places = save(places.join(copies.select(F.col("copy").alias("id")), "id"), "places")
+    # only paragraphs whose anchor stands in another text, too, can have a counterpart
+    anchors = _find_anchors(keyed, min_words).groupBy("anchor").agg(F.min("row").alias("a"), F.max("row").alias("b"))
+    anchors = save(anchors.where("a < b").select("anchor"), "shared_anchors")
+    units = _likely_members(_find_paragraphs(keyed, min_words), anchors, key="anchor").drop("anchor")
+    units = save(units.withColumn("id", F.monotonically_increasing_id()), "paragraphs")
+
+    # equal paragraphs need no further check, so one of each is compared with the others that it meets
+    distinct = units.groupBy("whole").agg(F.min("id").alias("id"), *(F.min(key).alias(key) for key in BANDS))
+    keys = save(distinct.select("whole", "id", F.explode(F.array(*BANDS)).alias("near")), "band_keys")
+    # bands of the same paragraphs count once; exclusive ors of two hashes tell them apart
+    members = [F.bit_xor("whole").alias("a"), F.bit_xor(F.xxhash64("whole")).alias("b")]
+    sizes = keys.groupBy("near").agg(F.count("*").alias("_rows"), *members).where("_rows > 1")
+    sizes = save(sizes.groupBy("_rows", "a", "b").agg(F.min("near").alias("near")).drop("a", "b"), "band_sizes")
+    met = save(_likely_members(keys, sizes, key="near").join(sizes, "near"), "shared_bands")
+    firsts = save(met.select("whole", "id", F.xxhash64("id").alias("place")).distinct(), "first_paragraphs")
+    places = _likely_members(units.drop("whole", *BANDS).withColumn("place", F.xxhash64("id")), firsts, key="place")
+    places = places.drop("place").join(firsts.drop("place"), "id")
+    places = save(places, "places")
     starts = places.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("row").alias("_row")).agg(
         F.sort_array(F.collect_set("start")).alias("starts")
     )
     texts = keyed.drop("row").join(starts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
     grams = _gram_sets(texts.withColumnRenamed("_row", "row")).dropDuplicates(["row", "start"])
-    sets = save(places.select("id", "row", "start").join(grams, ["row", "start"]).select("id", "grams"), "gram_sets")
-    compared = pairs.join(sets.select(F.col("id").alias("copy"), F.col("grams").alias("a")), "copy").join(
-        sets.select(F.col("id").alias("first"), F.col("grams").alias("b")), "first"
-    )
-    overlap = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-    several = copies.select("near", "copy").join(sets.withColumnRenamed("id", "copy"), "copy")
-    several = _links_in_bands(chunk_pairs(several, sizes.where("_rows > 2"), ["near"], "copy"), similarity)
-    linked = connected_components(compared.where(overlap >= similarity).select("copy", "first").unionByName(several))
-
-    own = members.join(copies.select("near", "whole", "copy"), ["near", "whole"], "left")
-    own = own.withColumn("node", F.coalesce("copy", "first")).join(linked, "node", "left")
-    own = save(own.select("row", "doc_id", "start", F.coalesce("component", "node").alias("class")), "classes")
+    sets = save(places.select("whole", "row", "start").join(grams, ["row", "start"]).select("whole", "grams"), "gram_sets")
+    # most bands are small and need no task of their own
+    members = met.select("near", "whole", "_rows").join(sets, "whole")
+    pairs = _links_in_small_bands(members.where(F.col("_rows") <= SMALL_BAND).drop("_rows"), similarity)
+    large = met.where(F.col("_rows") > SMALL_BAND).select("near", "_rows").distinct()
+    several = chunk_pairs(members.where(F.col("_rows") > SMALL_BAND).drop("_rows"), large, ["near"], "whole")
+    linked = connected_components(pairs.unionByName(_links_in_bands(several, similarity)))
+
+    own = units.join(linked.withColumnRenamed("node", "whole"), "whole", "left")
+    own = save(own.select("row", "doc_id", "start", F.coalesce("component", "whole").alias("class")), "classes")
     home = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     classes = own.groupBy("class").agg(F.min(home).alias("home"), F.min("row").alias("a"), F.max("row").alias("b"))
     classes = save(classes.where("a < b").select("class", "home"), "repeated_classes")

@@ -115,6 +115,22 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
         assert " ".join(found[3:-3]) in shared
 
 
+@pytest.mark.parametrize("edit", ["replace", "insert", "delete"])
+def test_passages_that_differ_in_one_word_are_found(spark, edit):
+    rng = random.Random(11)
+    rows, pairs = [], 200
+    for i in range(pairs):
+        base, k = words(rng, 50 + (edit == "delete")).split(), 4 + i % 42
+        other = [*base[:k], *(["changed"] if edit != "delete" else []), *base[k + (edit != "insert") :]]
+        assert len(gram_set(" ".join(base)) & gram_set(" ".join(other))) >= 41  # 80% of all in 50 words of each
+        rows += [(2 * i + j, f"{words(rng, 70)} {' '.join(text)} {words(rng, 70)}") for j, text in enumerate((base, other))]
+    rows += [(1_000 + i, words(rng, 190)) for i in range(50)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {r.doc_id for r in got if not r.kept and r.keep_id == r.doc_id - 1}
+    assert all(r.doc_id < 2 * pairs for r in got)
+    assert len(found) == pairs if edit == "replace" else len(found) >= 0.98 * pairs
+
+
 def test_passages_that_meet_are_all_compared(spark):
     rng = random.Random(5)
     while True:  # until three versions of a text have the same MinHash values
