@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.blocks import chunk_pairs, overlap_counts, summarize
+from hirelake.llm.blocks import chunk_pairs
 from hirelake.llm.jaccard_join import _likely_members
 from hirelake.llm.shingles import mix, shingles, word_chunks
 from hirelake.llm.store import save
@@ -23,7 +23,8 @@ GRAM = 5
 # a tenth of its five-word n-grams, and a paragraph of 31 words a tenth of its three-word ones.
 SHORT_GRAM = 3
 THIRDS = 3
-SMALL_BAND = 16
+# A band of more paragraphs is compared in chunks of about this many, two at a time.
+CHUNK = 4096
 BANDS = [f"near_{i}" for i in range(1 + THIRDS)]
 
 
@@ -131,45 +132,70 @@ def _find_paragraphs(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(run, "row long, doc_id long, text_key long, start int, " + ", ".join(f"{c} long" for c in hashes))
 
 
-def _gram_sets(docs: DataFrame) -> DataFrame:
-    """The n-grams of the paragraphs named in `starts` (a list per text): row, start and grams."""
+def _gram_sets(texts: DataFrame) -> DataFrame:
+    """The paragraphs named in `chosen` (a list per text, with their starts and bands) and their n-grams: id, bands and grams."""
     width = PARAGRAPH_WORDS - SHORT_GRAM + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, bounds in word_chunks(batch["text"]):
-                starts = batch["starts"].slice(first, len(bounds) - 1)
-                text = np.repeat(np.arange(len(starts)), pc.list_value_length(starts).to_numpy())
-                start = starts.flatten()
+                chosen = batch["chosen"].slice(first, len(bounds) - 1)
+                text = np.repeat(np.arange(len(chosen)), pc.list_value_length(chosen).to_numpy())
+                start, *kept = (pc.struct_field(chosen.flatten(), name) for name in ("start", "id", "bands"))
                 short, _ = shingles(words, np.array([0, len(words)]), SHORT_GRAM)
                 grams = short[(bounds[text] + start.to_numpy())[:, None] + np.arange(width)] >> np.uint64(32)
                 edges = pa.array(np.arange(len(text) + 1) * width, pa.int32())
                 grams = pa.ListArray.from_arrays(edges, pa.array(grams.ravel().astype("u4").view("i4")))
-                yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(first + text)), start, grams], ["row", "start", "grams"])
+                yield pa.RecordBatch.from_arrays([*kept, grams], ["id", "bands", "grams"])
 
-    return docs.select("row", "text", "starts").mapInArrow(run, "row long, start int, grams array<int>")
+    return texts.select("text", "chosen").mapInArrow(run, "id long, bands array<long>, grams array<int>")
 
 
-def _links_in_small_bands(members: DataFrame, similarity: float) -> DataFrame:
-    """Compare all paragraphs of a band, for many bands of few paragraphs at a time: the linked pairs."""
+def _join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest place that each place reaches, once places `a` are linked with places `b`, too."""
+    while len(a):
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return root
+
+
+def _links_in_bands(members: DataFrame, similarity: float) -> DataFrame:
+    """Compare the paragraphs of each band, many bands at a time: per linked one, its id and the smallest id it reaches.
+
+    Two that are already connected through others of the band need no comparison.
+    """
     width = PARAGRAPH_WORDS - SHORT_GRAM + 1
 
     def linked(table: pa.Table) -> pa.RecordBatch:
-        near, ids = table["near"].to_numpy(), table["whole"].to_numpy()
+        near, ids = table["near"].to_numpy(), table["id"].to_numpy()
         grams = np.sort(table["grams"].combine_chunks().flatten().to_numpy().reshape(-1, width), axis=1)
         new = np.column_stack([np.ones(len(grams), bool), grams[:, 1:] != grams[:, :-1]])
         sizes = new.sum(axis=1)
-        links = [np.empty((2, 0), "i8")]
-        for apart in range(1, SMALL_BAND):
-            a = np.flatnonzero(near[apart:] == near[:-apart])
+        # an n-gram that only one of two sets has changes at most one bit, so many different bits rule a pair out
+        bits = np.bitwise_xor.reduce(np.where(new, np.uint64(1) << (grams & 63).astype("u8"), np.uint64(0)), axis=1)
+        most = (1 - similarity) / (1 + similarity)
+        root = np.arange(len(ids))
+        apart = 0
+        # until the neighbours in every band are connected, or no band is longer
+        while ((near[1:] == near[:-1]) & (root[1:] != root[:-1])).any():
+            apart += 1
+            same = near[apart:] == near[:-apart]
+            if not same.any():
+                break
+            a = np.flatnonzero(same & (root[apart:] != root[:-apart]))
+            a = a[np.bitwise_count(bits[a] ^ bits[a + apart]) <= most * (sizes[a] + sizes[a + apart]) + 1e-3]
             b = a + apart
             left, right, found = grams[a], grams[b], np.zeros((len(a), width), bool)
             for k in range(width):
                 found |= left == right[:, k : k + 1]
             common = (found & new[a]).sum(axis=1)
             alike = common >= similarity * (sizes[a] + sizes[b] - common) - 1e-6
-            links.append(np.stack([ids[a[alike]], ids[b[alike]]]))
-        return pa.RecordBatch.from_arrays([pa.array(ends) for ends in np.concatenate(links, axis=1)], ["whole", "first"])
+            root = _join_roots(root, a[alike], b[alike])
+        moved = root != np.arange(len(ids))
+        return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["id", "first"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -183,25 +209,7 @@ def _links_in_small_bands(members: DataFrame, similarity: float) -> DataFrame:
         if held:
             yield linked(pa.Table.from_batches(held))
 
-    return members.repartition("near").sortWithinPartitions("near").mapInArrow(run, "whole long, first long")
-
-
-def _links_in_bands(chunks: DataFrame, similarity: float) -> DataFrame:
-    """Compare all paragraphs within and between chunks of a band: per linked one, its id and the smallest id it reaches."""
-
-    def run(table: pa.Table) -> pa.Table:
-        ids, side = table["whole"].to_numpy(), table["_side"].to_numpy()
-        sets = [np.unique(grams.values.to_numpy()) for grams in table["grams"]]
-        sizes = np.array([len(s) for s in sets], "f8")
-        common = overlap_counts(sets)
-        linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-6
-        if table["_i"][0] != table["_j"][0]:  # links inside either chunk belong to that chunk's own task
-            linked &= side[:, None] != side[None, :]
-        np.fill_diagonal(linked, False)
-        _, root = summarize(linked, ids, np.ones(len(ids), "i8"))
-        return pa.table({"whole": ids[ids != root], "first": root[ids != root]})
-
-    return chunks.groupBy("near", "_i", "_j").applyInArrow(run, "whole long, first long")
+    return members.repartition("near").sortWithinPartitions("near", "id").mapInArrow(run, "id long, first long")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = 0.8) -> DataFrame:
@@ -238,30 +246,30 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: f
 
     # equal paragraphs need no further check, so one of each is compared with the others that it meets
     distinct = units.groupBy("whole").agg(F.min("id").alias("id"), *(F.min(key).alias(key) for key in BANDS))
-    keys = save(distinct.select("whole", "id", F.explode(F.array(*BANDS)).alias("near")), "band_keys")
+    keys = save(distinct.select("id", F.explode(F.array(*BANDS)).alias("near")), "band_keys")
     # bands of the same paragraphs count once; exclusive ors of two hashes tell them apart
-    members = [F.bit_xor("whole").alias("a"), F.bit_xor(F.xxhash64("whole")).alias("b")]
+    place = F.xxhash64("id")
+    members = [F.bit_xor(place).alias("a"), F.bit_xor(F.xxhash64(place)).alias("b")]
     sizes = keys.groupBy("near").agg(F.count("*").alias("_rows"), *members).where("_rows > 1")
     sizes = save(sizes.groupBy("_rows", "a", "b").agg(F.min("near").alias("near")).drop("a", "b"), "band_sizes")
-    met = save(_likely_members(keys, sizes, key="near").join(sizes, "near"), "shared_bands")
-    firsts = save(met.select("whole", "id", F.xxhash64("id").alias("place")).distinct(), "first_paragraphs")
-    places = _likely_members(units.drop("whole", *BANDS).withColumn("place", F.xxhash64("id")), firsts, key="place")
-    places = places.drop("place").join(firsts.drop("place"), "id")
-    places = save(places, "places")
-    starts = places.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("row").alias("_row")).agg(
-        F.sort_array(F.collect_set("start")).alias("starts")
-    )
-    texts = keyed.drop("row").join(starts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
-    grams = _gram_sets(texts.withColumnRenamed("_row", "row")).dropDuplicates(["row", "start"])
-    sets = save(places.select("whole", "row", "start").join(grams, ["row", "start"]).select("whole", "grams"), "gram_sets")
-    # most bands are small and need no task of their own
-    members = met.select("near", "whole", "_rows").join(sets, "whole")
-    pairs = _links_in_small_bands(members.where(F.col("_rows") <= SMALL_BAND).drop("_rows"), similarity)
-    large = met.where(F.col("_rows") > SMALL_BAND).select("near", "_rows").distinct()
-    several = chunk_pairs(members.where(F.col("_rows") > SMALL_BAND).drop("_rows"), large, ["near"], "whole")
-    linked = connected_components(pairs.unionByName(_links_in_bands(several, similarity)))
-
-    own = units.join(linked.withColumnRenamed("node", "whole"), "whole", "left")
+    met = chunk_pairs(_likely_members(keys, sizes, key="near"), sizes, ["near"], "id", CHUNK)
+    firsts = met.groupBy("id").agg(F.collect_list(F.xxhash64("near", "_i", "_j")).alias("bands"))
+    firsts = save(firsts, "first_paragraphs")
+    places = _likely_members(units.drop("row", *BANDS).withColumn("place", place), firsts.withColumn("place", place), key="place")
+    places = save(places.drop("place").join(firsts, "id"), "places")
+    key = F.xxhash64("doc_id", "text_key").alias("key")
+    chosen = places.groupBy(key).agg(F.collect_list(F.struct("start", "id", "bands")).alias("chosen"))
+    texts = keyed.drop("row")
+    if not units.groupBy("doc_id", "text_key").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a < b").isEmpty():
+        texts = texts.dropDuplicates(["doc_id", "text_key"])
+    # a fixed number of partitions is not merged into fewer, whose texts would fill the memory of a task
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = save(_gram_sets(texts.select(key, "text").repartition(parts, "key").join(chosen, "key")), "gram_sets")
+    members = sets.select("id", "grams", F.explode("bands").alias("near"))
+    linked = connected_components(_links_in_bands(members, similarity))
+    linked = linked.join(places.select(F.col("id").alias("node"), "whole"), "node").select("whole", "component")
+
+    own = units.join(linked, "whole", "left")
     own = save(own.select("row", "doc_id", "start", F.coalesce("component", "whole").alias("class")), "classes")
     home = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     classes = own.groupBy("class").agg(F.min(home).alias("home"), F.min("row").alias("a"), F.max("row").alias("b"))

@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     folder = f"{state_root(spark)}/components-{uuid.uuid4().hex}"
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     a, b = (F.col(f"`{c}`") for c in links.columns)

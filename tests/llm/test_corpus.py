@@ -147,6 +147,26 @@ def test_passages_that_meet_are_all_compared(spark):
     assert sorted((r.doc_id, r.kept, r.keep_id) for r in got) == [(1, True, 1), (2, False, 1)]
 
 
+def test_links_of_a_band_grow_with_its_paragraphs_not_their_pairs(spark):
+    rows = [(7, i, list(range(29))) for i in range(12)] + [(8, i, list(range(29 * i, 29 * i + 29))) for i in range(12)]
+    rows += [(9, 20 + i, list(range(4 * (i // 2) + i % 2, 4 * (i // 2) + i % 2 + 29))) for i in range(6)]
+    members = spark.createDataFrame(rows, "near long, id long, grams array<int>")
+    links = sorted(tuple(r) for r in passages._links_in_bands(members, 0.8).collect())
+    # sets of the last band lie one and four n-grams apart in turn, and up to three apart are alike
+    assert links == [(i, 0) for i in range(1, 12)] + [(i, 20) for i in range(21, 26)]
+
+
+def test_passages_of_a_band_in_several_chunks_are_all_compared(spark, monkeypatch):
+    rng = random.Random(8)
+    base = words(rng, 60).split()
+    rows = [(i, " ".join([*base[:k], f"new{i}", *base[k + 1 :]])) for i, k in enumerate(rng.choices(range(60), k=40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(passages.repeated_passages(docs).collect())
+    monkeypatch.setattr(passages, "CHUNK", 4)
+    assert sorted(passages.repeated_passages(docs).collect()) == expected
+    assert {r.doc_id for r in expected} == set(range(40))
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((40, 16))
