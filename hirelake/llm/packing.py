@@ -15,6 +15,8 @@ from hirelake.llm.store import save, with_positions
 from hirelake.llm.tokens import encoder
 
 Pattern = tuple[int, ...]
+# Ids that a tokenizing task holds before it passes their pieces on.
+_HELD_BYTES = 1 << 22
 
 
 def token_pieces(
@@ -32,19 +34,26 @@ def token_pieces(
     fields += [("ids_crc32", pa.int64()), ("doc_tokens", pa.int64())]
     schema = pa.schema(fields + ([("ids", pa.binary())] if keep_ids else []))
 
+    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema, strict=True)], schema=schema)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_encoder = encoder(tokenizer)
+        text_encoder = encoder(tokenizer, thrifty=True)  # other steps share the worker's memory
         step = 4 * capacity
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), text_encoder.encode_all(batch["text"]), strict=True):
                 ids += end
                 for a in range(0, len(ids), step):
                     piece = ids[a : a + step]
                     row = (doc_id, a // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
                     rows.append((*row, piece) if keep_ids else row)
+                held += len(ids)
+                if held >= _HELD_BYTES:
+                    yield to_batch(rows)
+                    rows, held = [], 0
             if rows:
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema, strict=True)], schema=schema)
+                yield to_batch(rows)
 
     sql = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * keep_ids
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, sql)

@@ -16,17 +16,20 @@ CHUNK_BYTES = 1 << 21
 _MAX_CACHED_CHARS = 40
 # Entries kept per worker, about 200 bytes each; dropping them costs time only.
 _MAX_CACHE = 1_500_000
+_MAX_THRIFTY_CACHE = 500_000
+# Slots that tell words met before from new ones, a byte each; two words in one slot cost an entry only.
+_SLOTS = 1 << 23
 # Up to here, Python puts characters in lower case as the tokenizers do, and no two of them combine.
 _LAST_PLAIN = "\u012f"
 
-_encoders: dict[str, TextEncoder] = {}
+_encoders: dict[tuple[str, bool], TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, thrifty: bool = False) -> TextEncoder:
     """The encoder of a tokenizer file, kept for later tasks of the same Python worker."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]
+    if (path, thrifty) not in _encoders:
+        _encoders[path, thrifty] = TextEncoder(path, thrifty)
+    return _encoders[path, thrifty]
 
 
 def _byte_characters() -> dict[int, str]:
@@ -43,7 +46,7 @@ def _plain(word: str) -> bool:
 
 
 class TextEncoder(dict):
-    """Encodes texts exactly as the tokenizer does, but each distinct word once.
+    """Encodes texts exactly as the tokenizer does, but each cached word once.
 
     Both byte-level and word-end tokenizers treat the words of a text
     independently when single spaces or line ends separate them.  The mapping
@@ -52,9 +55,12 @@ class TextEncoder(dict):
     space, a word stands for itself with the space before it, or with the line
     end that it begins with, and a text with other white space around a word
     is encoded whole, as is one that spells out an added token.
+
+    A `thrifty` encoder holds fewer words, and only those met repeatedly: it
+    takes less memory and more time.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, thrifty: bool = False):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -70,6 +76,8 @@ class TextEncoder(dict):
         self.space = " " if self._whole(" ") else ""
         self.line_end = self._whole("\n")
         self.marks = {m: self._letters(m) for m in ".,"}
+        self.most = _MAX_THRIFTY_CACHE if thrifty else _MAX_CACHE
+        self.met = bytearray(_SLOTS) if thrifty else None
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -97,7 +105,11 @@ class TextEncoder(dict):
         else:
             ids = self._whole(self.space + word)
         if len(word) <= _MAX_CACHED_CHARS:
-            self[word] = ids
+            slot = hash(word) % _SLOTS
+            if self.met is None or self.met[slot]:  # most words never come back
+                self[word] = ids
+            else:
+                self.met[slot] = 1
         return ids
 
     def _crowded(self, word: str) -> bool:
@@ -107,18 +119,16 @@ class TextEncoder(dict):
 
     def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
         """Per text all its ids as little-endian unsigned 32-bit integers; none for null."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype="i8")
         first = 0
         while first < len(texts):
             before = ends[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, side="right")))
-            yield from self._encode_chunk(texts[first:last])
+            yield from self._encode_chunk(texts[first:last].cast(pa.large_string()).fill_null(""))
+            pa.default_memory_pool().release_unused()  # else the worker holds it through later stages
             first = last
 
     def _encode_chunk(self, texts: pa.Array) -> Iterator[bytes]:
-        if len(self) > _MAX_CACHE:
-            self.clear()
         spaced = pc.replace_substring(texts, "\n", self.space + "\n" if self.space else " ")
         if self.space:  # the first word has no space before it, like one after a line end
             line_end, nothing = pa.scalar("\n", spaced.type), pa.scalar("", spaced.type)
@@ -128,6 +138,11 @@ class TextEncoder(dict):
         coded = split.flatten().dictionary_encode()
         places = coded.indices.to_numpy()
         words = coded.dictionary.to_numpy(zero_copy_only=False)
+        if len(self) > self.most:  # the words of any chunk include most of the frequent ones
+            known = {w: self[w] for w in words if w in self}
+            self.clear()
+            self.update(known)
+            self.met = self.met and bytearray(_SLOTS)
         found = [self[w] if w else b"" for w in words]
         sizes = np.fromiter(map(len, found), "i8", len(found)) // 4
         table = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype("i4"), np.frombuffer(b"".join(found), "<u4"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from hirelake.llm import jaccard_join, language, main_text, mixing, naming, packing, passages, projections, token_files, toxicity
+from hirelake.llm import jaccard_join, language, main_text, mixing, naming, packing, passages, projections, token_files, tokens, toxicity
 from hirelake.llm.tokens import TextEncoder
 
 LAYOUT = "doc_id long, text string, lang string, source string, n_chars long, row long, name string, length int, score double"
@@ -457,3 +457,23 @@ def test_stages_keep_columns_and_survive_odd_rows(spark, odd, empty):
             kept.append(docs.count())
     assert kept == sorted(kept[:3], reverse=True) + kept[3:]
     assert docs.where(F.col("ids").isNull()).isEmpty()
+
+
+def test_thrifty_encoder_holds_frequent_words_only(monkeypatch):
+    monkeypatch.setattr(tokens, "CHUNK_BYTES", 2_000)
+    monkeypatch.setattr(tokens, "_MAX_THRIFTY_CACHE", 300)
+    texts = [f"these words return with x{i}y and {i}z" for i in range(2_000)]
+    plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    encoder = TextEncoder(tokenizer("byte_bpe_50k.json"), thrifty=True)
+    got = [np.frombuffer(i, "<u4").tolist() for i in encoder.encode_all(pa.array(texts))]
+    assert got == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert {"words", "return", "with", "and"} <= set(encoder) and len(encoder) < 100
+
+
+def test_packing_passes_long_tables_on_in_parts(spark):
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat('some words ', 20000 + id)").alias("text"))
+    pieces = packing.token_pieces(docs, tokenizer("byte_bpe_50k.json"), 1024, 0)
+    found = pieces.groupBy("doc_id").agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("all"), F.count_distinct("start").alias("starts"))
+    rows = found.collect()
+    assert len(rows) == 40 and sum(r.n for r in rows) * 4 > 1 << 22
+    assert all(r.n == r["all"] and r.starts == -(-r.n // 1024) for r in rows)
